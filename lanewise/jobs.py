@@ -135,4 +135,282 @@ def consolidation_chains(spark: SparkSession, root: str) -> DataFrame:
 
 
 def events_retention_purge(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    return loads_plan.events_retention_purge(_src(spark, root).shipment_events, output_location(spark, "shipment_events_by_month"), as_of)
+    return loads_plan.events_retention_purge(_src(spark, root).shipment_events, "shipment_events_by_month", as_of)
+
+
+# --- freight cost -----------------------------------------------------------------
+
+
+def freight_audit_mart(spark: SparkSession, root: str) -> DataFrame:
+    return _publish(spark, "freight_audit_mart", charges_plan.freight_audit_mart(_src(spark, root).charges))
+
+
+def spot_share_by_lane_month(spark: SparkSession, root: str) -> DataFrame:
+    return charges_plan.spot_share_by_lane_month(_src(spark, root).charges)
+
+
+def top_lanes_by_spend(spark: SparkSession, root: str) -> DataFrame:
+    return charges_plan.top_lanes_by_spend(_src(spark, root).charges)
+
+
+def cost_per_mile_by_lane(spark: SparkSession, root: str) -> DataFrame:
+    s = _src(spark, root)
+    return charges_plan.cost_per_mile_by_lane(s.charges, s.shipment_events)
+
+
+def charge_vs_tender_cost_variance(spark: SparkSession, root: str) -> DataFrame:
+    s = _src(spark, root)
+    return charges_plan.charge_vs_tender_cost_variance(s.tenders, s.charges)
+
+
+def loads_missing_charges(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    s = _src(spark, root)
+    return charges_plan.loads_missing_charges(s.tenders, s.charges, as_of)
+
+
+# --- contract coverage -------------------------------------------------------------
+
+
+def active_tariffs(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return contracts_plan.active_tariffs(_src(spark, root).tariffs, as_of)
+
+
+def accepted_loads(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return contracts_plan.accepted_loads(_src(spark, root).tenders, as_of)
+
+
+def award_gap(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return contracts_plan.award_gap(contracts_plan.active_tariffs(_src(spark, root).tariffs, as_of))
+
+
+def uncontracted_loads(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    s = _src(spark, root)
+    return contracts_plan.uncontracted_loads(
+        contracts_plan.accepted_loads(s.tenders, as_of), contracts_plan.active_tariffs(s.tariffs, as_of)
+    )
+
+
+def unused_contract_lanes(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    s = _src(spark, root)
+    return contracts_plan.unused_contract_lanes(
+        contracts_plan.active_tariffs(s.tariffs, as_of), contracts_plan.accepted_loads(s.tenders, as_of)
+    )
+
+
+def tariff_snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
+    return contracts_plan.tariff_snapshot_changes(_src(spark, root).tariffs)
+
+
+def carrier_sourcing_flags(spark: SparkSession, root: str) -> DataFrame:
+    s = _src(spark, root)
+    return contracts_plan.carrier_sourcing_flags(s.tenders, s.charges)
+
+
+def contract_vs_actual_mart(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    s = _src(spark, root)
+    return _publish(spark, "contract_vs_actual_mart", marts_plan.contract_vs_actual_mart(s.tariffs, s.tenders, as_of))
+
+
+# --- carrier tendering -------------------------------------------------------------
+
+
+def carrier_lane_mart(spark: SparkSession, root: str) -> DataFrame:
+    return _publish(spark, "carrier_lane_mart", carrier_plan.carrier_lane_mart(_src(spark, root).tender_summary))
+
+
+def carrier_shipment_mart(spark: SparkSession, root: str) -> DataFrame:
+    s = _src(spark, root)
+    return _publish(spark, "carrier_shipment_mart",
+                    carrier_plan.carrier_shipment_mart(s.tenders, s.tender_summary, s.locations))
+
+
+def tender_acceptance_by_carrier_week(spark: SparkSession, root: str) -> DataFrame:
+    return carrier_plan.tender_acceptance_by_carrier_week(_src(spark, root).tenders)
+
+
+# --- truck fill ------------------------------------------------------------------------
+
+
+def truck_plan(spark: SparkSession, root: str) -> DataFrame:
+    s = _src(spark, root)
+    return fill_plan.truck_plan(s.truck_plans, s.vehicles)
+
+
+def load_quantities(spark: SparkSession, root: str) -> DataFrame:
+    s = _src(spark, root)
+    return fill_plan.load_quantities(s.delivery_lines, fill_plan.truck_plan(s.truck_plans, s.vehicles))
+
+
+def vehicle_capacity(spark: SparkSession, root: str) -> DataFrame:
+    s = _src(spark, root)
+    return fill_plan.vehicle_capacity(s.delivery_lines, fill_plan.truck_plan(s.truck_plans, s.vehicles))
+
+
+def lane_density(spark: SparkSession, root: str) -> DataFrame:
+    s = _src(spark, root)
+    lq = fill_plan.load_quantities(s.delivery_lines, fill_plan.truck_plan(s.truck_plans, s.vehicles))
+    return fill_plan.lane_density(lq, s.delivery_lines)
+
+
+def line_shares(spark: SparkSession, root: str) -> DataFrame:
+    return fill_plan.line_shares(_src(spark, root).delivery_lines)
+
+
+def fill_opportunity(spark: SparkSession, root: str) -> DataFrame:
+    s = _src(spark, root)
+    frame = fill_plan.fill_lines(s.delivery_lines, s.truck_plans, s.vehicles, s.tenders, lowest_stage_only=False)
+    return fill_plan.fill_opportunity(frame).select(
+        "shipment_id", "stage", "delivery_id", "item", "load_id", "lane_class",
+        "floor_full_amt", "increment_amt", "segment_amt", "last_truck_amt", "cut_amt", "unplanned_amt",
+        "fill_opportunity_amt",
+    )
+
+
+def space_loss(spark: SparkSession, root: str) -> DataFrame:
+    s = _src(spark, root)
+    frame = fill_plan.fill_lines(s.delivery_lines, s.truck_plans, s.vehicles, s.tenders, lowest_stage_only=False)
+    return fill_plan.space_loss(frame).select(
+        "shipment_id", "stage", "delivery_id", "item", "load_id", "pallets_est", "pallet_load",
+        "pallet_impact_pct", "pallet_impact_amt", "operating_space_pct", "operating_space_amt",
+        "net_fill_rate", "case_impact_amt", "net_density", "max_net_volume", "density_gap_pct", "density_gap_amt",
+    )
+
+
+def allocate_by_share(spark: SparkSession, root: str) -> DataFrame:
+    s = _src(spark, root)
+    frame = fill_plan.fill_lines(s.delivery_lines, s.truck_plans, s.vehicles, s.tenders, lowest_stage_only=False)
+    return fill_plan.allocate_by_share(frame).select(
+        "shipment_id", "stage", "delivery_id", "item", "load_id", "business_unit", "weight_share", "volume_share",
+        "alloc_planned_weight", "alloc_planned_volume", "alloc_shipped_weight", "alloc_shipped_volume",
+        "alloc_load_cost",
+    )
+
+
+# --- reporting hubs and marts --------------------------------------------------------
+
+
+def _hub(s: Sources) -> DataFrame:
+    return marts_plan.on_time_hub(s.shipment_events, s.reason_overrides, s.locations, s.tenders,
+                                  s.delivery_lines, s.charges)
+
+
+def on_time_hub(spark: SparkSession, root: str) -> DataFrame:
+    return _publish(spark, "on_time_hub", _hub(_src(spark, root)), partition_by=["ship_month"])
+
+
+def customer_on_time_mart(spark: SparkSession, root: str) -> DataFrame:
+    s = _src(spark, root)
+    mart = marts_plan.customer_on_time_mart(_hub(s), s.shipment_events, s.reason_overrides)
+    return _publish(spark, "customer_on_time_mart", mart)
+
+
+def interplant_on_time_mart(spark: SparkSession, root: str) -> DataFrame:
+    s = _src(spark, root)
+    mart = marts_plan.customer_on_time_mart(_hub(s), s.shipment_events, s.reason_overrides)
+    return _publish(spark, "interplant_on_time_mart", marts_plan.interplant_on_time_mart(mart))
+
+
+def _fill_hub(s: Sources) -> DataFrame:
+    return marts_plan.fill_hub(s.delivery_lines, s.truck_plans, s.vehicles, s.tenders, s.locations)
+
+
+def fill_hub(spark: SparkSession, root: str) -> DataFrame:
+    return _publish(spark, "fill_hub", _fill_hub(_src(spark, root)))
+
+
+def _fill_by_load(s: Sources, hub: DataFrame | None = None) -> DataFrame:
+    hub = hub if hub is not None else _fill_hub(s)
+    return marts_plan.fill_by_load_mart(hub, marts_plan.unit_costs(s.tenders, s.charges))
+
+
+def fill_by_load_mart(spark: SparkSession, root: str) -> DataFrame:
+    return _publish(spark, "fill_by_load_mart", _fill_by_load(_src(spark, root)))
+
+
+def _weekly_inputs(s: Sources):
+    days = marts_plan.summary_week_days(s.tender_summary)
+    delivery = marts_plan.weekly_delivery(s.shipment_events, days)
+    loading = marts_plan.weekly_loading(ontime.loading_on_time_mart(s.shipment_events), s.shipment_events, days)
+    fill_w = marts_plan.weekly_fill(_fill_by_load(s), days)
+    return delivery, loading, fill_w
+
+
+def scorecard_by_tender(spark: SparkSession, root: str) -> DataFrame:
+    s = _src(spark, root)
+    delivery, loading, fill_w = _weekly_inputs(s)
+    return _publish(spark, "scorecard_by_tender",
+                    marts_plan.scorecard_by_tender(s.tender_summary, delivery, loading, fill_w))
+
+
+def scorecard_by_delivery(spark: SparkSession, root: str) -> DataFrame:
+    s = _src(spark, root)
+    delivery, loading, fill_w = _weekly_inputs(s)
+    return _publish(spark, "scorecard_by_delivery",
+                    marts_plan.scorecard_by_delivery(s.tender_summary, delivery, loading, fill_w, s.locations))
+
+
+def late_arrival_risk(spark: SparkSession, root: str) -> DataFrame:
+    return risk_plan.late_arrival_risk(_src(spark, root).shipment_events)
+
+
+# --- sources, dimensions and sinks -------------------------------------------------------
+
+
+def current_locations(spark: SparkSession, root: str, channel_id: str | None = None) -> DataFrame:
+    return _current_locations(_src(spark, root).locations, channel_id)
+
+
+def clean_location_text(spark: SparkSession, root: str) -> DataFrame:
+    from lanewise.operators.relational import clean_strings
+
+    return clean_strings(_src(spark, root).locations)
+
+
+def affix_vehicle_columns(spark: SparkSession, root: str) -> DataFrame:
+    from lanewise.operators.relational import affix_columns
+
+    return affix_columns(_src(spark, root).vehicles, prefix="VEH", keep=["truck_type"])
+
+
+def unpivot_business_units(spark: SparkSession, root: str) -> DataFrame:
+    return marts_plan.tender_business_units(_src(spark, root).tenders)
+
+
+def parameter_scan(spark: SparkSession, root: str, group: str | None = None) -> DataFrame:
+    from lanewise.sources.tables import parameter_rows
+
+    return parameter_rows(marts_plan.vehicle_parameters(_src(spark, root).vehicles), group)
+
+
+def service_code_map_append(spark: SparkSession, root: str) -> DataFrame:
+    from lanewise.sources.codemap import append_code_map, service_code_pairs
+
+    return append_code_map(spark, service_code_pairs(_src(spark, root).tenders), output_location(spark, "service_code_map"))
+
+
+def landing_charges_upsert(spark: SparkSession, root: str) -> DataFrame:
+    from lanewise.sources import landing
+
+    s = _src(spark, root)
+    parsed = landing.parse_landing_lines(s.landing_lines)
+    sinks.publish_table(landing.rejected_lines(parsed), output_location(spark, "charges_quarantine"))
+    merged = landing.upsert_latest(landing.charges_target(s.charges), landing.accepted_lines(parsed))
+    return _publish(spark, "charges", merged)
+
+
+def landing_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    from lanewise.streaming.ingest import landing_stream_ingest as run
+
+    return run(spark, root, _src(spark, root).charges)
+
+
+def live_load_status(spark: SparkSession, root: str) -> DataFrame:
+    from lanewise.streaming.ingest import live_load_status as run
+
+    return run(spark, root)
+
+
+def tender_stream_weekly_acceptance(spark: SparkSession, root: str) -> DataFrame:
+    from lanewise.streaming.ingest import tender_stream_weekly_acceptance as run
+
+    return run(spark, root)

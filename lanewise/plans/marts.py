@@ -1 +1,425 @@
-"""placeholder"""
+"""Reporting tables: the on-time hub and its customer and interplant marts,
+the fill hub and its per-load roll-up, contract versus actual, and the weekly
+network scorecards.
+
+Each table is assembled from per-key frames that were reduced to their grain
+first (per load, per load and stage, per order and load, per week and lane),
+so joins never multiply rows and no ``max``/``distinct`` repair is needed
+afterwards.  Dimension tables that do not grow with volume (locations,
+vehicles) are broadcast after a size check, which also keeps joins on a hot
+ship-to or lane balanced.
+"""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lanewise.functions.dates import month_start
+from lanewise.functions.numbers import annualize, bin_values
+from lanewise.functions.text import is_missing, is_present_id, load_key, upper_trimmed
+from lanewise.operators.joins import broadcast_if_small
+from lanewise.operators.relational import unpivot_columns
+from lanewise.plans import contracts, fill, ontime
+from lanewise.plans.events import freight_class, stage_verdicts
+from lanewise.plans.tenders import distinct_tenders
+from lanewise.sources.tables import current_rows
+
+TENDER_COSTS = ["total", "linehaul", "fuel", "accessorial", "auction_premium", "carrier_mix", "unsourced"]
+BU_COLUMNS = [f"bu{i:02d}_units" for i in range(1, 14)]
+# Reason bucket of a stage whose delay was not assigned to a cause (it loaded on time).
+NOT_ASSIGNED = "Not Assigned"
+
+
+# ---------------------------------------------------------------------------
+# On-time hub
+# ---------------------------------------------------------------------------
+
+
+def ship_to_attributes(locations: DataFrame) -> DataFrame:
+    """One row per ship-to from the current location versions: name, state,
+    channel and key-account flag (greatest value where two versions are current)."""
+    cur = current_rows(locations)
+    return cur.groupBy(F.trim("location_id").alias("ship_to")).agg(
+        F.max(F.trim("name")).alias("ship_to_current_name"),
+        F.max(F.trim("state")).alias("ship_to_state"),
+        F.max(F.trim("channel_name")).alias("channel_name"),
+        F.max(F.coalesce(upper_trimmed("key_account") == "Y", F.lit(False))).alias("key_account"),
+    )
+
+
+def tender_load_facts(tenders: DataFrame) -> DataFrame:
+    """Per load: greatest tender costs and business-unit counts, and the
+    customer hierarchy."""
+    t = distinct_tenders(tenders)
+    return t.groupBy("load_id").agg(
+        *[F.max(c).alias(f"tender_{c}") for c in TENDER_COSTS],
+        *[F.max(c).alias(c) for c in BU_COLUMNS],
+        F.max(F.trim("customer")).alias("customer"),
+        F.max(F.trim("level3_name")).alias("level3_name"),
+        F.max(F.trim("level5_name")).alias("level5_name"),
+        F.max(F.trim("level12_name")).alias("level12_name"),
+    )
+
+
+def on_time_hub(events: DataFrame, overrides: DataFrame, locations: DataFrame, tenders: DataFrame,
+                lines: DataFrame, charges: DataFrame) -> DataFrame:
+    """Every distinct shipment event with a valid id, enriched with its stage
+    arrival verdict, final reason bucket, load profile, loading and interplant
+    verdicts, final stop, sourcing flags, tender costs and hierarchy, ship-to
+    attributes and per-load delivery-line totals."""
+    ev = events.where(is_present_id("shipment_id")).distinct().withColumn("load_id", load_key("shipment_id"))
+    ev = ev.withColumns({
+        "order_id": F.trim("order_id"), "carrier_id": F.trim("carrier_id"), "service": F.trim("service"),
+        "ship_to": F.trim("ship_to"), "ship_point": F.trim("ship_point"), "event_type": upper_trimmed("event_type"),
+        "child_load_id": F.when(F.trim("child_shipment_id") != "", load_key("child_shipment_id")),
+        "freight_class": freight_class(F.col("ship_to")),
+        "distance_band": bin_values("distance"),
+        "ship_month": month_start("event_at"),
+    })
+    sv = stage_verdicts(events).select(
+        "load_id", "stage", F.col("deadline").alias("arrival_deadline"), F.col("verdict").alias("arrival_verdict"),
+    )
+    fb = ontime.final_reason_bucket(events, overrides).drop("original_bucket")
+    lp = ontime.load_profile(events).select(
+        "load_id", F.col("service").alias("load_service"), "stop_count", "latest_planned_end",
+        F.col("auction").alias("auction_flag"),
+    )
+    lv = ontime.loading_verdicts(events).withColumnRenamed("verdict", "loading_verdict")
+    iv = ontime.interplant_arrival_verdicts(events).withColumnRenamed("verdict", "interplant_verdict")
+    fs = ontime.final_stop(events).select("load_id", "final_stage", "final_ship_to")
+    flags = contracts.carrier_sourcing_flags(tenders, charges)
+    tf = tender_load_facts(tenders)
+    dl = lines.distinct().groupBy(load_key("shipment_id").alias("load_id")).agg(
+        F.sum("gross_weight").alias("line_gross_weight"), F.sum("gross_volume").alias("line_gross_volume"),
+        F.count_distinct(F.trim("delivery_id")).alias("deliveries"),
+    )
+    st = broadcast_if_small(ship_to_attributes(locations))
+    hub = (
+        ev.join(sv, ["load_id", "stage"], "left")
+        .join(fb, ["order_id", "load_id"], "left")
+        .join(lp, "load_id", "left").join(lv, "load_id", "left").join(iv, "load_id", "left")
+        .join(fs, "load_id", "left").join(tf, "load_id", "left").join(dl, "load_id", "left")
+        .join(flags, ["load_id", "carrier_id", "service"], "left")
+        .join(st, "ship_to", "left")
+    )
+    return hub.withColumns({
+        "primary_carrier": F.coalesce("primary_carrier", F.lit(False)),
+        "true_auction": F.coalesce("true_auction", F.lit(False)),
+        "key_account": F.coalesce("key_account", F.lit(False)),
+        "parent_carrier_name": F.when(F.col("primary_carrier"), F.trim("carrier_name")),
+    })
+
+
+# ---------------------------------------------------------------------------
+# Customer and interplant on-time marts
+# ---------------------------------------------------------------------------
+
+MART_KEYS = [
+    "load_id", "order_id", "purchase_order", "ship_to", "carrier_id", "ship_point",
+    "channel_name", "delay_bucket", "profile", "delay_code",
+]
+
+
+def customer_on_time_mart(hub: DataFrame, events: DataFrame, overrides: DataFrame) -> DataFrame:
+    """Hub rows with a known origin zone, collapsed to ten keys.
+
+    Adds the customer-service rate, the carrier delivery score and the profile
+    verdict of the load; the delay bucket defaults to 'Not Assigned' (loaded on
+    time) and the cause to the delay category.  Collapsing keeps the greatest
+    value of each attribute and averages the three rates.
+    """
+    rate = ontime.shipment_service_rate(events, overrides).select(
+        "load_id", F.col("measurable").alias("service_measurable"), "service_rate")
+    cdot = ontime.carrier_delivery_on_time(events).select("load_id", F.col("score").alias("delivery_score"))
+    prof = ontime.profile_on_time(events).withColumnRenamed("verdict", "profile_verdict")
+    rows = hub.where(~is_missing("origin_zone")).withColumns({
+        "purchase_order": F.trim("purchase_order"),
+        "profile": F.when(~is_missing("profile"), upper_trimmed("profile")),
+        "delay_code": F.trim("delay_code"),
+        "delay_bucket": F.when(is_missing("final_bucket"), F.lit(NOT_ASSIGNED)).otherwise(F.trim("final_bucket")),
+        "cause": F.when(is_missing("delay_category"), F.lit("Unassigned")).otherwise(F.trim("delay_category")),
+        "loading_rate": F.when(is_missing("final_bucket"), F.lit(1.0)).otherwise(F.lit(0.0)),
+    })
+    rows = rows.join(rate, "load_id", "left").join(cdot, "load_id", "left").join(prof, ["load_id", "profile"], "left")
+    return rows.groupBy(*MART_KEYS).agg(
+        F.max("freight_class").alias("freight_class"),
+        F.max("ship_month").alias("ship_month"),
+        F.max("cause").alias("cause"),
+        F.max("arrival_verdict").alias("arrival_verdict"),
+        F.max("interplant_verdict").alias("interplant_verdict"),
+        F.max("service_measurable").alias("service_measurable"),
+        F.max("distance").alias("distance"),
+        F.max("distance_band").alias("distance_band"),
+        F.max("parent_carrier_name").alias("parent_carrier_name"),
+        F.max("business_unit").alias("business_unit"),
+        F.max("customer").alias("customer"),
+        F.avg("service_rate").alias("service_rate"),
+        F.avg("delivery_score").alias("delivery_score"),
+        F.avg("profile_verdict").alias("profile_rate"),
+        F.max("loading_rate").alias("loading_rate"),
+    )
+
+
+def interplant_on_time_mart(mart: DataFrame) -> DataFrame:
+    """Rows of the customer on-time mart for loads shipped from one site to another."""
+    return mart.where(F.col("freight_class") == "interplant")
+
+
+# ---------------------------------------------------------------------------
+# Fill hub and per-load roll-up
+# ---------------------------------------------------------------------------
+
+
+def fill_hub(lines: DataFrame, plans: DataFrame, vehicles: DataFrame, tenders: DataFrame,
+             locations: DataFrame, listed_prefixes=(), consts: fill.FillConstants = fill.DEFAULTS) -> DataFrame:
+    """Distinct delivery lines of each load's lowest stage with plan, capacity,
+    density, shares, space loss, fill buckets, allocation, costs, customer
+    hierarchy and key-account flag.  Only loads with a positive priority
+    (a known load builder plan or shipped quantity) are meaningful; lines are kept whole."""
+    frame = fill.fill_lines(lines, plans, vehicles, tenders, listed_prefixes, consts, lowest_stage_only=True)
+    frame = fill.fill_opportunity(frame, consts)
+    frame = fill.space_loss(frame, consts)
+    frame = fill.allocate_by_share(frame)
+    hier = tender_load_facts(tenders).select("load_id", "customer", "level3_name", "level5_name", "level12_name")
+    st = broadcast_if_small(ship_to_attributes(locations).select("ship_to", "key_account", "channel_name"))
+    return frame.join(hier, "load_id", "left").withColumn("ship_to", F.trim("ship_to")).join(st, "ship_to", "left")
+
+
+FILL_SUM_COLUMNS = [
+    "gross_weight", "net_weight", "gross_volume", "net_volume",
+    "floor_full_amt", "increment_amt", "segment_amt", "last_truck_amt", "cut_amt", "unplanned_amt",
+    "fill_opportunity_amt", "pallet_impact_amt", "operating_space_amt", "case_impact_amt", "density_gap_amt",
+    "alloc_planned_weight", "alloc_planned_volume", "alloc_shipped_weight", "alloc_shipped_volume", "alloc_load_cost",
+]
+FILL_MAX_COLUMNS = [
+    "shipment_id", "ship_point", "origin_zone", "ship_to", "carrier_id", "ship_date", "lane_class", "load_density",
+    "lane_density", "weight_capacity", "volume_capacity", "planned_weight", "planned_volume", "shipped_weight",
+    "shipped_volume", "status", "load_cost", "customer", "channel_name", "key_account",
+]
+
+
+def unit_costs(tenders: DataFrame, charges: DataFrame) -> DataFrame:
+    """Cost per load and business unit: the load's charged total spread over its
+    business units by their tendered unit counts.
+
+    Built with Spark from the tender and charge tables, since no separate
+    business-unit cost table is delivered.
+    """
+    t = distinct_tenders(tenders).groupBy("load_id").agg(*[F.max(c).alias(c) for c in BU_COLUMNS])
+    units = unpivot_columns(t, ["load_id"], BU_COLUMNS, "bu_col", "units").withColumn(
+        "business_unit", F.upper(F.substring("bu_col", 1, 4))
+    ).drop("bu_col")
+    total_units = units.groupBy("load_id").agg(F.sum("units").alias("_tu"))
+    from lanewise.plans.charges import load_charge_totals
+
+    cost = load_charge_totals(charges)
+    out = units.join(total_units, "load_id").join(cost, "load_id", "left")
+    return out.select(
+        "load_id", "business_unit", "units",
+        F.when(F.col("_tu") != 0, F.col("charged") * F.col("units") / F.col("_tu")).cast("decimal(18,2)").alias("unit_cost"),
+    )
+
+
+def fill_by_load_mart(hub: DataFrame, costs: DataFrame) -> DataFrame:
+    """Per load and business unit: sums of line quantities, buckets and
+    allocations, distinct sums of pallets and floor positions (equal values
+    count once, a kept business definition), greatest of other attributes, and
+    the unit cost."""
+    hub = hub.withColumn("business_unit", upper_trimmed("business_unit"))
+    out = hub.groupBy("load_id", "business_unit").agg(
+        *[F.sum(c).alias(c) for c in FILL_SUM_COLUMNS],
+        F.sum_distinct("pallets").alias("pallets"),
+        F.sum_distinct("floor_positions").alias("floor_positions"),
+        F.count(F.lit(1)).alias("line_count"),
+        *[F.max(c).alias(c) for c in FILL_MAX_COLUMNS],
+    )
+    return out.join(costs, ["load_id", "business_unit"], "left")
+
+
+# ---------------------------------------------------------------------------
+# Contract versus actual
+# ---------------------------------------------------------------------------
+
+
+def contract_vs_actual_mart(tariffs: DataFrame, tenders: DataFrame, as_of: date) -> DataFrame:
+    """Active contract lanes full-joined to accepted loads per origin zone,
+    destination, carrier and service, so unused contracts and uncontracted
+    loads both appear.  Actual values win in the merged keys.  Adds the
+    customer, schedule class (A when the rate code starts with A, else B/C),
+    annual award and award gap, and auction share."""
+    act = contracts.active_tariffs(tariffs, as_of)
+    gap = contracts.award_gap(act)
+    contract = act.join(gap, contracts.LANE_KEYS).groupBy("origin_zone", "dest_code", "carrier_id", "service").agg(
+        F.max("origin_site").alias("origin_site"), F.max("carrier_name").alias("contract_carrier_name"),
+        F.max("rate_code").alias("rate_code"), F.max("allocation_type").alias("allocation_type"),
+        F.sum("award").alias("contract_award"), F.sum("annual_award").alias("annual_award"),
+        F.min("award_gap").alias("award_gap"),
+    )
+    acc = contracts.accepted_loads(tenders, as_of)
+    t = distinct_tenders(tenders)
+    load_attrs = t.groupBy("load_id").agg(
+        F.max(F.trim("customer")).alias("customer"),
+        F.bool_or(F.coalesce(upper_trimmed("auction") == "YES", F.lit(False))).alias("auction_load"),
+    )
+    actual = acc.join(load_attrs, "load_id", "left").groupBy(
+        "origin_zone", F.col("contract_dest").alias("dest_code"), "carrier_id", "service"
+    ).agg(
+        F.count_distinct("load_id").alias("shipped_loads"),
+        F.count_distinct(F.when(F.col("auction_load"), F.col("load_id"))).alias("auction_loads"),
+        F.sum("total_cost").alias("actual_cost"), F.sum("weekly_award").alias("actual_weekly_award"),
+        F.max("customer").alias("customer"), F.max("goods_issue").alias("last_goods_issue"),
+    )
+    keys = ["origin_zone", "dest_code", "carrier_id", "service"]
+    a = actual.select(*[F.col(k).alias(f"a_{k}") for k in keys], *[c for c in actual.columns if c not in keys])
+    c = contract.select(*[F.col(k).alias(f"c_{k}") for k in keys], *[x for x in contract.columns if x not in keys])
+    cond = [a[f"a_{k}"] == c[f"c_{k}"] for k in keys]
+    joined = a.join(c, cond, "full")
+    merged = {k: F.coalesce(F.col(f"a_{k}"), F.col(f"c_{k}")) for k in keys}
+    out = joined.withColumns({
+        **merged,
+        "coverage": F.when(F.col("a_carrier_id").isNull(), F.lit("unused_contract"))
+        .when(F.col("c_carrier_id").isNull(), F.lit("uncontracted")).otherwise(F.lit("contracted")),
+        "schedule_class": F.when(F.col("rate_code").startswith("A"), F.lit("A")).when(
+            F.col("rate_code").isNotNull(), F.lit("B/C")),
+        "auction_share": F.when(F.col("shipped_loads") > 0, F.col("auction_loads") / F.col("shipped_loads")),
+        "lane": F.concat_ws("-", F.col("a_origin_zone"), F.coalesce(F.col("a_dest_code"), F.col("c_dest_code"))),
+        "annual_actual_loads": annualize(F.col("actual_weekly_award"), F.lit("Weekly")),
+    })
+    return out.drop(*[f"a_{k}" for k in keys], *[f"c_{k}" for k in keys])
+
+
+# ---------------------------------------------------------------------------
+# Weekly network scorecards
+# ---------------------------------------------------------------------------
+
+
+def summary_week_days(summary: DataFrame) -> DataFrame:
+    """Every day of every tender-summary week mapped to its week start.
+
+    Summary weeks are matched by the seven days they cover rather than by a
+    calendar rule, so weeks that start on any weekday line up.  The frame is
+    bounded by the number of weeks times seven.
+    """
+    weeks = summary.select("week_start").where(F.col("week_start").isNotNull()).distinct()
+    return weeks.select("week_start", F.explode(F.sequence("week_start", F.date_add("week_start", 6))).alias("day"))
+
+
+def weekly_delivery(events: DataFrame, days: DataFrame) -> DataFrame:
+    """Per week, lane (origin zone, origin site, ship-to), carrier and service:
+    distinct measurable, on-time and late loads and the average delivery score."""
+    st = stage_verdicts(events)
+    load_attr = events.groupBy(load_key("shipment_id").alias("load_id")).agg(
+        F.max(F.trim("origin_zone")).alias("origin_id"), F.max(F.trim("service")).alias("service"),
+    )
+    cdot = ontime.carrier_delivery_on_time(events).select("load_id", "score")
+    s = st.join(load_attr, "load_id", "left").withColumn("day", F.to_date("first_event_at"))
+    s = s.join(F.broadcast(days), "day")
+    per_load = s.groupBy("week_start", "origin_id", "ship_point", "ship_to", "carrier_id", "service", "load_id").agg(
+        F.max(F.col("verdict").isNotNull().cast("int")).alias("m"),
+        F.max((F.col("verdict") == "on_time").cast("int")).alias("o"),
+        F.max((F.col("verdict") == "late").cast("int")).alias("l"),
+    ).join(cdot, "load_id", "left")
+    return per_load.groupBy("week_start", "origin_id", "ship_point", "ship_to", "carrier_id", "service").agg(
+        F.sum("m").alias("measurable_loads"), F.sum(F.coalesce("o", F.lit(0))).alias("on_time_loads"),
+        F.sum(F.coalesce("l", F.lit(0))).alias("late_loads"), F.avg("score").alias("avg_delivery_score"),
+        F.count(F.lit(1)).alias("shipped_loads"),
+    )
+
+
+def weekly_loading(loading: DataFrame, events: DataFrame, days: DataFrame) -> DataFrame:
+    """Summed loading on-time and late counters per week, lane, carrier and service."""
+    attrs = events.groupBy(load_key("shipment_id").alias("load_id")).agg(
+        F.max(F.trim("origin_zone")).alias("origin_id"), F.max(F.trim("ship_point")).alias("ship_point"),
+        F.max(F.trim("ship_to")).alias("ship_to"), F.max(F.trim("service")).alias("service"),
+    )
+    l = loading.join(attrs, "load_id").withColumn("day", F.to_date("event_at")).join(F.broadcast(days), "day")
+    return l.groupBy("week_start", "origin_id", "ship_point", "ship_to", "carrier_id", "service").agg(
+        F.sum("on_time").alias("loading_on_time"), F.sum("late").alias("loading_late"),
+    )
+
+
+def weekly_fill(by_load: DataFrame, days: DataFrame) -> DataFrame:
+    """Summed fill measures per week, lane and carrier (averages for floor
+    positions and pallet load)."""
+    f = by_load.withColumn("day", F.col("ship_date")).join(F.broadcast(days), "day")
+    return f.groupBy(
+        "week_start", F.col("origin_zone").alias("origin_id"), "ship_point", "ship_to", F.trim("carrier_id").alias("carrier_id")
+    ).agg(
+        F.sum("fill_opportunity_amt").alias("fill_opportunity_amt"),
+        F.sum("shipped_weight").alias("fill_shipped_weight"), F.sum("planned_weight").alias("fill_planned_weight"),
+        F.avg("floor_positions").alias("avg_floor_positions"), F.avg("pallets").alias("avg_pallets"),
+    )
+
+
+def scorecard_by_tender(summary: DataFrame, delivery: DataFrame, loading: DataFrame, fill_w: DataFrame) -> DataFrame:
+    """Weekly scorecard rows starting from the tender summary, with delivery,
+    loading and fill measures left-joined on week, lane, carrier and service."""
+    s = summary.select(
+        "week_start", F.trim("origin_id").alias("origin_id"), F.trim("origin_site").alias("ship_point"),
+        F.trim("dest_site").alias("ship_to"), F.trim("carrier_id").alias("carrier_id"), F.trim("service").alias("service"),
+        "carrier_name", "customer", "primary_carrier", "accepted", "rejected", "total", "weekly_award",
+        "accept_rate", "reject_rate", "expected_volume", "total_cost",
+    )
+    k = ["week_start", "origin_id", "ship_point", "ship_to", "carrier_id", "service"]
+    fk = ["week_start", "origin_id", "ship_point", "ship_to", "carrier_id"]
+    return s.join(delivery, k, "left").join(loading, k, "left").join(fill_w, fk, "left")
+
+
+def scorecard_by_delivery(summary: DataFrame, delivery: DataFrame, loading: DataFrame, fill_w: DataFrame,
+                          locations: DataFrame) -> DataFrame:
+    """Weekly scorecard rows starting from deliveries.
+
+    Tender-summary rows are matched by origin zone first; deliveries left
+    unmatched are retried by the origin's parent site.  A delivery row is
+    emitted once, by the first match, and rows with no origin are dropped.
+    Loading and fill measures are left-joined on week, lane, carrier and service.
+    """
+    tk = ["week_start", "ship_to", "carrier_id", "service"]
+    t = summary.groupBy(
+        "week_start", F.trim("origin_id").alias("origin_id"), F.trim("origin_site").alias("t_site"),
+        F.trim("dest_site").alias("ship_to"), F.trim("carrier_id").alias("carrier_id"), F.trim("service").alias("service"),
+    ).agg(
+        F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected"), F.sum("total").alias("tendered"),
+        F.avg("accept_rate").alias("avg_accept_rate"), F.max("weekly_award").alias("weekly_award"),
+    )
+    d = delivery.where(F.col("origin_id").isNotNull() & (F.col("origin_id") != ""))
+    by_origin = t.drop("t_site")
+    first = d.join(by_origin, tk + ["origin_id"], "inner")
+    rest = d.join(by_origin.select(*tk, "origin_id"), tk + ["origin_id"], "left_anti")
+    by_site = t.groupBy(*tk, F.col("t_site").alias("ship_point")).agg(
+        F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected"), F.sum("tendered").alias("tendered"),
+        F.avg("avg_accept_rate").alias("avg_accept_rate"), F.max("weekly_award").alias("weekly_award"),
+    )
+    second = rest.join(by_site, tk + ["ship_point"], "left")
+    rows = first.withColumn("match", F.lit("origin")).unionByName(
+        second.withColumn("match", F.when(F.col("tendered").isNotNull(), F.lit("site")).otherwise(F.lit("none")))
+    )
+    k = ["week_start", "origin_id", "ship_point", "ship_to", "carrier_id", "service"]
+    fk = ["week_start", "origin_id", "ship_point", "ship_to", "carrier_id"]
+    return rows.join(loading, k, "left").join(fill_w, fk, "left")
+
+
+# ---------------------------------------------------------------------------
+# Dimension helpers
+# ---------------------------------------------------------------------------
+
+
+def tender_business_units(tenders: DataFrame) -> DataFrame:
+    """One row per tender row and business unit (BU01..BU13), units NULL kept;
+    repeated tender rows are kept."""
+    t = tenders.select(
+        load_key("load_id").alias("load_id"), upper_trimmed("event_type").alias("event_type"), "event_at",
+        F.trim("carrier_id").alias("carrier_id"),
+        *[F.col(c).alias(c[:4].upper()) for c in BU_COLUMNS],
+    )
+    return unpivot_columns(t, ["load_id", "event_type", "event_at", "carrier_id"],
+                           [c[:4].upper() for c in BU_COLUMNS], "business_unit", "units")
+
+
+def vehicle_parameters(vehicles: DataFrame) -> DataFrame:
+    """Vehicle capacities as name/value parameter rows grouped by truck type."""
+    v = vehicles.select(F.trim("truck_type").alias("group"), "max_weight", "inner_length", "inner_width", "inner_height")
+    return unpivot_columns(v, ["group"], ["max_weight", "inner_length", "inner_width", "inner_height"], "name", "value")

@@ -25,11 +25,13 @@ RECOMMENDED_CONF = {
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when it is unset: a machine-local fallback would break on a cluster.
+    When that is unset, the checkpoint folder of the Spark context is used, and
+    then the session's warehouse folder (``spark.sql.warehouse.dir``), which a
+    cluster keeps on storage every executor can reach.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
+        path = spark.conf.get("spark.sql.warehouse.dir", None)
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
     return path.rstrip("/")

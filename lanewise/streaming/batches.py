@@ -1,0 +1,75 @@
+"""Per-batch storage for continuously maintained tables.
+
+Structured Streaming guarantees that a micro-batch id is committed to the
+checkpoint only after ``foreachBatch`` returns, and that an unfinished batch
+is replayed with the same id and the same input after a restart.  The helpers
+here make every write of a batch keyed by its id and idempotent, so a replay
+overwrites exactly what the interrupted attempt wrote:
+
+* ``seen/batch=<id>``  rows first seen in that batch (for exactly-once
+  de-duplication across batches),
+* ``table/v=<id>``     the full table version produced by that batch, and
+* ``commits/v=<id>``   a one-row record written last, which makes the version
+  visible.  Readers of batch ``id`` only look at commits below ``id``.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def _vid(batch_id: int) -> str:
+    return f"{batch_id:012d}"
+
+
+class BatchLog:
+    """Versioned table plus seen-row store under one shared ``location``."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.spark = spark
+        self.location = location.rstrip("/")
+
+    def _exists(self, sub: str) -> bool:
+        try:
+            self.spark.read.parquet(f"{self.location}/{sub}").limit(1).count()
+            return True
+        except Exception:
+            return False
+
+    def committed_before(self, batch_id: int | None) -> str | None:
+        """Path of the newest table version committed by an earlier batch."""
+        if not self._exists("commits"):
+            return None
+        commits = self.spark.read.parquet(f"{self.location}/commits")
+        if batch_id is not None:
+            commits = commits.where(F.col("version") < _vid(batch_id))
+        row = commits.agg(F.max("path").alias("p")).first()
+        return None if row is None else row["p"]
+
+    def table_before(self, batch_id: int | None, schema: str) -> DataFrame:
+        """The table as committed before ``batch_id`` (empty with ``schema`` if none)."""
+        path = self.committed_before(batch_id)
+        if path is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
+
+    def latest(self, schema: str) -> DataFrame:
+        return self.table_before(None, schema)
+
+    def seen_before(self, batch_id: int, schema: str) -> DataFrame:
+        """Rows recorded as seen by batches before ``batch_id``."""
+        if not self._exists("seen"):
+            return self.spark.createDataFrame([], schema)
+        seen = self.spark.read.schema(f"{schema}, batch string").parquet(f"{self.location}/seen")
+        return seen.where(F.col("batch") < _vid(batch_id)).drop("batch")
+
+    def record_seen(self, rows: DataFrame, batch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.location}/seen/batch={_vid(batch_id)}")
+
+    def commit(self, table: DataFrame, batch_id: int) -> None:
+        """Write the batch's table version, then its commit record."""
+        path = f"{self.location}/table/v={_vid(batch_id)}"
+        table.write.mode("overwrite").parquet(path)
+        rec = self.spark.createDataFrame([(_vid(batch_id), path)], "version string, path string")
+        rec.coalesce(1).write.mode("overwrite").parquet(f"{self.location}/commits/v={_vid(batch_id)}")
