@@ -15,6 +15,7 @@ from lanewise.functions.text import (
     upper_trimmed,
 )
 from lanewise.functions.dates import (
+    audit_stamp,
     combine_date_time,
     days_between,
     iso_week_label,
@@ -41,6 +42,7 @@ from lanewise.functions.rules import (
 )
 
 __all__ = [
+    "audit_stamp",
     "annualize",
     "bin_values",
     "clamp_min",

@@ -74,3 +74,12 @@ def reformat_date(c: ColumnOrName, fmt: str = "yyyyMMdd") -> Column:
 def days_between(end_col: ColumnOrName, start_col: ColumnOrName) -> Column:
     """Signed whole days from start to end."""
     return F.datediff(_col(end_col), _col(start_col))
+
+
+def audit_stamp(as_of) -> Column:
+    """The run time as a UTC timestamp without time zone.
+
+    Pass the run's clock (a ``datetime`` in UTC) explicitly so that reruns are
+    reproducible; a report never reads the wall clock itself.
+    """
+    return F.lit(as_of).cast("timestamp_ntz")

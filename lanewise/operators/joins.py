@@ -78,7 +78,7 @@ def join_fallback(left: DataFrame, right: DataFrame, key_sets: Sequence[Mapping[
     rest = left
     right_cols = [c for c in right.columns]
     for i, keys in enumerate(key_sets):
-        cond = [rest[lk].eqNullSafe(right[rk]) if False else rest[lk] == right[rk] for lk, rk in keys.items()]
+        cond = [rest[lk] == right[rk] for lk, rk in keys.items()]
         matched = rest.join(right, cond, "inner").select(
             *[rest[c] for c in rest.columns], *[right[c].alias(f"r_{c}") for c in right_cols]
         )

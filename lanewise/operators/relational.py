@@ -89,3 +89,14 @@ def union_all(*frames: DataFrame) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def date_spine(bounds: DataFrame, start: str = "start", stop: str = "stop", name: str = "day") -> DataFrame:
+    """One row per day from ``start`` to ``stop``, both included, for each row of
+    ``bounds``; no rows when stop is before start or either is NULL.
+
+    The days are generated on the executors from the bounds, never listed on
+    the driver.
+    """
+    ok = bounds.where(F.col(start).isNotNull() & F.col(stop).isNotNull() & (F.col(stop) >= F.col(start)))
+    return ok.select(F.explode(F.sequence(F.col(start), F.col(stop), F.expr("INTERVAL 1 DAY"))).alias(name))

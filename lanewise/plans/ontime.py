@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.dates import month_start, week_start
 from lanewise.functions.text import is_missing, load_key, upper_trimmed
+from lanewise.operators.relational import date_spine
 from lanewise.plans.events import freight_class, stage_verdicts, with_load_key
 
 # ---------------------------------------------------------------------------
@@ -471,8 +472,8 @@ def daily_shipment_spine(events: DataFrame) -> DataFrame:
     """
     days = with_load_key(events).groupBy("load_id").agg(F.to_date(F.min("event_at")).alias("day"))
     counts = days.groupBy("day").agg(F.count(F.lit(1)).alias("loads"))
-    bounds = days.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).where(F.col("lo").isNotNull())
-    spine = bounds.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("day"))
+    bounds = days.agg(F.min("day").alias("start"), F.max("day").alias("stop"))
+    spine = date_spine(bounds)
     return spine.join(counts, "day", "left").select("day", F.coalesce("loads", F.lit(0)).cast("bigint").alias("loads"))
 
 
