@@ -197,3 +197,30 @@ def loads_missing_charges(tenders: DataFrame, charges: DataFrame, as_of: date, m
     ).where(F.col("goods_issue") <= F.date_sub(F.lit(str(as_of)).cast("date"), min_age_days))
     charged = charges.select(load_key("shipment_id").alias("load_id"))
     return acc.join(charged, "load_id", "left_anti").select("load_id", "carrier_id", "goods_issue")
+
+
+CHARGE_VS_TENDER_COST_VARIANCE_SQL = """
+WITH t AS (SELECT DISTINCT * FROM tenders),
+k AS (SELECT regexp_replace(trim(load_id), '^0+', '') AS lk, * FROM t),
+m AS (SELECT lk, max(event_at) AS t1 FROM k GROUP BY lk),
+l AS (SELECT k.* FROM k JOIN m ON k.lk = m.lk AND k.event_at = m.t1),
+a AS (SELECT lk, sum(total) AS tendered FROM l GROUP BY lk
+      HAVING bool_and(coalesce(upper(trim(event_type)) = 'TENDACC', false))),
+c AS (SELECT regexp_replace(trim(shipment_id), '^0+', '') AS lk, sum(total) AS charged
+      FROM (SELECT DISTINCT * FROM charges) GROUP BY 1)
+SELECT a.lk AS load_id, tendered, charged, charged - tendered AS variance,
+       CASE WHEN tendered <> 0 THEN CAST(100 * (charged - tendered) AS DOUBLE) / CAST(tendered AS DOUBLE) END AS variance_pct
+FROM a JOIN c ON a.lk = c.lk WHERE tendered IS NOT NULL AND charged IS NOT NULL
+"""
+
+LOADS_MISSING_CHARGES_SQL = """
+WITH t AS (SELECT DISTINCT * FROM tenders),
+k AS (SELECT regexp_replace(trim(load_id), '^0+', '') AS lk, * FROM t),
+m AS (SELECT lk, max(event_at) AS t1 FROM k GROUP BY lk),
+l AS (SELECT k.* FROM k JOIN m ON k.lk = m.lk AND k.event_at = m.t1),
+a AS (SELECT lk, max(trim(carrier_id)) AS carrier_id, max(goods_issue) AS goods_issue FROM l GROUP BY lk
+      HAVING bool_and(coalesce(upper(trim(event_type)) = 'TENDACC', false)))
+SELECT lk AS load_id, carrier_id, goods_issue FROM a
+WHERE goods_issue <= DATE '2024-12-31' - INTERVAL 30 DAY
+  AND lk NOT IN (SELECT regexp_replace(trim(shipment_id), '^0+', '') FROM charges WHERE shipment_id IS NOT NULL)
+"""

@@ -221,3 +221,37 @@ def carrier_sourcing_flags(tenders: DataFrame, charges: DataFrame) -> DataFrame:
     return t.join(auctions, "load_id", "left").select(
         "load_id", "carrier_id", "service", "primary_carrier", F.coalesce("true_auction", F.lit(False)).alias("true_auction")
     )
+
+
+AWARD_GAP_SQL = """
+WITH a AS (""" + ACTIVE_TARIFFS_SQL + """),
+r AS (SELECT *, CASE WHEN upper(trim(allocation_type)) = 'WEEKLY' THEN award * 52
+                     WHEN upper(trim(allocation_type)) = 'DAILY' THEN award * 365 END AS annual_award FROM a),
+l AS (SELECT origin_site, dest_code, sum(DISTINCT annual_award) AS lane_award FROM r GROUP BY ALL)
+SELECT origin_zone, r.origin_site, r.dest_code, carrier_id, service, annual_award, lane_award,
+       annual_award - lane_award AS award_gap
+FROM r LEFT JOIN l ON r.origin_site = l.origin_site AND r.dest_code = l.dest_code
+"""
+
+UNCONTRACTED_LOADS_SQL = """
+WITH acc AS (""" + ACCEPTED_LOADS_SQL + """), act AS (""" + ACTIVE_TARIFFS_SQL + """)
+SELECT * FROM acc WHERE NOT EXISTS (
+  SELECT 1 FROM act WHERE act.origin_zone = acc.origin_zone AND act.dest_code = acc.contract_dest
+    AND act.carrier_id = acc.carrier_id AND act.service = acc.service)
+"""
+
+UNUSED_CONTRACT_LANES_SQL = """
+WITH acc AS (""" + ACCEPTED_LOADS_SQL + """), act AS (""" + ACTIVE_TARIFFS_SQL + """)
+SELECT origin_zone, origin_site, dest_code, carrier_id, service, award FROM act WHERE NOT EXISTS (
+  SELECT 1 FROM acc WHERE act.origin_zone = acc.origin_zone AND act.dest_code = acc.contract_dest
+    AND act.carrier_id = acc.carrier_id AND act.service = acc.service)
+"""
+
+CARRIER_SOURCING_FLAGS_SQL = """
+WITH t AS (SELECT regexp_replace(trim(load_id), '^0+', '') AS load_id, trim(carrier_id) AS carrier_id,
+                  trim(service) AS service, coalesce(max(weekly_award) > 0.01, false) AS primary_carrier
+           FROM tenders GROUP BY ALL),
+c AS (SELECT DISTINCT regexp_replace(trim(shipment_id), '^0+', '') AS load_id FROM charges
+      WHERE upper(trim(auction)) = 'YES')
+SELECT t.*, c.load_id IS NOT NULL AS true_auction FROM t LEFT JOIN c ON t.load_id = c.load_id
+"""

@@ -378,3 +378,49 @@ def allocate_by_share(frame: DataFrame) -> DataFrame:
         "alloc_shipped_volume": F.round(F.col("shipped_volume") * vs, 4),
         "alloc_load_cost": F.round(F.coalesce(F.col("load_cost").cast("double"), F.lit(0.0)) * ws, 4),
     })
+
+
+LOAD_QUANTITIES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM delivery_lines),
+l AS (SELECT regexp_replace(trim(shipment_id), '^0+', '') AS load_id, * FROM d),
+tp AS (""" + TRUCK_PLAN_SQL + """),
+s AS (SELECT load_id, sum(w) AS shipped_weight, sum(v) AS shipped_volume FROM (
+        SELECT load_id, max(gross_weight) AS w, max(gross_volume) AS v FROM l
+        GROUP BY load_id, trim(delivery_id), item, trim(material)) GROUP BY load_id),
+p AS (SELECT load_id, sum(w) AS planned_weight, sum(v) AS planned_volume FROM (
+        SELECT load_id, max(coalesce(tp.gross_weight, l.planned_gross_weight)) AS w,
+               max(coalesce(tp.gross_volume, l.planned_gross_volume)) AS v
+        FROM l LEFT JOIN tp ON trim(l.order_id) = tp.order_id GROUP BY load_id, trim(delivery_id)) GROUP BY load_id)
+SELECT coalesce(s.load_id, p.load_id) AS load_id, shipped_weight, shipped_volume, planned_weight, planned_volume,
+       CASE WHEN planned_weight IS NULL THEN 'Ordered' ELSE 'Shipped' END AS status
+FROM s FULL JOIN p ON s.load_id = p.load_id
+"""
+
+VEHICLE_CAPACITY_SQL = """
+WITH l AS (SELECT regexp_replace(trim(shipment_id), '^0+', '') AS load_id, trim(order_id) AS order_id,
+                  trim(ship_condition) AS sc, max_weight FROM delivery_lines),
+tp AS (""" + TRUCK_PLAN_SQL + """),
+v AS (SELECT load_id, max(vehicle_max_weight) AS veh FROM (SELECT DISTINCT load_id, order_id FROM l) o
+      JOIN tp ON o.order_id = tp.order_id GROUP BY load_id),
+g AS (SELECT load_id, bool_or(coalesce(sc = '14', false)) AS c14, bool_or(coalesce(sc = '10', false)) AS c10,
+             max(max_weight) AS line_max FROM l GROUP BY load_id)
+SELECT g.load_id,
+       CAST(CASE WHEN v.veh IS NOT NULL THEN v.veh WHEN c14 THEN 43500 WHEN c10 THEN 45500 ELSE line_max END AS DOUBLE)
+         AS weight_capacity,
+       3533.0::DOUBLE AS volume_capacity
+FROM g LEFT JOIN v ON g.load_id = v.load_id
+"""
+
+LANE_DENSITY_SQL = """
+WITH q AS (""" + LOAD_QUANTITIES_SQL + """),
+ln AS (SELECT regexp_replace(trim(shipment_id), '^0+', '') AS load_id, max(trim(origin_zone)) AS origin_zone,
+              max(trim(ship_to)) AS ship_to FROM delivery_lines GROUP BY 1),
+j AS (SELECT q.load_id, ln.origin_zone, ln.ship_to, q.shipped_weight, q.shipped_volume,
+             CASE WHEN shipped_volume <> 0 THEN shipped_weight / shipped_volume END AS load_density
+      FROM q LEFT JOIN ln ON q.load_id = ln.load_id),
+lane AS (SELECT origin_zone, ship_to, CASE WHEN sum(shipped_volume) <> 0 THEN sum(shipped_weight) / sum(shipped_volume) END AS lane_density
+         FROM j WHERE origin_zone IS NOT NULL AND shipped_weight IS NOT NULL AND shipped_volume IS NOT NULL GROUP BY ALL)
+SELECT j.load_id, j.origin_zone, j.ship_to, j.load_density, lane.lane_density,
+       CASE WHEN lane.lane_density < 13.1 THEN 'light' WHEN lane.lane_density >= 13.1 THEN 'dense' END AS lane_class
+FROM j LEFT JOIN lane ON j.origin_zone = lane.origin_zone AND j.ship_to = lane.ship_to
+"""

@@ -423,3 +423,11 @@ def vehicle_parameters(vehicles: DataFrame) -> DataFrame:
     """Vehicle capacities as name/value parameter rows grouped by truck type."""
     v = vehicles.select(F.trim("truck_type").alias("group"), "max_weight", "inner_length", "inner_width", "inner_height")
     return unpivot_columns(v, ["group"], ["max_weight", "inner_length", "inner_width", "inner_height"], "name", "value")
+
+
+UNPIVOT_BUSINESS_UNITS_SQL = """
+SELECT regexp_replace(trim(load_id), '^0+', '') AS load_id, upper(trim(event_type)) AS event_type, event_at,
+       trim(carrier_id) AS carrier_id, upper(substr(bu, 1, 4)) AS business_unit, units
+FROM tenders UNPIVOT INCLUDE NULLS (units FOR bu IN (bu01_units, bu02_units, bu03_units, bu04_units, bu05_units,
+     bu06_units, bu07_units, bu08_units, bu09_units, bu10_units, bu11_units, bu12_units, bu13_units))
+"""

@@ -512,3 +512,189 @@ c AS (SELECT day, count(*) AS loads FROM d GROUP BY day),
 s AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM d HAVING min(day) IS NOT NULL)
 SELECT s.day, coalesce(c.loads, 0)::BIGINT AS loads FROM s LEFT JOIN c ON s.day = c.day
 """
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of the per-load reports, used as independent checks
+# ---------------------------------------------------------------------------
+
+STAGE_APPOINTMENTS_SQL = """
+WITH ev AS (SELECT regexp_replace(trim(shipment_id), '^0+', '') AS load_id, * FROM shipment_events),
+b AS (SELECT load_id, stage, min(event_at) AS t0, max(event_at) AS t1 FROM ev GROUP BY load_id, stage),
+s AS (
+  SELECT b.load_id, b.stage,
+         min(e.first_appt) FILTER (WHERE e.event_at = b.t0) AS first_appt,
+         min(e.planned_end) FILTER (WHERE e.event_at = b.t0) AS first_planned_end,
+         max(e.planned_end) FILTER (WHERE e.event_at = b.t1) AS last_planned_end
+  FROM ev e JOIN b ON e.load_id = b.load_id AND e.stage = b.stage GROUP BY b.load_id, b.stage)
+SELECT *, CASE WHEN last_planned_end IS NOT NULL AND first_planned_end IS NOT NULL
+               THEN last_planned_end <> first_planned_end END AS rescheduled
+FROM s
+"""
+
+LOAD_PROFILE_SQL = """
+WITH d AS (SELECT DISTINCT * FROM shipment_events),
+ev AS (SELECT regexp_replace(trim(shipment_id), '^0+', '') AS load_id, * FROM d),
+t AS (SELECT load_id, max(event_at) AS t1 FROM ev GROUP BY load_id)
+SELECT e.load_id,
+       max(trim(service)) FILTER (WHERE e.event_at = t.t1) AS service,
+       CAST(count(DISTINCT trim(ship_to)) + max(CASE WHEN ship_to IS NULL THEN 1 ELSE 0 END) AS INTEGER) AS stop_count,
+       max(planned_end) AS latest_planned_end,
+       CASE WHEN max(upper(trim(auction))) IN ('YES', 'NO') THEN max(upper(trim(auction))) END AS auction,
+       count(*) AS event_rows
+FROM ev e JOIN t ON e.load_id = t.load_id GROUP BY e.load_id
+"""
+
+FINAL_STOP_SQL = """
+WITH ev AS (SELECT regexp_replace(trim(shipment_id), '^0+', '') AS load_id, stage, event_at, trim(ship_to) AS ship_to
+            FROM shipment_events),
+s AS (SELECT load_id, max(stage) AS final_stage FROM ev GROUP BY load_id),
+t AS (SELECT ev.load_id, max(event_at) AS t1 FROM ev JOIN s ON ev.load_id = s.load_id AND ev.stage = s.final_stage
+      GROUP BY ev.load_id),
+f AS (SELECT ev.load_id, max(ev.stage) AS final_stage, max(ship_to) AS final_ship_to
+      FROM ev JOIN s ON ev.load_id = s.load_id AND ev.stage = s.final_stage
+      JOIN t ON ev.load_id = t.load_id AND ev.event_at = t.t1 GROUP BY ev.load_id)
+SELECT load_id, final_stage, final_ship_to,
+       CASE WHEN regexp_matches(final_ship_to, '^[0-9]') THEN 'customer' ELSE 'interplant' END AS freight_class
+FROM f
+"""
+
+LOADING_VERDICTS_SQL = """
+WITH ev AS (
+  SELECT regexp_replace(trim(shipment_id), '^0+', '') AS load_id, on_time, late, ready_at, load_end_at,
+         CASE WHEN ship_condition IS NULL OR trim(ship_condition) = '' OR upper(trim(ship_condition)) = 'NULL'
+              THEN 0 ELSE on_time END AS a,
+         CASE WHEN status IS NULL OR trim(status) = '' OR upper(trim(status)) = 'NULL' THEN 0 ELSE late END AS b
+  FROM shipment_events),
+g AS (SELECT load_id, max(on_time) AS num, max(a + b) AS den,
+             bool_or(ready_at IS NOT NULL OR load_end_at IS NOT NULL) AS measurable FROM ev GROUP BY load_id),
+p AS (SELECT load_id, measurable, CASE WHEN den <> 0 THEN 100.0 * num / den END::DOUBLE AS loading_pct FROM g)
+SELECT load_id, loading_pct,
+       CASE WHEN measurable AND loading_pct = 100 THEN 'on_time' WHEN measurable AND loading_pct < 100 THEN 'late' END AS verdict
+FROM p
+"""
+
+INTERPLANT_ARRIVAL_VERDICTS_SQL = """
+WITH r AS (
+  SELECT regexp_replace(trim(shipment_id), '^0+', '') AS load_id, event_at, reason_bucket
+  FROM shipment_events
+  WHERE (NOT coalesce(regexp_matches(trim(ship_to), '^[0-9]'), false) OR coalesce(upper(trim(freight_code)) = 'E', false))
+    AND arrived_at IS NOT NULL AND (first_appt IS NOT NULL OR requested_to IS NOT NULL)),
+t AS (SELECT load_id, max(event_at) AS t1 FROM r GROUP BY load_id),
+l AS (SELECT r.* FROM r JOIN t ON r.load_id = t.load_id AND r.event_at = t.t1)
+SELECT load_id,
+       CASE WHEN bool_or(coalesce(upper(trim(reason_bucket)) = 'ON TIME', false)) THEN 'on_time'
+            WHEN bool_or(NOT (reason_bucket IS NULL OR trim(reason_bucket) = '' OR upper(trim(reason_bucket)) = 'NULL')) THEN 'late'
+       END AS verdict
+FROM l GROUP BY load_id
+"""
+
+FINAL_REASON_BUCKET_SQL = """
+WITH ev AS (SELECT trim(order_id) AS order_id, regexp_replace(trim(shipment_id), '^0+', '') AS load_id, event_at,
+                   trim(reason_bucket) AS bucket FROM shipment_events),
+t AS (SELECT order_id, load_id, max(event_at) AS t1 FROM ev GROUP BY order_id, load_id),
+p AS (SELECT ev.order_id, ev.load_id, max(bucket) FILTER (WHERE ev.event_at = t.t1) AS original_bucket
+      FROM ev JOIN t ON ev.order_id = t.order_id AND ev.load_id = t.load_id GROUP BY ev.order_id, ev.load_id),
+o AS (SELECT trim(match_key) AS k, updated_at, trim(bucket) AS bucket, trim(reason) AS reason FROM reason_overrides),
+ob AS (SELECT k, bucket FROM o WHERE bucket IS NOT NULL QUALIFY row_number() OVER (PARTITION BY k ORDER BY updated_at DESC, bucket DESC) = 1),
+orr AS (SELECT k, reason FROM o WHERE reason IS NOT NULL QUALIFY row_number() OVER (PARTITION BY k ORDER BY updated_at DESC, reason DESC) = 1),
+q AS (SELECT *, CASE WHEN length(load_id) < 10 THEN lpad(load_id, 10, '0') ELSE load_id END AS padded FROM p)
+SELECT q.order_id, q.load_id, q.original_bucket,
+       coalesce(b1.bucket, b2.bucket, b3.bucket) AS override_bucket,
+       coalesce(r1.reason, r2.reason, r3.reason) AS override_reason,
+       coalesce(b1.bucket, b2.bucket, b3.bucket, q.original_bucket) AS final_bucket
+FROM q
+LEFT JOIN ob b1 ON b1.k = q.order_id || q.padded LEFT JOIN ob b2 ON b2.k = q.order_id LEFT JOIN ob b3 ON b3.k = q.padded
+LEFT JOIN orr r1 ON r1.k = q.order_id || q.padded LEFT JOIN orr r2 ON r2.k = q.order_id LEFT JOIN orr r3 ON r3.k = q.padded
+"""
+
+SHIPMENT_SERVICE_RATE_SQL = """
+WITH m AS (
+  SELECT regexp_replace(trim(shipment_id), '^0+', '') AS load_id,
+         bool_or(coalesce(trim(status) = '7' AND scheduled_at IS NOT NULL AND tendered_at IS NOT NULL
+                          AND first_appt IS NOT NULL, false)) AS measurable
+  FROM shipment_events GROUP BY 1),
+f AS (""" + FINAL_REASON_BUCKET_SQL + """),
+u AS (SELECT load_id, count(DISTINCT order_id) AS order_units,
+             count(DISTINCT order_id) FILTER (WHERE upper(final_bucket) = 'ON TIME') AS on_time_units
+      FROM f GROUP BY load_id)
+SELECT m.load_id, m.measurable, u.order_units, u.on_time_units,
+       CASE WHEN m.measurable THEN 100.0 * u.on_time_units / u.order_units END::DOUBLE AS service_rate
+FROM m LEFT JOIN u ON m.load_id = u.load_id
+"""
+
+CARRIER_DELIVERY_ON_TIME_SQL = """
+WITH ev AS (SELECT regexp_replace(trim(shipment_id), '^0+', '') AS load_id, * FROM shipment_events),
+b AS (SELECT load_id, stage, min(event_at) AS t0 FROM ev GROUP BY load_id, stage),
+s AS (SELECT b.load_id, b.stage,
+             CASE WHEN max(e.arrived_at) <= max(e.first_appt) THEN 1 ELSE 0 END AS flag
+      FROM ev e JOIN b ON e.load_id = b.load_id AND e.stage = b.stage AND e.event_at = b.t0
+      GROUP BY b.load_id, b.stage)
+SELECT load_id, max(stage) AS max_stage, CAST(max(flag) AS DOUBLE) / max(stage) AS score FROM s GROUP BY load_id
+"""
+
+PROFILE_ON_TIME_SQL = """
+WITH ev AS (
+  SELECT regexp_replace(trim(shipment_id), '^0+', '') AS load_id, upper(trim(profile)) AS profile, arrived_at,
+         CASE WHEN upper(trim(profile)) IN ('APFD', 'RDDAPF', 'APF') THEN first_appt
+              WHEN upper(trim(profile)) IN ('APLD', 'RDDAPL', 'APL') THEN last_appt
+              WHEN upper(trim(profile)) = 'RDD' THEN requested_to
+              WHEN upper(trim(profile)) IN ('ORDD', 'OTIF') THEN original_requested_to END AS deadline
+  FROM shipment_events
+  WHERE NOT (profile IS NULL OR trim(profile) = '' OR upper(trim(profile)) = 'NULL'))
+SELECT load_id, profile,
+       CASE WHEN max(arrived_at) <= max(deadline) THEN 1 WHEN max(arrived_at) > max(deadline) THEN 0 END::INTEGER AS verdict
+FROM ev GROUP BY load_id, profile
+"""
+
+LATE_CAUSE_BREAKDOWN_SQL = """
+WITH ev AS (SELECT regexp_replace(trim(shipment_id), '^0+', '') AS load_id, * FROM shipment_events),
+b AS (SELECT load_id, stage, min(event_at) AS t0, max(event_at) AS t1 FROM ev GROUP BY load_id, stage),
+s AS (
+  SELECT b.load_id, b.stage,
+         coalesce(min(e.first_appt) FILTER (WHERE e.event_at = b.t0), max(e.requested_to)) AS deadline,
+         max(e.arrived_at) AS arr, max(trim(e.carrier_id)) AS carrier_id,
+         max(trim(e.reason_bucket)) FILTER (WHERE e.event_at = b.t1 AND trim(e.reason_bucket) <> '') AS cause
+  FROM ev e JOIN b ON e.load_id = b.load_id AND e.stage = b.stage GROUP BY b.load_id, b.stage),
+l AS (SELECT carrier_id, coalesce(cause, 'Unknown') AS cause, load_id FROM s WHERE arr > deadline),
+g AS (SELECT carrier_id, cause, count(*) AS late_stages, count(DISTINCT load_id) AS late_loads FROM l GROUP BY ALL)
+SELECT *, 100.0 * late_stages / sum(late_stages) OVER (PARTITION BY carrier_id) AS share_pct FROM g
+"""
+
+LOADING_ON_TIME_MART_SQL = """
+WITH ev AS (SELECT regexp_replace(trim(shipment_id), '^0+', '') AS load_id, upper(trim(event_type)) AS et, *
+            FROM shipment_events),
+kids AS (SELECT DISTINCT regexp_replace(trim(child_shipment_id), '^0+', '') AS k FROM shipment_events
+         WHERE child_shipment_id IS NOT NULL),
+k AS (SELECT * FROM ev WHERE stage = 1 AND et IN ('PICKCI', 'PICKCO') AND event_at IS NOT NULL AND ready_at IS NOT NULL
+        AND load_end_at IS NOT NULL
+        AND NOT (delay_reason IS NULL OR trim(delay_reason) = '' OR upper(trim(delay_reason)) = 'NULL')
+        AND load_id NOT IN (SELECT k FROM kids)),
+t AS (SELECT load_id, et, max(event_at) AS t1 FROM k GROUP BY ALL)
+SELECT k.load_id, k.et AS event_type, t.t1 AS event_at, CAST(date_trunc('month', t.t1) AS DATE) AS ship_month,
+       max(CASE WHEN length(trim(ship_condition)) >= 2 AND on_time > 0 THEN 1 ELSE 0 END)::INTEGER AS on_time,
+       max(CASE WHEN late > 0 AND NOT (loading_status IS NULL OR trim(loading_status) = ''
+                 OR upper(trim(loading_status)) = 'NULL') THEN 1 ELSE 0 END)::INTEGER AS late,
+       max(trim(carrier_id)) AS carrier_id
+FROM k JOIN t ON k.load_id = t.load_id AND k.et = t.et AND k.event_at = t.t1
+GROUP BY k.load_id, k.et, t.t1
+"""
+
+SHIPMENT_EVENTS_CONFORM_SQL = """
+WITH d AS (SELECT DISTINCT * FROM shipment_events WHERE length(trim(shipment_id)) >= 2),
+t AS (SELECT *, trim(ship_time) AS tt FROM d)
+SELECT regexp_replace(trim(shipment_id), '^0+', '') AS load_id,
+       CASE WHEN trim(child_shipment_id) <> '' THEN regexp_replace(trim(child_shipment_id), '^0+', '') END AS child_load_id,
+       trim(order_id) AS order_id, stage, upper(trim(event_type)) AS event_type, event_at, recorded_at,
+       CAST(try_strptime(trim(ship_date) || ' ' ||
+            CASE WHEN tt IS NULL OR tt = '' THEN '00:00:00'
+                 WHEN substr(tt, 3, 1) = ':' THEN tt
+                 ELSE substr(tt, 1, 2) || ':' || substr(tt, 3, 2) || ':' || substr(tt, 5, 2) END,
+            '%d/%m/%Y %H:%M:%S') AS TIMESTAMP) AS ship_at,
+       trim(carrier_id) AS carrier_id, trim(ship_to) AS ship_to,
+       CASE WHEN regexp_matches(trim(ship_to), '^[0-9]') THEN 'customer' ELSE 'interplant' END AS freight_class,
+       CASE WHEN upper(trim(measurable)) = 'Y' THEN true WHEN upper(trim(measurable)) = 'N' THEN false END AS measurable,
+       CASE WHEN distance < 250 THEN 1 WHEN distance < 500 THEN 2 WHEN distance < 1000 THEN 3
+            WHEN distance IS NOT NULL THEN 4 END AS distance_band
+FROM t
+"""

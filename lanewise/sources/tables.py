@@ -68,3 +68,9 @@ def parameter_rows(params: DataFrame, group: str | None = None,
         F.trim(F.col(name_col)).alias("name"),
         F.col(value_col).cast("string").alias("value"),
     )
+
+
+CURRENT_LOCATIONS_SQL = """
+SELECT location_id, version, kind, name, state, postal, site, channel_id, channel_name, key_account
+FROM locations WHERE upper(trim(is_current)) = 'Y'
+"""
