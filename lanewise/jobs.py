@@ -300,13 +300,12 @@ def on_time_hub(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_on_time_mart(spark: SparkSession, root: str) -> DataFrame:
     s = _src(spark, root)
-    mart = marts_plan.customer_on_time_mart(_hub(s), s.shipment_events, s.reason_overrides)
-    return _publish(spark, "customer_on_time_mart", mart)
+    return _publish(spark, "customer_on_time_mart", marts_plan.customer_on_time_mart(_hub(s)))
 
 
 def interplant_on_time_mart(spark: SparkSession, root: str) -> DataFrame:
     s = _src(spark, root)
-    mart = marts_plan.customer_on_time_mart(_hub(s), s.shipment_events, s.reason_overrides)
+    mart = marts_plan.customer_on_time_mart(_hub(s))
     return _publish(spark, "interplant_on_time_mart", marts_plan.interplant_on_time_mart(mart))
 
 

@@ -17,46 +17,26 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.functions.dates import month_start
-from lanewise.functions.numbers import annualize, bin_values
-from lanewise.functions.text import is_missing, is_present_id, load_key, upper_trimmed
+from lanewise.functions.numbers import annualize
+from lanewise.functions.text import load_key, upper_trimmed
 from lanewise.operators.joins import broadcast_if_small
 from lanewise.operators.relational import unpivot_columns
 from lanewise.plans import contracts, fill, ontime
-from lanewise.plans.events import freight_class, stage_verdicts
+from lanewise.plans.events import stage_verdicts
+from lanewise.plans.hub import (
+    BU_COLUMNS,
+    customer_on_time_mart,
+    interplant_on_time_mart,
+    on_time_hub,
+    ship_to_attributes,
+)
 from lanewise.plans.tenders import distinct_tenders
-from lanewise.sources.tables import current_rows
 
-TENDER_COSTS = ["total", "linehaul", "fuel", "accessorial", "auction_premium", "carrier_mix", "unsourced"]
-BU_COLUMNS = [f"bu{i:02d}_units" for i in range(1, 14)]
-# Reason bucket of a stage whose delay was not assigned to a cause (it loaded on time).
-NOT_ASSIGNED = "Not Assigned"
 
 
-# ---------------------------------------------------------------------------
-# On-time hub
-# ---------------------------------------------------------------------------
-
-
-def ship_to_attributes(locations: DataFrame) -> DataFrame:
-    """One row per ship-to from the current location versions: name, state,
-    channel and key-account flag (greatest value where two versions are current)."""
-    cur = current_rows(locations)
-    return cur.groupBy(F.trim("location_id").alias("ship_to")).agg(
-        F.max(F.trim("name")).alias("ship_to_current_name"),
-        F.max(F.trim("state")).alias("ship_to_state"),
-        F.max(F.trim("channel_name")).alias("channel_name"),
-        F.max(F.coalesce(upper_trimmed("key_account") == "Y", F.lit(False))).alias("key_account"),
-    )
-
-
-def tender_load_facts(tenders: DataFrame) -> DataFrame:
-    """Per load: greatest tender costs and business-unit counts, and the
-    customer hierarchy."""
-    t = distinct_tenders(tenders)
-    return t.groupBy("load_id").agg(
-        *[F.max(c).alias(f"tender_{c}") for c in TENDER_COSTS],
-        *[F.max(c).alias(c) for c in BU_COLUMNS],
+def customer_hierarchy(tenders: DataFrame) -> DataFrame:
+    """Per load: customer and hierarchy levels from its tenders (greatest value)."""
+    return distinct_tenders(tenders).groupBy("load_id").agg(
         F.max(F.trim("customer")).alias("customer"),
         F.max(F.trim("level3_name")).alias("level3_name"),
         F.max(F.trim("level5_name")).alias("level5_name"),
@@ -64,110 +44,6 @@ def tender_load_facts(tenders: DataFrame) -> DataFrame:
     )
 
 
-def on_time_hub(events: DataFrame, overrides: DataFrame, locations: DataFrame, tenders: DataFrame,
-                lines: DataFrame, charges: DataFrame) -> DataFrame:
-    """Every distinct shipment event with a valid id, enriched with its stage
-    arrival verdict, final reason bucket, load profile, loading and interplant
-    verdicts, final stop, sourcing flags, tender costs and hierarchy, ship-to
-    attributes and per-load delivery-line totals."""
-    ev = events.where(is_present_id("shipment_id")).distinct().withColumn("load_id", load_key("shipment_id"))
-    ev = ev.withColumns({
-        "order_id": F.trim("order_id"), "carrier_id": F.trim("carrier_id"), "service": F.trim("service"),
-        "ship_to": F.trim("ship_to"), "ship_point": F.trim("ship_point"), "event_type": upper_trimmed("event_type"),
-        "child_load_id": F.when(F.trim("child_shipment_id") != "", load_key("child_shipment_id")),
-        "freight_class": freight_class(F.col("ship_to")),
-        "distance_band": bin_values("distance"),
-        "ship_month": month_start("event_at"),
-    })
-    sv = stage_verdicts(events).select(
-        "load_id", "stage", F.col("deadline").alias("arrival_deadline"), F.col("verdict").alias("arrival_verdict"),
-    )
-    fb = ontime.final_reason_bucket(events, overrides).drop("original_bucket")
-    lp = ontime.load_profile(events).select(
-        "load_id", F.col("service").alias("load_service"), "stop_count", "latest_planned_end",
-        F.col("auction").alias("auction_flag"),
-    )
-    lv = ontime.loading_verdicts(events).withColumnRenamed("verdict", "loading_verdict")
-    iv = ontime.interplant_arrival_verdicts(events).withColumnRenamed("verdict", "interplant_verdict")
-    fs = ontime.final_stop(events).select("load_id", "final_stage", "final_ship_to")
-    flags = contracts.carrier_sourcing_flags(tenders, charges)
-    tf = tender_load_facts(tenders)
-    dl = lines.distinct().groupBy(load_key("shipment_id").alias("load_id")).agg(
-        F.sum("gross_weight").alias("line_gross_weight"), F.sum("gross_volume").alias("line_gross_volume"),
-        F.count_distinct(F.trim("delivery_id")).alias("deliveries"),
-    )
-    st = broadcast_if_small(ship_to_attributes(locations))
-    hub = (
-        ev.join(sv, ["load_id", "stage"], "left")
-        .join(fb, ["order_id", "load_id"], "left")
-        .join(lp, "load_id", "left").join(lv, "load_id", "left").join(iv, "load_id", "left")
-        .join(fs, "load_id", "left").join(tf, "load_id", "left").join(dl, "load_id", "left")
-        .join(flags, ["load_id", "carrier_id", "service"], "left")
-        .join(st, "ship_to", "left")
-    )
-    return hub.withColumns({
-        "primary_carrier": F.coalesce("primary_carrier", F.lit(False)),
-        "true_auction": F.coalesce("true_auction", F.lit(False)),
-        "key_account": F.coalesce("key_account", F.lit(False)),
-        "parent_carrier_name": F.when(F.col("primary_carrier"), F.trim("carrier_name")),
-    })
-
-
-# ---------------------------------------------------------------------------
-# Customer and interplant on-time marts
-# ---------------------------------------------------------------------------
-
-MART_KEYS = [
-    "load_id", "order_id", "purchase_order", "ship_to", "carrier_id", "ship_point",
-    "channel_name", "delay_bucket", "profile", "delay_code",
-]
-
-
-def customer_on_time_mart(hub: DataFrame, events: DataFrame, overrides: DataFrame) -> DataFrame:
-    """Hub rows with a known origin zone, collapsed to ten keys.
-
-    Adds the customer-service rate, the carrier delivery score and the profile
-    verdict of the load; the delay bucket defaults to 'Not Assigned' (loaded on
-    time) and the cause to the delay category.  Collapsing keeps the greatest
-    value of each attribute and averages the three rates.
-    """
-    rate = ontime.shipment_service_rate(events, overrides).select(
-        "load_id", F.col("measurable").alias("service_measurable"), "service_rate")
-    cdot = ontime.carrier_delivery_on_time(events).select("load_id", F.col("score").alias("delivery_score"))
-    prof = ontime.profile_on_time(events).withColumnRenamed("verdict", "profile_verdict")
-    rows = hub.where(~is_missing("origin_zone")).withColumns({
-        "purchase_order": F.trim("purchase_order"),
-        "profile": F.when(~is_missing("profile"), upper_trimmed("profile")),
-        "delay_code": F.trim("delay_code"),
-        "delay_bucket": F.when(is_missing("final_bucket"), F.lit(NOT_ASSIGNED)).otherwise(F.trim("final_bucket")),
-        "cause": F.when(is_missing("delay_category"), F.lit("Unassigned")).otherwise(F.trim("delay_category")),
-        "loading_rate": F.when(is_missing("final_bucket"), F.lit(1.0)).otherwise(F.lit(0.0)),
-    })
-    rows = rows.join(rate, "load_id", "left").join(cdot, "load_id", "left").join(prof, ["load_id", "profile"], "left")
-    return rows.groupBy(*MART_KEYS).agg(
-        F.max("freight_class").alias("freight_class"),
-        F.max("ship_month").alias("ship_month"),
-        F.max("cause").alias("cause"),
-        F.max("arrival_verdict").alias("arrival_verdict"),
-        F.max("interplant_verdict").alias("interplant_verdict"),
-        F.max("service_measurable").alias("service_measurable"),
-        F.max("distance").alias("distance"),
-        F.max("distance_band").alias("distance_band"),
-        F.max("parent_carrier_name").alias("parent_carrier_name"),
-        F.max("business_unit").alias("business_unit"),
-        F.max("customer").alias("customer"),
-        F.avg("service_rate").alias("service_rate"),
-        F.avg("delivery_score").alias("delivery_score"),
-        F.avg("profile_verdict").alias("profile_rate"),
-        F.max("loading_rate").alias("loading_rate"),
-    )
-
-
-def interplant_on_time_mart(mart: DataFrame) -> DataFrame:
-    """Rows of the customer on-time mart for loads shipped from one site to another."""
-    return mart.where(F.col("freight_class") == "interplant")
-
-
 # ---------------------------------------------------------------------------
 # Fill hub and per-load roll-up
 # ---------------------------------------------------------------------------
@@ -183,7 +59,7 @@ def fill_hub(lines: DataFrame, plans: DataFrame, vehicles: DataFrame, tenders: D
     frame = fill.fill_opportunity(frame, consts)
     frame = fill.space_loss(frame, consts)
     frame = fill.allocate_by_share(frame)
-    hier = tender_load_facts(tenders).select("load_id", "customer", "level3_name", "level5_name", "level12_name")
+    hier = customer_hierarchy(tenders)
     st = broadcast_if_small(ship_to_attributes(locations).select("ship_to", "key_account", "channel_name"))
     return frame.join(hier, "load_id", "left").withColumn("ship_to", F.trim("ship_to")).join(st, "ship_to", "left")
 
