@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.functions.numbers import clamp_min
@@ -206,31 +206,102 @@ def load_costs(tenders: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
+def lane_density_by_load(lines: DataFrame, consts: FillConstants = DEFAULTS) -> DataFrame:
+    """Per load: its lane's density and class, from one pass over the lines.
+
+    Shipped quantities and the lane of each load come from a two-level
+    aggregate (per delivery item, then per load); lane totals are aggregated
+    per lane with partial combining, so a hot lane stays cheap, and joined back
+    to the per-load rows, never to line rows.
+    """
+    per_item = lines.groupBy(
+        load_key("shipment_id").alias("load_id"), F.trim("delivery_id").alias("d"), "item", F.trim("material").alias("m")
+    ).agg(F.max("gross_weight").alias("w"), F.max("gross_volume").alias("v"),
+          F.max(F.trim("origin_zone")).alias("oz"), F.max(F.trim("ship_to")).alias("st"))
+    loads = per_item.groupBy("load_id").agg(
+        F.sum("w").alias("w"), F.sum("v").alias("v"), F.max("oz").alias("oz"), F.max("st").alias("st"))
+    lanes = loads.where(F.col("oz").isNotNull() & F.col("w").isNotNull() & F.col("v").isNotNull()).groupBy("oz", "st").agg(
+        F.sum("w").alias("_w"), F.sum("v").alias("_v"))
+    lanes = lanes.select("oz", "st", F.when(F.col("_v") != 0, F.col("_w") / F.col("_v")).alias("lane_density"))
+    out = loads.join(lanes, ["oz", "st"], "left")
+    cls = F.when(F.col("lane_density") < consts.density_threshold, F.lit("light")).when(
+        F.col("lane_density") >= consts.density_threshold, F.lit("dense"))
+    return out.select("load_id", "lane_density", cls.alias("lane_class"))
+
+
 def fill_lines(lines: DataFrame, plans: DataFrame, vehicles: DataFrame, tenders: DataFrame,
                listed_prefixes: Sequence[str] = (), consts: FillConstants = DEFAULTS,
                lowest_stage_only: bool = True) -> DataFrame:
     """Distinct delivery lines (of each load's lowest stage) with every per-load
     input of the fill model attached: plan quantities, capacity, density,
-    shares and cost."""
-    tp = truck_plan(plans, vehicles)
-    lq = load_quantities(lines, tp)
-    cap = vehicle_capacity(lines, tp, consts)
-    dens = lane_density(lq, lines, consts).drop("ship_to")
-    shares = line_shares(lines).drop("load_id")
-    cost = load_costs(tenders)
-    orders = lines.select(load_key("shipment_id").alias("load_id"), F.trim("order_id").alias("order_id")).distinct()
-    spots = orders.join(tp.select("order_id", "pallet_spots"), "order_id").groupBy("load_id").agg(
-        F.sum("pallet_spots").alias("pallet_spots"))
-    keys = ["shipment_id", "stage", "delivery_id", "item"]
-    dl = lines.dropDuplicates(keys).withColumn("load_id", load_key("shipment_id"))
-    if lowest_stage_only:
-        low = dl.groupBy("load_id").agg(F.min("stage").alias("_low"))
-        dl = dl.join(low, "load_id").where(F.col("stage") == F.col("_low")).drop("_low")
-    out = (
-        dl.drop("origin_zone").join(shares, keys, "left")
-        .join(lq, "load_id", "left").join(cap, "load_id", "left").join(dens, "load_id", "left")
-        .join(cost, "load_id", "left").join(spots, "load_id", "left")
+    shares, pallet spots and cost.
+
+    Lines meet the truck plan by order (one exchange on the order id), are
+    then hash-partitioned by load once, and every per-load quantity is a window
+    over that partitioning; only per-load frames (lane density, tender cost)
+    are joined, on ``load_id``, so line rows shuffle twice in all.  The values
+    equal those of :func:`load_quantities`, :func:`vehicle_capacity`,
+    :func:`lane_density` and :func:`line_shares`.
+    """
+    tp = truck_plan(plans, vehicles).select(
+        F.col("order_id").alias("_o"), F.col("gross_weight").alias("_tp_w"), F.col("gross_volume").alias("_tp_v"),
+        F.col("vehicle_max_weight").alias("_tp_vmax"), F.col("pallet_spots").alias("_tp_spots"),
     )
+    dl = lines.join(tp, F.trim(lines["order_id"]) == tp["_o"], "left").drop("_o")
+    dl = dl.withColumn("load_id", load_key("shipment_id")).repartition("load_id").dropDuplicates()
+    dl = dl.withColumns({"_d": F.trim("delivery_id"), "_m": F.trim("material"), "_oid": F.trim("order_id")})
+    load = Window.partitionBy("load_id")
+    item = Window.partitionBy("load_id", "_d", "item", "_m")
+    delivery = Window.partitionBy("load_id", "_d")
+    order = Window.partitionBy("load_id", "_oid")
+
+    def first_of(w: Window) -> Column:
+        return F.row_number().over(w.orderBy("stage", "shipment_id", "item", "_m", "_oid")) == 1
+
+    dl = dl.withColumns({
+        "_iw": F.max("gross_weight").over(item), "_iv": F.max("gross_volume").over(item), "_ifirst": first_of(item),
+        "_dw": F.max(F.coalesce("_tp_w", "planned_gross_weight")).over(delivery),
+        "_dv": F.max(F.coalesce("_tp_v", "planned_gross_volume")).over(delivery), "_dfirst": first_of(delivery),
+        "_ofirst": first_of(order),
+    })
+    sc = F.trim("ship_condition")
+    dl = dl.withColumns({
+        "shipped_weight": F.sum(F.when(F.col("_ifirst"), F.col("_iw"))).over(load),
+        "shipped_volume": F.sum(F.when(F.col("_ifirst"), F.col("_iv"))).over(load),
+        "planned_weight": F.sum(F.when(F.col("_dfirst"), F.col("_dw"))).over(load),
+        "planned_volume": F.sum(F.when(F.col("_dfirst"), F.col("_dv"))).over(load),
+        "pallet_spots": F.sum(F.when(F.col("_ofirst"), F.col("_tp_spots"))).over(load),
+        "_veh": F.max("_tp_vmax").over(load),
+        "_c14": F.max(F.coalesce(sc == "14", F.lit(False))).over(load),
+        "_c10": F.max(F.coalesce(sc == "10", F.lit(False))).over(load),
+        "_line_max": F.max("max_weight").over(load),
+        "origin_zone": F.max(F.trim("origin_zone")).over(load),
+        "_tw": F.sum("net_weight").over(load),
+        "_tv": F.sum("net_volume").over(load),
+        "_low": F.min("stage").over(load),
+    })
+    weight = (
+        F.when(F.col("_veh").isNotNull(), F.col("_veh"))
+        .when(F.col("_c14"), F.lit(consts.heavy_condition_weight))
+        .when(F.col("_c10"), F.lit(consts.standard_condition_weight))
+        .otherwise(F.col("_line_max"))
+    )
+
+    def share(v: str, t: str) -> Column:
+        return F.round(F.when(F.col(t) != 0, F.col(v) / F.col(t)), 8).cast("decimal(30,8)")
+
+    dl = dl.withColumns({
+        "status": F.when(F.col("planned_weight").isNull(), F.lit("Ordered")).otherwise(F.lit("Shipped")),
+        "weight_capacity": weight.cast("double"),
+        "volume_capacity": F.lit(consts.trailer_volume).cast("double"),
+        "load_density": F.when(F.col("shipped_volume") != 0, F.col("shipped_weight") / F.col("shipped_volume")),
+        "weight_share": share("net_weight", "_tw"),
+        "volume_share": share("net_volume", "_tv"),
+    })
+    if lowest_stage_only:
+        dl = dl.where(F.col("stage") == F.col("_low"))
+    dl = dl.drop(*[c for c in dl.columns if c.startswith("_")])
+    out = dl.join(lane_density_by_load(lines, consts), "load_id", "left").join(load_costs(tenders), "load_id", "left")
     listed = F.lit(False)
     for p in listed_prefixes:
         listed = listed | F.coalesce(F.col("origin_zone").startswith(p), F.lit(False))
@@ -312,11 +383,13 @@ def space_loss(frame: DataFrame, consts: FillConstants = DEFAULTS) -> DataFrame:
     """Cost of truck space taken by pallets, operating clearance, cases and
     product density, per line.
 
-    Pallets are estimated from the tare weight of the load's shipped lines;
-    the pallet load is pallets per distinct line of the load.  Per-load
-    averages come from one aggregate joined back on ``load_id``.
+    Pallets are estimated from the tare weight of each line; the pallet load is
+    pallets per distinct line of the load.  Per-load sums and averages are
+    windows over the load, so a frame already partitioned by load needs no
+    further exchange.
     """
     C = F.coalesce(F.col("load_cost").cast("double"), F.lit(0.0))
+    load = Window.partitionBy("load_id")
     pallets = F.round((F.col("gross_weight") - F.col("net_weight")) / consts.pallet_tare_weight)
     f = frame.withColumn("pallets_est", pallets)
     f = f.withColumns({
@@ -325,21 +398,21 @@ def space_loss(frame: DataFrame, consts: FillConstants = DEFAULTS) -> DataFrame:
         "_net_ratio": F.when(F.col("planned_gross_weight") != 0,
                              consts.max_gross_for_net * F.col("planned_net_weight") / F.col("planned_gross_weight")),
     })
-    per_load = f.groupBy("load_id").agg(
-        F.sum("pallets_est").alias("load_pallets"),
-        F.count(F.lit(1)).alias("line_count"),
-        F.sum("net_volume").alias("load_net_volume"),
-        F.avg("net_order_weight").alias("_aw"), F.avg("net_order_volume").alias("_av"),
-        F.avg("_net_ratio").alias("_ar"),
-    )
-    per_load = per_load.withColumns({
+    f = f.withColumns({
+        "load_pallets": F.sum("pallets_est").over(load),
+        "line_count": F.count(F.lit(1)).over(load),
+        "load_net_volume": F.sum("net_volume").over(load),
+        "_aw": F.avg("net_order_weight").over(load),
+        "_av": F.avg("net_order_volume").over(load),
+        "_ar": F.avg("_net_ratio").over(load),
+    })
+    f = f.withColumns({
         "pallet_load": F.col("load_pallets") / F.col("line_count"),
         "net_density": F.when(F.col("_av") != 0, F.col("_aw") / F.col("_av")),
     }).withColumn(
         "max_net_volume",
         F.greatest(F.when(F.col("net_density") != 0, F.col("_ar") / F.col("net_density")), F.lit(consts.min_max_net_volume)),
-    ).drop("_aw", "_av", "_ar")
-    out = f.drop("_net_ratio").join(per_load, "load_id", "left")
+    ).drop("_aw", "_av", "_ar", "_net_ratio")
     pallet_fraction = F.col("pallet_load") * consts.pallet_volume / consts.cube_for_fraction
     net_fill = F.col("load_net_volume") / consts.cube_for_fraction
     dense_load = F.coalesce(F.col("load_density") >= consts.density_threshold, F.lit(False))
@@ -350,7 +423,7 @@ def space_loss(frame: DataFrame, consts: FillConstants = DEFAULTS) -> DataFrame:
         (1 - F.col("max_net_volume") / consts.cube_for_amount - consts.operating_space
          - F.col("pallet_load") * consts.pallet_volume / consts.cube_for_amount) * C
     )
-    return out.withColumns({
+    return f.withColumns({
         "pallet_impact_amt": F.col("pallet_load") * consts.pallet_volume / consts.cube_for_amount * C,
         "pallet_impact_pct": pallet_fraction,
         "operating_space_pct": F.lit(consts.operating_space),
