@@ -1,12 +1,12 @@
 """Shipment-event facts shared by the on-time reports.
 
-Shipment events are the largest input.  All per-load and per-stage facts are
-derived after a single hash exchange on the normalized load key: windows
-partitioned by ``load_id`` and by ``(load_id, stage)``, and aggregates grouped
-by ``(load_id, stage)``, all accept that partitioning, so Spark plans one
-shuffle of the projected event columns for the whole derivation.  Loads are
-high-cardinality and small, so the exchange stays balanced even when one
-carrier or ship-to carries a large share of the events.
+Shipment events are the largest input.  Per-stage facts are reduced with
+aggregations that combine rows on the map side before the first exchange, so
+repeated rows and same-time events shrink the shuffle, and a row repeated
+many times cannot pile up in one task.  Loads are high-cardinality and
+small, so grouping by load stays balanced even when one carrier or ship-to
+carries a large share of the events; grouping by carrier, lane or week only
+happens after the reduction to one row per load or stage.
 """
 
 from __future__ import annotations
@@ -41,38 +41,43 @@ def stage_facts(events: DataFrame) -> DataFrame:
     * ``requested_to``, ``arrived_at``, ``load_end_at``: greatest over the stage
     * ``carrier_id``, ``ship_point``, ``ship_to``: greatest trimmed value over the stage
     * ``last_bucket``: greatest non-blank trimmed reason bucket on the latest rows
+
+    Built as two aggregations: first per (load, stage, event time), which
+    combines repeated rows and same-time events on the map side before any
+    exchange, then per (load, stage), where the first and last event times are
+    unique and ``min_by``/``max_by`` pick their values.  However many copies
+    of one row the input holds, no task receives more than one per map task.
     """
     ev = with_load_key(events).select(
         "load_id", "stage", "event_at", "first_appt", "planned_end", "requested_to", "arrived_at",
         "load_end_at", F.trim("carrier_id").alias("carrier_id"), F.trim("ship_point").alias("ship_point"),
         F.trim("ship_to").alias("ship_to"), _blank_to_null(F.col("reason_bucket")).alias("bucket"),
     )
-    by_load = Window.partitionBy("load_id")
-    by_stage = Window.partitionBy("load_id", "stage")
-    ev = ev.withColumn("load_first_event_at", F.min("event_at").over(by_load))
-    ev = ev.withColumns({
-        "_first": F.col("event_at") == F.min("event_at").over(by_stage),
-        "_last": F.col("event_at") == F.max("event_at").over(by_stage),
-    })
-    first = F.col("_first")
-    last = F.col("_last")
-    return ev.groupBy("load_id", "stage").agg(
-        F.min("event_at").alias("first_event_at"),
-        F.max("event_at").alias("last_event_at"),
-        F.min("load_first_event_at").alias("load_first_event_at"),
-        F.min(F.when(first, F.col("first_appt"))).alias("first_appt"),
-        F.max(F.when(first, F.col("first_appt"))).alias("first_rows_appt_max"),
-        F.max(F.when(first, F.col("arrived_at"))).alias("first_rows_arrived_max"),
-        F.min(F.when(first, F.col("planned_end"))).alias("first_planned_end"),
-        F.max(F.when(last, F.col("planned_end"))).alias("last_planned_end"),
-        F.max("requested_to").alias("requested_to"),
-        F.max("arrived_at").alias("arrived_at"),
-        F.max("load_end_at").alias("load_end_at"),
+    at_time = ev.groupBy("load_id", "stage", "event_at").agg(
+        F.min("first_appt").alias("fa_min"), F.max("first_appt").alias("fa_max"),
+        F.max("arrived_at").alias("arr"), F.min("planned_end").alias("pe_min"), F.max("planned_end").alias("pe_max"),
+        F.max("requested_to").alias("req"), F.max("load_end_at").alias("le"),
+        F.max("carrier_id").alias("carrier_id"), F.max("ship_point").alias("ship_point"),
+        F.max("ship_to").alias("ship_to"), F.max("bucket").alias("bucket"),
+    )
+    t = F.col("event_at")
+    stages = at_time.groupBy("load_id", "stage").agg(
+        F.min(t).alias("first_event_at"),
+        F.max(t).alias("last_event_at"),
+        F.min_by("fa_min", t).alias("first_appt"),
+        F.min_by("fa_max", t).alias("first_rows_appt_max"),
+        F.min_by("arr", t).alias("first_rows_arrived_max"),
+        F.min_by("pe_min", t).alias("first_planned_end"),
+        F.max_by("pe_max", t).alias("last_planned_end"),
+        F.max("req").alias("requested_to"),
+        F.max("arr").alias("arrived_at"),
+        F.max("le").alias("load_end_at"),
         F.max("carrier_id").alias("carrier_id"),
         F.max("ship_point").alias("ship_point"),
         F.max("ship_to").alias("ship_to"),
-        F.max(F.when(last, F.col("bucket"))).alias("last_bucket"),
+        F.max_by("bucket", t).alias("last_bucket"),
     )
+    return stages.withColumn("load_first_event_at", F.min("first_event_at").over(Window.partitionBy("load_id")))
 
 
 def arrival_verdict(arrived: Column, deadline: Column) -> Column:

@@ -236,10 +236,10 @@ def fill_lines(lines: DataFrame, plans: DataFrame, vehicles: DataFrame, tenders:
     input of the fill model attached: plan quantities, capacity, density,
     shares, pallet spots and cost.
 
-    Lines meet the truck plan by order (one exchange on the order id), are
-    then hash-partitioned by load once, and every per-load quantity is a window
-    over that partitioning; only per-load frames (lane density, tender cost)
-    are joined, on ``load_id``, so line rows shuffle twice in all.  The values
+    Exact repeats are removed first with map-side combining; the distinct
+    lines meet the truck plan by order, are then hash-partitioned by load once,
+    and every per-load quantity is a window over that partitioning.  Only
+    per-load frames (lane density, tender cost) are joined, on ``load_id``.  The values
     equal those of :func:`load_quantities`, :func:`vehicle_capacity`,
     :func:`lane_density` and :func:`line_shares`.
     """
@@ -247,8 +247,9 @@ def fill_lines(lines: DataFrame, plans: DataFrame, vehicles: DataFrame, tenders:
         F.col("order_id").alias("_o"), F.col("gross_weight").alias("_tp_w"), F.col("gross_volume").alias("_tp_v"),
         F.col("vehicle_max_weight").alias("_tp_vmax"), F.col("pallet_spots").alias("_tp_spots"),
     )
-    dl = lines.join(tp, F.trim(lines["order_id"]) == tp["_o"], "left").drop("_o")
-    dl = dl.withColumn("load_id", load_key("shipment_id")).repartition("load_id").dropDuplicates()
+    distinct = lines.dropDuplicates()
+    dl = distinct.join(tp, F.trim(distinct["order_id"]) == tp["_o"], "left").drop("_o")
+    dl = dl.withColumn("load_id", load_key("shipment_id")).repartition("load_id")
     dl = dl.withColumns({"_d": F.trim("delivery_id"), "_m": F.trim("material"), "_oid": F.trim("order_id")})
     load = Window.partitionBy("load_id")
     item = Window.partitionBy("load_id", "_d", "item", "_m")

@@ -1,8 +1,9 @@
 """The on-time hub and the customer and interplant on-time marts.
 
 The hub puts every per-stage, per-order and per-load fact on each event row.
-Shipment events are the largest table, so the hub shuffles them exactly once:
-the valid rows are hash-partitioned by the normalized load key, and every fact
+Shipment events are the largest table: the valid rows are de-duplicated
+(with map-side combining) and hash-partitioned by the normalized load key, and
+no later step moves them again; every fact
 is then a window partitioned by ``load_id`` alone or by ``load_id`` plus a
 stage, order or profile.  All of those accept the one load partitioning, so
 they only add local sorts.  Facts from other tables (tender costs and
@@ -90,11 +91,13 @@ def line_load_facts(lines: DataFrame) -> DataFrame:
 def events_by_load(events: DataFrame) -> DataFrame:
     """Valid, distinct events keyed and hash-partitioned by ``load_id``.
 
-    Repeats are removed after the exchange, inside each load's partition, so
-    the whole hub costs one shuffle of the event table.
+    Repeats are removed first, with map-side combining, so however many
+    copies of one row arrive, each map task sends it once; the distinct rows
+    are then hash-partitioned by load, and every later window reuses that
+    partitioning.
     """
-    keyed = events.where(is_present_id("shipment_id")).withColumn("load_id", load_key("shipment_id"))
-    return keyed.repartition("load_id").dropDuplicates()
+    distinct = events.where(is_present_id("shipment_id")).dropDuplicates()
+    return distinct.withColumn("load_id", load_key("shipment_id")).repartition("load_id")
 
 
 def _with_stage_facts(ev: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ those groupings shuffle only small, partially aggregated rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions.dates import month_start, week_start
@@ -165,15 +165,13 @@ def interplant_arrival_verdicts(events: DataFrame) -> DataFrame:
     interplant = ~F.coalesce(F.trim("ship_to").rlike("^[0-9]"), F.lit(False))
     export = F.coalesce(upper_trimmed("freight_code") == "E", F.lit(False))
     measurable = F.col("arrived_at").isNotNull() & (F.col("first_appt").isNotNull() | F.col("requested_to").isNotNull())
-    rows = ev.where((interplant | export) & measurable).select(
-        "load_id", "event_at",
-        (F.upper(F.trim("reason_bucket")) == "ON TIME").alias("_on"),
-        (~is_missing("reason_bucket")).alias("_known"),
+    at_time = ev.where((interplant | export) & measurable).groupBy("load_id", "event_at").agg(
+        F.bool_or(F.coalesce(F.upper(F.trim("reason_bucket")) == "ON TIME", F.lit(False))).alias("on"),
+        F.bool_or(~is_missing("reason_bucket")).alias("known"),
     )
-    last = rows.withColumn("_t", F.max("event_at").over(Window.partitionBy("load_id"))).where(F.col("event_at") == F.col("_t"))
-    agg = last.groupBy("load_id").agg(F.bool_or(F.coalesce("_on", F.lit(False))).alias("_on"), F.bool_or("_known").alias("_known"))
-    return agg.select(
-        "load_id", F.when(F.col("_on"), F.lit("on_time")).when(F.col("_known"), F.lit("late")).alias("verdict")
+    last = at_time.groupBy("load_id").agg(F.max_by(F.struct("on", "known"), "event_at").alias("_l"))
+    return last.select(
+        "load_id", F.when(F.col("_l.on"), F.lit("on_time")).when(F.col("_l.known"), F.lit("late")).alias("verdict")
     )
 
 
@@ -196,22 +194,22 @@ def load_profile(events: DataFrame) -> DataFrame:
     """Per load: service on the last event, stop count, latest planned end, auction
     flag and the number of distinct event rows.
 
-    Exact repeats are removed after one exchange on the load key, so the
-    distinct count and every per-load aggregate run without another shuffle.
+    Exact repeats are removed first, with map-side combining, so copies of one
+    row never gather in one task; one grouping by load then computes the rest.
+    The service is the greatest non-NULL value at the latest event time (a
+    ``max`` over an (event time, service) pair, where NULL sorts lowest).
     """
-    ev = with_load_key(events).repartition("load_id").dropDuplicates()
-    ev = ev.withColumn("_last", F.col("event_at") == F.max("event_at").over(Window.partitionBy("load_id")))
+    ev = with_load_key(events.dropDuplicates())
     ship_to = F.trim("ship_to")
-    auction = F.max(upper_trimmed("auction"))
     out = ev.groupBy("load_id").agg(
-        F.max(F.when(F.col("_last"), F.trim("service"))).alias("service"),
+        F.max(F.struct(F.col("event_at"), F.trim("service").alias("s"))).alias("_svc"),
         (F.count_distinct(ship_to) + F.max(ship_to.isNull().cast("int"))).cast("int").alias("stop_count"),
         F.max("planned_end").alias("latest_planned_end"),
-        auction.alias("_auction"),
+        F.max(upper_trimmed("auction")).alias("_auction"),
         F.count(F.lit(1)).alias("event_rows"),
     )
     return out.select(
-        "load_id", "service", "stop_count", "latest_planned_end",
+        "load_id", F.col("_svc.s").alias("service"), "stop_count", "latest_planned_end",
         F.when(F.col("_auction").isin("YES", "NO"), F.col("_auction")).alias("auction"), "event_rows",
     )
 
@@ -270,16 +268,17 @@ def loading_on_time_mart(events: DataFrame) -> DataFrame:
         load_key("child_shipment_id").alias("load_id")
     ).distinct()
     kept = kept.join(children, "load_id", "left_anti")
-    w = Window.partitionBy("load_id", "event_type")
-    last = kept.withColumn("_t", F.max("event_at").over(w)).where(F.col("event_at") == F.col("_t"))
     on = (F.length(F.trim("ship_condition")) >= 2) & (F.col("on_time") > 0)
     late = (F.col("late") > 0) & ~is_missing("loading_status")
-    out = last.groupBy("load_id", "event_type").agg(
-        F.max("event_at").alias("event_at"),
+    at_time = kept.groupBy("load_id", "event_type", "event_at").agg(
         F.max(F.coalesce(on, F.lit(False)).cast("int")).alias("on_time"),
         F.max(F.coalesce(late, F.lit(False)).cast("int")).alias("late"),
         F.max(F.trim("carrier_id")).alias("carrier_id"),
     )
+    out = at_time.groupBy("load_id", "event_type").agg(
+        F.max("event_at").alias("event_at"),
+        F.max_by(F.struct("on_time", "late", "carrier_id"), "event_at").alias("_l"),
+    ).select("load_id", "event_type", "event_at", "_l.on_time", "_l.late", "_l.carrier_id")
     return out.select("load_id", "event_type", "event_at", month_start("event_at").alias("ship_month"),
                       "on_time", "late", "carrier_id")
 
@@ -315,9 +314,9 @@ def final_reason_bucket(events: DataFrame, overrides: DataFrame) -> DataFrame:
     ev = with_load_key(events).select(
         F.trim("order_id").alias("order_id"), "load_id", "event_at", F.trim("reason_bucket").alias("bucket")
     )
-    w = Window.partitionBy("order_id", "load_id")
-    pairs = ev.withColumn("_t", F.max("event_at").over(w)).groupBy("order_id", "load_id").agg(
-        F.max(F.when(F.col("event_at") == F.col("_t"), F.col("bucket"))).alias("original_bucket")
+    # the greatest (event time, bucket) pair: the latest time, then the greatest non-NULL bucket
+    pairs = ev.groupBy("order_id", "load_id").agg(
+        F.max(F.struct(F.col("event_at"), F.col("bucket"))).getField("bucket").alias("original_bucket")
     )
     lk = override_lookup(overrides).select("match_key", "bucket", "reason")
     padded = F.when(F.length("load_id") < 10, F.lpad("load_id", 10, "0")).otherwise(F.col("load_id"))

@@ -70,5 +70,5 @@ def test_hub_shuffles_events_once(spark, data_root):
     h = hub.on_time_hub(s.shipment_events, s.reason_overrides, s.locations, s.tenders, s.delivery_lines, s.charges)
     plan = h._jdf.queryExecution().executedPlan().toString()
     assert plan.count("shipment_events.parquet") == 1
-    assert plan.count("Exchange hashpartitioning(load_id") + plan.count("Exchange hashpartitioning(shipment_id") >= 1
+    assert plan.count("REPARTITION_BY_COL") == 1
     assert "CartesianProduct" not in plan and "BatchEvalPython" not in plan
