@@ -36,11 +36,20 @@ def month_label(c: ColumnOrName) -> Column:
     )
 
 
-def iso_week_label(c: ColumnOrName) -> Column:
-    """ISO week-based year followed by the two-digit ISO week: 2024-12-30 gives '202501'."""
+def iso_week_label(c: ColumnOrName, style: str = "yyyyww") -> Column:
+    """ISO week label: 'yyyyww' (2024-12-30 gives '202501') or 'ww/yyyy' ('01/2025').
+
+    The year is the ISO week-based year, so the label never pairs an ISO week
+    with the calendar year of a date near the turn of the year.
+    """
     d = F.to_date(_col(c))
-    iso_year = F.extract(F.lit("YEAROFWEEK"), d)
-    return F.concat(iso_year.cast("string"), F.lpad(F.weekofyear(d).cast("string"), 2, "0"))
+    iso_year = F.extract(F.lit("YEAROFWEEK"), d).cast("string")
+    week = F.lpad(F.weekofyear(d).cast("string"), 2, "0")
+    if style == "yyyyww":
+        return F.concat(iso_year, week)
+    if style == "ww/yyyy":
+        return F.concat(week, F.lit("/"), iso_year)
+    raise ValueError(f"unknown week style {style!r}")
 
 
 def normalize_time(c: ColumnOrName) -> Column:

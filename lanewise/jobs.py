@@ -10,6 +10,7 @@ keyword argument.
 
 from __future__ import annotations
 
+import hashlib
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -135,7 +136,8 @@ def consolidation_chains(spark: SparkSession, root: str) -> DataFrame:
 
 
 def events_retention_purge(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    return loads_plan.events_retention_purge(_src(spark, root).shipment_events, "shipment_events_by_month", as_of)
+    table = "shipment_events_by_month_" + hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    return loads_plan.events_retention_purge(_src(spark, root).shipment_events, table, as_of)
 
 
 # --- freight cost -----------------------------------------------------------------
@@ -384,7 +386,8 @@ def parameter_scan(spark: SparkSession, root: str, group: str | None = None) ->
 def service_code_map_append(spark: SparkSession, root: str) -> DataFrame:
     from lanewise.sources.codemap import append_code_map, service_code_pairs
 
-    return append_code_map(spark, service_code_pairs(_src(spark, root).tenders), output_location(spark, "service_code_map"))
+    return append_code_map(spark, service_code_pairs(_src(spark, root).tenders),
+                           output_location(spark, "service_code_map", root))
 
 
 def landing_charges_upsert(spark: SparkSession, root: str) -> DataFrame:
@@ -400,16 +403,16 @@ def landing_charges_upsert(spark: SparkSession, root: str) -> DataFrame:
 def landing_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     from lanewise.streaming.ingest import landing_stream_ingest as run
 
-    return run(spark, root, _src(spark, root).charges)
+    return run(spark, root, _src(spark, root).charges, output_location(spark, "charges_stream", root))
 
 
 def live_load_status(spark: SparkSession, root: str) -> DataFrame:
     from lanewise.streaming.ingest import live_load_status as run
 
-    return run(spark, root)
+    return run(spark, root, output_location(spark, "live_load_status", root))
 
 
 def tender_stream_weekly_acceptance(spark: SparkSession, root: str) -> DataFrame:
     from lanewise.streaming.ingest import tender_stream_weekly_acceptance as run
 
-    return run(spark, root)
+    return run(spark, root, output_location(spark, "tender_stream_weekly_acceptance", root))

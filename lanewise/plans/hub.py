@@ -67,6 +67,7 @@ def tender_load_facts(tenders: DataFrame, charges: DataFrame) -> DataFrame:
     flags = per_pair.groupBy("load_id").agg(
         F.map_from_entries(F.collect_list(F.struct(F.concat_ws("|", "c", "s"), F.col("p")))).alias("primary_by_carrier"))
     facts = t.groupBy("load_id").agg(
+        F.min(F.struct(F.col("event_at"), F.trim("origin_zone").alias("z"))).getField("z").alias("first_tender_zone"),
         *[F.max(c).alias(f"tender_{c}") for c in TENDER_COSTS],
         *[F.max(c).alias(c) for c in BU_COLUMNS],
         F.max(F.trim("customer")).alias("customer"),
@@ -183,12 +184,78 @@ def _with_load_facts(ev: DataFrame) -> DataFrame:
     })
 
 
+# Zone codes that start with this prefix are named after their site.
+SITE_ZONE_PREFIX = "SZ"
+ON_TIME = "On Time"
+
+
+def lane_endpoints(df: DataFrame, site_zone_prefix: str = SITE_ZONE_PREFIX) -> DataFrame:
+    """Lane origin and destination labels of hub rows.
+
+    The origin zone falls back to the zone of the load's earliest tender; the
+    origin label is the zone name when the zone is a site zone, else the
+    shipping site.  The destination is the ship-to for customer loads and the
+    ship-to name for interplant loads.
+    """
+    zone = F.coalesce(F.when(~is_missing("origin_zone"), F.trim("origin_zone")), F.col("first_tender_zone"))
+    return df.withColumn("lane_origin_zone", zone).withColumns({
+        "lane_origin": F.when(zone.startswith(site_zone_prefix), F.trim("origin_zone_name")).otherwise(F.col("ship_point")),
+        "lane_destination": F.when(F.col("freight_class") == "customer", F.col("ship_to")).otherwise(F.trim("ship_to_name")),
+    })
+
+
+def reporting_channel(df: DataFrame, domestic_country: str = "US") -> DataFrame:
+    """Reporting channel: interplant loads form their own group, customer loads
+    outside the domestic country are export, the rest take the ship-to's
+    channel, and customers without one fall into a catch-all group."""
+    return df.withColumn(
+        "reporting_channel",
+        F.when(F.col("freight_class") == "interplant", F.lit("Interplant"))
+        .when(F.coalesce(upper_trimmed("dest_country") != domestic_country, F.lit(False)), F.lit("Export"))
+        .otherwise(F.coalesce(F.col("channel_name"), F.lit("Other Customers"))),
+    )
+
+
+def apply_exemptions(df: DataFrame, exemptions: DataFrame | None) -> DataFrame:
+    """Final bucket 'On Time' for exempt customers, or exempt customer and
+    carrier pairs (``exemptions`` has ``customer`` and an optional
+    ``carrier_id``; NULL carrier exempts every carrier of the customer)."""
+    if exemptions is None:
+        return df
+    ex = exemptions.select(F.trim("customer").alias("_xc"), F.trim("carrier_id").alias("_xk")).distinct()
+    any_carrier = ex.where(F.col("_xk").isNull()).select("_xc").withColumn("_x1", F.lit(True))
+    pairs = ex.where(F.col("_xk").isNotNull()).withColumn("_x2", F.lit(True))
+    out = df.join(broadcast_if_small(any_carrier), df["customer"] == F.col("_xc"), "left").drop("_xc")
+    out = out.join(broadcast_if_small(pairs), (out["customer"] == F.col("_xc")) & (out["carrier_id"] == F.col("_xk")), "left")
+    exempt = F.coalesce(F.col("_x1"), F.col("_x2"), F.lit(False))
+    return out.withColumn("final_bucket", F.when(exempt, F.lit(ON_TIME)).otherwise(F.col("final_bucket"))).drop(
+        "_xc", "_xk", "_x1", "_x2")
+
+
+def counting_units(df: DataFrame, load_unit_customers: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """Customer on-time counting unit of each measurable row: the load for the
+    listed customers, else the purchase order; emitted as measurable, on-time
+    or late unit so that reports can count them distinctly.  The final bucket
+    alone decides between on time and late."""
+    unit = F.when(F.col("customer").isin(list(load_unit_customers)), F.col("load_id")).otherwise(F.trim("purchase_order"))
+    measurable = F.coalesce(upper_trimmed("measurable") == "Y", F.lit(False))
+    on_time = F.coalesce(F.upper(F.col("final_bucket")) == ON_TIME.upper(), F.lit(False))
+    return df.withColumns({
+        "measurable_unit": F.when(measurable, unit),
+        "on_time_unit": F.when(measurable & on_time, unit),
+        "late_unit": F.when(measurable & ~on_time, unit),
+    })
+
+
 def on_time_hub(events: DataFrame, overrides: DataFrame, locations: DataFrame, tenders: DataFrame,
-                lines: DataFrame, charges: DataFrame) -> DataFrame:
+                lines: DataFrame, charges: DataFrame, exemptions: DataFrame | None = None,
+                load_unit_customers: tuple[str, ...] = ()) -> DataFrame:
     """Every distinct shipment event with a valid id, enriched with its stage
-    arrival verdict, final reason bucket, load profile, loading and interplant
-    verdicts, final stop, delivery score, sourcing flags, tender costs and
-    hierarchy, ship-to attributes and per-load delivery-line totals."""
+    arrival verdict, final reason bucket (with optional exemptions), load
+    profile, loading and interplant verdicts, final stop, delivery score,
+    sourcing flags, tender costs and hierarchy, ship-to attributes, lane
+    endpoints, reporting channel, counting units and per-load delivery-line
+    totals."""
     ev = events_by_load(events).withColumns({
         "order_id": F.trim("order_id"), "carrier_id": F.trim("carrier_id"), "service": F.trim("service"),
     })
@@ -209,12 +276,14 @@ def on_time_hub(events: DataFrame, overrides: DataFrame, locations: DataFrame, t
         .join(broadcast_if_small(ship_to_attributes(locations)), "ship_to", "left")
     )
     primary = F.coalesce(F.element_at(F.col("primary_by_carrier"), F.concat_ws("|", "carrier_id", "service")), F.lit(False))
-    return hub.withColumns({
+    hub = hub.withColumns({
         "primary_carrier": primary,
         "true_auction": F.coalesce("true_auction", F.lit(False)),
         "key_account": F.coalesce("key_account", F.lit(False)),
         "parent_carrier_name": F.when(primary, F.trim("carrier_name")),
     }).drop("primary_by_carrier")
+    hub = apply_exemptions(hub, exemptions)
+    return counting_units(reporting_channel(lane_endpoints(hub)), load_unit_customers)
 
 
 # ---------------------------------------------------------------------------

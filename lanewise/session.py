@@ -7,6 +7,7 @@ executor can reach.  Callers that run locally, such as tests, set it first.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -45,14 +46,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
-def output_location(spark: SparkSession, name: str) -> str:
+def output_location(spark: SparkSession, name: str, source: str | None = None) -> str:
     """Location of a published table: ``<warehouse>/<name>``.
 
     The warehouse is ``lanewise.warehouse.dir`` when set, else a ``tables``
-    folder under the shared checkpoint folder.
+    folder under the shared checkpoint folder.  Tables that accumulate state
+    across runs (streams, appended maps) pass their ``source`` folder, which
+    gives each source its own table, so two data sets never mix.
     """
     base = spark.conf.get("lanewise.warehouse.dir", None) or f"{shared_dir(spark)}/tables"
-    return f"{base.rstrip('/')}/{name}"
+    path = f"{base.rstrip('/')}/{name}"
+    if source is not None:
+        path += "/source=" + hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:16]
+    return path
 
 
 def run_id() -> str:

@@ -150,3 +150,27 @@ def test_fill_buckets_worked_examples(spark, change, expected):
     frame = spark.createDataFrame([tuple(row[k.split()[0]] for k in FILL_SCHEMA.split(", "))], FILL_SCHEMA)
     out = fill.fill_opportunity(frame).collect()[0]
     assert [round(out[b], 2) for b in BUCKETS] == expected
+
+
+def test_week_label_styles(spark):
+    assert one_col(spark, [dt.date(2021, 1, 1)], lambda c: iso_week_label(c, "ww/yyyy"), "date") == ["53/2020"]
+
+
+def test_exemptions_and_counting_units(spark):
+    from lanewise.plans import hub
+
+    rows = spark.createDataFrame(
+        [("L1", "PO1", "Shop A", "K1", "Late", "Y"),     # exempt customer: on time
+         ("L2", "PO2", "Shop B", "K2", "Late", "Y"),     # exempt only with carrier K9: stays late
+         ("L3", "PO3", "Shop C", "K3", "On Time", "Y"),  # overridden to on time: on time only
+         ("L4", "PO4", "Shop C", "K3", "Late", "N")],    # not measurable: no unit
+        "load_id string, purchase_order string, customer string, carrier_id string, final_bucket string, measurable string")
+    ex = spark.createDataFrame([("Shop A", None), ("Shop B", "K9")], "customer string, carrier_id string")
+    out = hub.counting_units(hub.apply_exemptions(rows, ex), load_unit_customers=("Shop C",))
+    got = {r["load_id"]: (r["final_bucket"], r["measurable_unit"], r["on_time_unit"], r["late_unit"]) for r in out.collect()}
+    assert got == {
+        "L1": ("On Time", "PO1", "PO1", None),
+        "L2": ("Late", "PO2", None, "PO2"),
+        "L3": ("On Time", "L3", "L3", None),
+        "L4": ("Late", None, None, None),
+    }
