@@ -331,7 +331,7 @@ def fill_by_load_mart(spark: SparkSession, root: str) -> DataFrame:
 def _weekly_inputs(s: Sources):
     days = marts_plan.summary_week_days(s.tender_summary)
     delivery = marts_plan.weekly_delivery(s.shipment_events, days)
-    loading = marts_plan.weekly_loading(ontime.loading_on_time_mart(s.shipment_events), s.shipment_events, days)
+    loading = marts_plan.weekly_loading(ontime.loading_on_time_mart(s.shipment_events, with_lane=True), days)
     fill_w = marts_plan.weekly_fill(_fill_by_load(s), days)
     return delivery, loading, fill_w
 

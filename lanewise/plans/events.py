@@ -39,7 +39,8 @@ def stage_facts(events: DataFrame) -> DataFrame:
     * ``first_rows_appt_max``, ``first_rows_arrived_max``: greatest values on those rows
     * ``last_planned_end``: greatest non-NULL planned end on the rows at the latest event time
     * ``requested_to``, ``arrived_at``, ``load_end_at``: greatest over the stage
-    * ``carrier_id``, ``ship_point``, ``ship_to``: greatest trimmed value over the stage
+    * ``carrier_id``, ``ship_point``, ``ship_to``, ``origin_zone``, ``service``:
+      greatest trimmed value over the stage
     * ``last_bucket``: greatest non-blank trimmed reason bucket on the latest rows
 
     Built as two aggregations: first per (load, stage, event time), which
@@ -52,6 +53,7 @@ def stage_facts(events: DataFrame) -> DataFrame:
         "load_id", "stage", "event_at", "first_appt", "planned_end", "requested_to", "arrived_at",
         "load_end_at", F.trim("carrier_id").alias("carrier_id"), F.trim("ship_point").alias("ship_point"),
         F.trim("ship_to").alias("ship_to"), _blank_to_null(F.col("reason_bucket")).alias("bucket"),
+        F.trim("origin_zone").alias("origin_zone"), F.trim("service").alias("service"),
     )
     at_time = ev.groupBy("load_id", "stage", "event_at").agg(
         F.min("first_appt").alias("fa_min"), F.max("first_appt").alias("fa_max"),
@@ -59,6 +61,7 @@ def stage_facts(events: DataFrame) -> DataFrame:
         F.max("requested_to").alias("req"), F.max("load_end_at").alias("le"),
         F.max("carrier_id").alias("carrier_id"), F.max("ship_point").alias("ship_point"),
         F.max("ship_to").alias("ship_to"), F.max("bucket").alias("bucket"),
+        F.max("origin_zone").alias("origin_zone"), F.max("service").alias("service"),
     )
     t = F.col("event_at")
     stages = at_time.groupBy("load_id", "stage").agg(
@@ -76,6 +79,8 @@ def stage_facts(events: DataFrame) -> DataFrame:
         F.max("ship_point").alias("ship_point"),
         F.max("ship_to").alias("ship_to"),
         F.max_by("bucket", t).alias("last_bucket"),
+        F.max("origin_zone").alias("origin_zone"),
+        F.max("service").alias("service"),
     )
     return stages.withColumn("load_first_event_at", F.min("first_event_at").over(Window.partitionBy("load_id")))
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.functions.numbers import annualize
@@ -185,33 +185,41 @@ def summary_week_days(summary: DataFrame) -> DataFrame:
 
 def weekly_delivery(events: DataFrame, days: DataFrame) -> DataFrame:
     """Per week, lane (origin zone, origin site, ship-to), carrier and service:
-    distinct measurable, on-time and late loads and the average delivery score."""
+    distinct measurable, on-time and late loads, shipped loads, and the average
+    carrier delivery score.
+
+    Everything comes from one set of stage facts: the delivery score is a
+    window over each load's stage rows, and loads are reduced to one row per
+    week, lane, carrier and service before the weekly sums.
+    """
     st = stage_verdicts(events)
-    load_attr = events.groupBy(load_key("shipment_id").alias("load_id")).agg(
-        F.max(F.trim("origin_zone")).alias("origin_id"), F.max(F.trim("service")).alias("service"),
-    )
-    cdot = ontime.carrier_delivery_on_time(events).select("load_id", "score")
-    s = st.join(load_attr, "load_id", "left").withColumn("day", F.to_date("first_event_at"))
-    s = s.join(F.broadcast(days), "day")
-    per_load = s.groupBy("week_start", "origin_id", "ship_point", "ship_to", "carrier_id", "service", "load_id").agg(
+    flag = F.coalesce((F.col("first_rows_arrived_max") <= F.col("first_rows_appt_max")).cast("int"), F.lit(0))
+    load = Window.partitionBy("load_id")
+    st = st.withColumns({
+        "_score": F.try_divide(F.max(flag).over(load).cast("double"), F.max("stage").over(load)),
+        "origin_id": F.max("origin_zone").over(load),
+        "day": F.to_date("first_event_at"),
+    })
+    s = st.join(F.broadcast(days), "day")
+    keys = ["week_start", "origin_id", "ship_point", "ship_to", "carrier_id", "service"]
+    per_load = s.groupBy(*keys, "load_id").agg(
         F.max(F.col("verdict").isNotNull().cast("int")).alias("m"),
         F.max((F.col("verdict") == "on_time").cast("int")).alias("o"),
         F.max((F.col("verdict") == "late").cast("int")).alias("l"),
-    ).join(cdot, "load_id", "left")
-    return per_load.groupBy("week_start", "origin_id", "ship_point", "ship_to", "carrier_id", "service").agg(
+        F.max("_score").alias("score"),
+    )
+    return per_load.groupBy(*keys).agg(
         F.sum("m").alias("measurable_loads"), F.sum(F.coalesce("o", F.lit(0))).alias("on_time_loads"),
         F.sum(F.coalesce("l", F.lit(0))).alias("late_loads"), F.avg("score").alias("avg_delivery_score"),
         F.count(F.lit(1)).alias("shipped_loads"),
     )
 
 
-def weekly_loading(loading: DataFrame, events: DataFrame, days: DataFrame) -> DataFrame:
-    """Summed loading on-time and late counters per week, lane, carrier and service."""
-    attrs = events.groupBy(load_key("shipment_id").alias("load_id")).agg(
-        F.max(F.trim("origin_zone")).alias("origin_id"), F.max(F.trim("ship_point")).alias("ship_point"),
-        F.max(F.trim("ship_to")).alias("ship_to"), F.max(F.trim("service")).alias("service"),
-    )
-    l = loading.join(attrs, "load_id").withColumn("day", F.to_date("event_at")).join(F.broadcast(days), "day")
+def weekly_loading(loading: DataFrame, days: DataFrame) -> DataFrame:
+    """Summed loading on-time and late counters per week, lane, carrier and
+    service, from the loading mart with lanes (``loading_on_time_mart(..., with_lane=True)``)."""
+    l = loading.withColumnRenamed("origin_zone", "origin_id").withColumn("day", F.to_date("event_at"))
+    l = l.join(F.broadcast(days), "day")
     return l.groupBy("week_start", "origin_id", "ship_point", "ship_to", "carrier_id", "service").agg(
         F.sum("on_time").alias("loading_on_time"), F.sum("late").alias("loading_late"),
     )

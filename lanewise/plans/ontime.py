@@ -254,9 +254,13 @@ def loading_verdicts(events: DataFrame) -> DataFrame:
     return agg.select("load_id", "loading_pct", verdict.alias("verdict"))
 
 
-def loading_on_time_mart(events: DataFrame) -> DataFrame:
+def loading_on_time_mart(events: DataFrame, with_lane: bool = False) -> DataFrame:
     """Latest stage-one pickup check-in and check-out per load with loading on-time
-    and late counters; consolidated child loads are excluded."""
+    and late counters; consolidated child loads are excluded.
+
+    ``with_lane`` adds the lane of the kept rows (greatest trimmed origin zone,
+    shipping point, ship-to and service) for weekly roll-ups.
+    """
     ev = with_load_key(events)
     etype = upper_trimmed("event_type")
     kept = ev.where(
@@ -270,17 +274,19 @@ def loading_on_time_mart(events: DataFrame) -> DataFrame:
     kept = kept.join(children, "load_id", "left_anti")
     on = (F.length(F.trim("ship_condition")) >= 2) & (F.col("on_time") > 0)
     late = (F.col("late") > 0) & ~is_missing("loading_status")
+    lane = ["origin_zone", "ship_point", "ship_to", "service"] if with_lane else []
     at_time = kept.groupBy("load_id", "event_type", "event_at").agg(
         F.max(F.coalesce(on, F.lit(False)).cast("int")).alias("on_time"),
         F.max(F.coalesce(late, F.lit(False)).cast("int")).alias("late"),
         F.max(F.trim("carrier_id")).alias("carrier_id"),
+        *[F.max(F.trim(c)).alias(c) for c in lane],
     )
     out = at_time.groupBy("load_id", "event_type").agg(
         F.max("event_at").alias("event_at"),
-        F.max_by(F.struct("on_time", "late", "carrier_id"), "event_at").alias("_l"),
-    ).select("load_id", "event_type", "event_at", "_l.on_time", "_l.late", "_l.carrier_id")
+        F.max_by(F.struct("on_time", "late", "carrier_id", *lane), "event_at").alias("_l"),
+    ).select("load_id", "event_type", "event_at", "_l.*")
     return out.select("load_id", "event_type", "event_at", month_start("event_at").alias("ship_month"),
-                      "on_time", "late", "carrier_id")
+                      "on_time", "late", "carrier_id", *lane)
 
 
 # ---------------------------------------------------------------------------

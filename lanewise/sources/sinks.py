@@ -29,6 +29,9 @@ def publish_table(df: DataFrame, location: str, schema: StructType | None = None
         df = df.to(schema)
     version = f"{time.time_ns():020d}"
     path = f"{location}/data/v={version}"
+    # Let adaptive execution size the written files: it merges small shuffle
+    # partitions and splits large ones, per table partition when there is one.
+    df = df.hint("rebalance", *(partition_by or []))
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

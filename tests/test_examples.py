@@ -69,7 +69,8 @@ EVENT_COLUMNS = (
 
 
 def events(spark, rows):
-    return spark.createDataFrame(rows, EVENT_COLUMNS)
+    df = spark.createDataFrame(rows, EVENT_COLUMNS)
+    return df.withColumns({"origin_zone": F.lit("Z1"), "service": F.lit("TL")})
 
 
 def t(h, d=1):
