@@ -72,21 +72,20 @@ def join_fallback(left: DataFrame, right: DataFrame, key_sets: Sequence[Mapping[
     Each entry of ``key_sets`` maps a left column to a right column.  A left row
     is emitted by the first key set that matches it, and only once; rows that
     never match are kept with NULL right columns when ``how_last`` is 'left'.
-    ``right`` must be unique on each key set.
+    Right columns come back prefixed with ``r_``.  ``right`` must be unique on
+    each key set, so no left row is multiplied.
     """
+    r = right.select(*[F.col(c).alias(f"r_{c}") for c in right.columns])
     out: DataFrame | None = None
     rest = left
-    right_cols = [c for c in right.columns]
-    for i, keys in enumerate(key_sets):
-        cond = [rest[lk] == right[rk] for lk, rk in keys.items()]
-        matched = rest.join(right, cond, "inner").select(
-            *[rest[c] for c in rest.columns], *[right[c].alias(f"r_{c}") for c in right_cols]
-        )
+    for keys in key_sets:
+        cond = [F.col(lk) == F.col(f"r_{rk}") for lk, rk in keys.items()]
+        matched = rest.join(r, cond, "inner")
         out = matched if out is None else out.unionByName(matched)
-        rk = right.select(*[F.col(r).alias(f"_k_{l}") for l, r in keys.items()]).distinct()
-        rest = rest.join(rk, [rest[l] == rk[f"_k_{l}"] for l in keys], "left_anti")
+        probe = r.select(*[F.col(f"r_{rk}").alias(f"_k{i}") for i, rk in enumerate(keys.values())]).distinct()
+        rest = rest.join(probe, [F.col(lk) == F.col(f"_k{i}") for i, lk in enumerate(keys)], "left_anti")
     if how_last == "left":
-        unmatched = rest.select(*rest.columns, *[F.lit(None).cast(right.schema[c].dataType).alias(f"r_{c}") for c in right_cols])
+        unmatched = rest.select(*rest.columns, *[F.lit(None).cast(f.dataType).alias(f"r_{f.name}") for f in right.schema.fields])
         out = unmatched if out is None else out.unionByName(unmatched)
     return out
 

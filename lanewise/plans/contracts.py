@@ -123,10 +123,15 @@ def award_gap(active: DataFrame) -> DataFrame:
     Equal annual awards on different rows of one lane count once in the lane
     total; that is the business definition (10, 10 and 5 weekly give 780).
     """
+    return award_gap_rows(active).select(*LANE_KEYS, "annual_award", "lane_award", "award_gap")
+
+
+def award_gap_rows(active: DataFrame) -> DataFrame:
+    """The active-tariff rows with their annual award, lane award and gap added."""
     rows = active.withColumn("annual_award", annualize("award", "allocation_type"))
     lane = rows.groupBy("origin_site", "dest_code").agg(F.sum_distinct("annual_award").alias("lane_award"))
     out = rows.join(lane, ["origin_site", "dest_code"], "left")
-    return out.select(*LANE_KEYS, "annual_award", "lane_award", (F.col("annual_award") - F.col("lane_award")).alias("award_gap"))
+    return out.withColumn("award_gap", F.col("annual_award") - F.col("lane_award"))
 
 
 def uncontracted_loads(accepted: DataFrame, active: DataFrame) -> DataFrame:

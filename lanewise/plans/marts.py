@@ -126,9 +126,8 @@ def contract_vs_actual_mart(tariffs: DataFrame, tenders: DataFrame, as_of: date)
     loads both appear.  Actual values win in the merged keys.  Adds the
     customer, schedule class (A when the rate code starts with A, else B/C),
     annual award and award gap, and auction share."""
-    act = contracts.active_tariffs(tariffs, as_of)
-    gap = contracts.award_gap(act)
-    contract = act.join(gap, contracts.LANE_KEYS).groupBy("origin_zone", "dest_code", "carrier_id", "service").agg(
+    gap = contracts.award_gap_rows(contracts.active_tariffs(tariffs, as_of))
+    contract = gap.groupBy("origin_zone", "dest_code", "carrier_id", "service").agg(
         F.max("origin_site").alias("origin_site"), F.max("carrier_name").alias("contract_carrier_name"),
         F.max("rate_code").alias("rate_code"), F.max("allocation_type").alias("allocation_type"),
         F.sum("award").alias("contract_award"), F.sum("annual_award").alias("annual_award"),
