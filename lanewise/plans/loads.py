@@ -36,7 +36,7 @@ def consolidation_chains(events: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(spark)
     links = parent_links(events).checkpoint()
     n_links = links.count()
-    # state: node, its current ancestor, steps taken, and whether that ancestor is a root
+    # state: each child, its current ancestor and the number of links walked to reach it
     state = links.select(F.col("child").alias("node"), F.col("parent").alias("anc"), F.lit(1).alias("depth"))
     max_rounds = max(1, math.ceil(math.log2(n_links + 1)) + 1)
     for _ in range(max_rounds):
@@ -67,19 +67,21 @@ def store_events_by_month(events: DataFrame, table: str) -> None:
         "event_month").saveAsTable(table)
 
 
-def drop_months_before(spark, table: str, cutoff: date) -> list[str]:
-    """Drop every month partition of ``table`` before ``cutoff``, files included.
+def drop_partitions_before(spark, table: str, column: str, cutoff: date) -> list[str]:
+    """Drop every date partition of ``table`` whose ``column`` value is before
+    ``cutoff``; for a managed table the partition's files go with it.
 
-    The partition list comes from the catalog (one entry per month, bounded by
-    the calendar); each old month is dropped with ``ALTER TABLE ... DROP PARTITION``.
+    The partition list comes from the catalog (one entry per partition value,
+    bounded by the calendar); each old partition is dropped with
+    ``ALTER TABLE ... DROP PARTITION``.
     """
     parts = [r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()]
     dropped = []
     for spec in parts:
-        month = spec.split("=", 1)[1]
-        if month < cutoff.isoformat():
-            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (event_month = DATE'{month}') PURGE")
-            dropped.append(month)
+        value = spec.split("=", 1)[1]
+        if value < cutoff.isoformat():
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({column} = DATE'{value}') PURGE")
+            dropped.append(value)
     return dropped
 
 
@@ -94,5 +96,5 @@ def events_retention_purge(events: DataFrame, table: str, as_of: date, months: i
     report the rows that remain per month (repeated rows included)."""
     spark = events.sparkSession
     store_events_by_month(events, table)
-    drop_months_before(spark, table, retention_cutoff(as_of, months))
+    drop_partitions_before(spark, table, "event_month", retention_cutoff(as_of, months))
     return spark.table(table).groupBy(F.col("event_month").alias("month")).agg(F.count(F.lit(1)).alias("row_count"))
