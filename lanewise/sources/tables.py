@@ -74,3 +74,44 @@ CURRENT_LOCATIONS_SQL = """
 SELECT location_id, version, kind, name, state, postal, site, channel_id, channel_name, key_account
 FROM locations WHERE upper(trim(is_current)) = 'Y'
 """
+
+
+CLEAN_LOCATION_TEXT_SQL = """
+WITH t AS (
+  SELECT location_id, version, is_current, kind, name, city, state, postal, country, site, channel_id, channel_name,
+         key_account, valid_from FROM locations),
+c AS (
+  SELECT regexp_replace(location_id, '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g') AS location_id, version,
+         regexp_replace(is_current, '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g') AS is_current,
+         regexp_replace(kind, '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g') AS kind,
+         regexp_replace(name, '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g') AS name,
+         regexp_replace(city, '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g') AS city,
+         regexp_replace(state, '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g') AS state,
+         regexp_replace(postal, '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g') AS postal,
+         regexp_replace(country, '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g') AS country,
+         regexp_replace(site, '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g') AS site,
+         regexp_replace(channel_id, '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g') AS channel_id,
+         regexp_replace(channel_name, '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g') AS channel_name,
+         regexp_replace(key_account, '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g') AS key_account,
+         valid_from FROM t)
+SELECT CASE WHEN location_id = '' OR upper(location_id) = 'NULL' THEN NULL ELSE location_id END AS location_id, version,
+       CASE WHEN is_current = '' OR upper(is_current) = 'NULL' THEN NULL ELSE is_current END AS is_current,
+       CASE WHEN kind = '' OR upper(kind) = 'NULL' THEN NULL ELSE kind END AS kind,
+       CASE WHEN name = '' OR upper(name) = 'NULL' THEN NULL ELSE name END AS name,
+       CASE WHEN city = '' OR upper(city) = 'NULL' THEN NULL ELSE city END AS city,
+       CASE WHEN state = '' OR upper(state) = 'NULL' THEN NULL ELSE state END AS state,
+       CASE WHEN postal = '' OR upper(postal) = 'NULL' THEN NULL ELSE postal END AS postal,
+       CASE WHEN country = '' OR upper(country) = 'NULL' THEN NULL ELSE country END AS country,
+       CASE WHEN site = '' OR upper(site) = 'NULL' THEN NULL ELSE site END AS site,
+       CASE WHEN channel_id = '' OR upper(channel_id) = 'NULL' THEN NULL ELSE channel_id END AS channel_id,
+       CASE WHEN channel_name = '' OR upper(channel_name) = 'NULL' THEN NULL ELSE channel_name END AS channel_name,
+       CASE WHEN key_account = '' OR upper(key_account) = 'NULL' THEN NULL ELSE key_account END AS key_account,
+       valid_from
+FROM c
+"""
+
+AFFIX_VEHICLE_COLUMNS_SQL = """
+SELECT truck_type, description AS veh_description, max_weight AS veh_max_weight, inner_length AS veh_inner_length,
+       inner_width AS veh_inner_width, inner_height AS veh_inner_height
+FROM vehicles
+"""
