@@ -103,3 +103,30 @@ def test_retention_drops_old_months(spark, data_root):
     want = ev.where(F.col("event_at") >= "2024-01-01").groupBy(F.trunc(F.to_date("event_at"), "MM").alias("m")).count()
     assert spark_rows(out) == spark_rows(want)
     assert loads.retention_cutoff(dt.date(2024, 12, 31)) == dt.date(2024, 1, 1)
+
+
+def test_streams_resume_across_files_and_restarts(spark, data_root):
+    """Landed files arrive one after another, with a restart in between; the
+    streamed tables equal the batch results over everything landed."""
+    import pyarrow.parquet as pq
+
+    src = f"{data_root}/sf0.001"
+    land = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("landing_lines", "tenders"):
+        table = pq.read_table(f"{src}/{name}.parquet")
+        half = table.num_rows // 2
+        pq.write_table(table.slice(0, half), f"{land}/{name}_1.parquet")
+    where = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    charges = read_table(spark, src, "charges")
+    ingest.landing_stream_ingest(spark, land, charges, f"{where}/charges").count()
+    ingest.tender_stream_weekly_acceptance(spark, land, f"{where}/weekly").count()
+    for name in ("landing_lines", "tenders"):
+        table = pq.read_table(f"{src}/{name}.parquet")
+        half = table.num_rows // 2
+        # the second file repeats the last rows of the first: repeats must count once
+        pq.write_table(table.slice(max(half - 5, 0)), f"{land}/{name}_2.parquet")
+    streamed = spark_rows(ingest.landing_stream_ingest(spark, land, charges, f"{where}/charges"))
+    weekly = ingest.tender_stream_weekly_acceptance(spark, land, f"{where}/weekly")
+    assert streamed == spark_rows(jobs.landing_charges_upsert(spark, src))
+    cols = ["carrier_id", "week", "offers", "accepted", "rejected", "cancelled", "acceptance_pct"]
+    assert spark_rows(weekly.select(*cols)) == spark_rows(jobs.tender_acceptance_by_carrier_week(spark, src).select(*cols))
