@@ -309,7 +309,8 @@ def customer_on_time_mart(hub: DataFrame) -> DataFrame:
     Adds the customer-service rate of the load (share of its orders whose final
     bucket is On Time, when measurable) and the verdict of the row's delivery
     profile; the delay bucket defaults to 'Not Assigned' (loaded on time) and
-    the cause to the delay category.  Both per-load facts are windows over the
+    the cause to the delay category.  Lane label, reporting channel and the
+    counting units come from the hub.  Both per-load facts are windows over the
     hub's load partitioning, and the collapse groups by keys that include the
     load, so the mart adds no shuffle of event rows.
     """
@@ -345,6 +346,11 @@ def customer_on_time_mart(hub: DataFrame) -> DataFrame:
         F.max("parent_carrier_name").alias("parent_carrier_name"),
         F.max("business_unit").alias("business_unit"),
         F.max("customer").alias("customer"),
+        F.max(F.concat_ws(" - ", "lane_origin", "lane_destination")).alias("lane_label"),
+        F.max("reporting_channel").alias("reporting_channel"),
+        F.max("measurable_unit").alias("measurable_unit"),
+        F.max("on_time_unit").alias("on_time_unit"),
+        F.max("late_unit").alias("late_unit"),
         F.avg("service_rate").alias("service_rate"),
         F.avg("delivery_score").alias("delivery_score"),
         F.avg("profile_verdict").alias("profile_rate"),
