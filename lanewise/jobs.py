@@ -416,3 +416,7 @@ def tender_stream_weekly_acceptance(spark: SparkSession, root: str) -> DataFrame
     from lanewise.streaming.ingest import tender_stream_weekly_acceptance as run
 
     return run(spark, root, output_location(spark, "tender_stream_weekly_acceptance", root))
+
+
+def pickup_dwell_by_site(spark: SparkSession, root: str) -> DataFrame:
+    return ontime.pickup_dwell_by_site(_src(spark, root).shipment_events)

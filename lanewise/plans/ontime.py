@@ -703,3 +703,44 @@ SELECT regexp_replace(trim(shipment_id), '^0+', '') AS load_id,
             WHEN distance IS NOT NULL THEN 4 END AS distance_band
 FROM t
 """
+
+
+def pickup_dwell_by_site(events: DataFrame) -> DataFrame:
+    """Time trucks spend at the shipping site: per shipping point and month, the
+    hours from a load's first stage-one pickup check-in to its last stage-one
+    pickup check-out.
+
+    Loads are reduced to one row (check-in, check-out, site) before grouping
+    by site, so a busy site costs partial aggregates, not its events.  Loads
+    without both events, or checking out before checking in, are left out.
+    The month is that of the check-in.
+    """
+    ev = with_load_key(events).where(F.col("stage") == 1)
+    et = upper_trimmed("event_type")
+    per_load = ev.groupBy("load_id").agg(
+        F.min(F.when(et == "PICKCI", F.col("event_at"))).alias("check_in"),
+        F.max(F.when(et == "PICKCO", F.col("event_at"))).alias("check_out"),
+        F.max(F.trim("ship_point")).alias("ship_point"),
+    )
+    hours = F.timestamp_diff("MICROSECOND", F.col("check_in"), F.col("check_out")) / F.lit(3_600_000_000.0)
+    dwell = per_load.withColumn("hours", hours).where(F.col("hours") >= 0)
+    return dwell.groupBy("ship_point", month_start("check_in").alias("month")).agg(
+        F.count(F.lit(1)).alias("loads"), F.avg("hours").alias("avg_hours"), F.median("hours").alias("median_hours"),
+        F.max("hours").alias("max_hours"),
+    )
+
+
+PICKUP_DWELL_BY_SITE_SQL = """
+WITH l AS (
+  SELECT regexp_replace(trim(shipment_id), '^0+', '') AS load_id,
+         min(event_at) FILTER (WHERE upper(trim(event_type)) = 'PICKCI') AS check_in,
+         max(event_at) FILTER (WHERE upper(trim(event_type)) = 'PICKCO') AS check_out,
+         max(trim(ship_point)) AS ship_point
+  FROM shipment_events WHERE stage = 1 GROUP BY 1),
+d AS (SELECT ship_point, CAST(date_trunc('month', check_in) AS DATE) AS month,
+             epoch_us(check_out - check_in) / 3600000000.0 AS hours FROM l
+      WHERE check_in IS NOT NULL AND check_out IS NOT NULL)
+SELECT ship_point, month, count(*) AS loads, avg(hours)::DOUBLE AS avg_hours, median(hours)::DOUBLE AS median_hours,
+       max(hours)::DOUBLE AS max_hours
+FROM d WHERE hours >= 0 GROUP BY ALL
+"""
