@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.dates import iso_week_label, week_start
 from lanewise.functions.text import upper_trimmed
+from lanewise.operators.joins import broadcast_if_small
 from lanewise.operators.windows import last_n_periods
 from lanewise.sources.tables import current_rows
 
@@ -39,7 +40,8 @@ def carrier_shipment_mart(tenders: DataFrame, summary: DataFrame, locations: Dat
 
     The period is expanded to its 7·n days and matched by equality, a broadcast
     semi join of at most 7·n rows.  States come from current locations reduced
-    to one row per postal code.
+    to one row per postal code and are broadcast after a size check, so a
+    postal code shared by many tenders does not skew the join.
     """
     weeks = period_weeks(summary, n)
     days = weeks.select(F.explode(F.sequence("week_start", F.date_add("week_start", 6))).alias("goods_issue")).distinct()
@@ -53,7 +55,7 @@ def carrier_shipment_mart(tenders: DataFrame, summary: DataFrame, locations: Dat
         F.trim("origin_site").alias("origin_site"), F.trim("ship_to").alias("ship_to"),
         F.trim("final_stop_postal").alias("final_stop_postal"), "total",
     )
-    return rows.join(states, "final_stop_postal", "left").select(
+    return rows.join(broadcast_if_small(states), "final_stop_postal", "left").select(
         "load_id", "event_type", "event_at", "goods_issue", "carrier_id", "service", "origin_site", "ship_to",
         "final_stop_postal", "total", "dest_state",
     ).distinct()
