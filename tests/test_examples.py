@@ -175,3 +175,32 @@ def test_exemptions_and_counting_units(spark):
         "L3": ("On Time", "L3", "L3", None),
         "L4": ("Late", None, None, None),
     }
+
+
+def test_space_loss_worked_example(spark):
+    # one dense load with two lines; the expected values restate the documented formulas
+    schema = ("load_id string, gross_weight double, net_weight double, planned_weight double, planned_volume double, "
+              "planned_gross_weight double, planned_net_weight double, net_volume double, load_cost double, "
+              "load_density double")
+    rows = [("L", 1320.0, 1188.0, 20000.0, 2000.0, 1000.0, 900.0, 395.0, 3948.0, 20.0),
+            ("L", 700.0, 634.0, 20000.0, 2000.0, 500.0, 400.0, 395.0, 3948.0, 20.0)]
+    out = {r["gross_weight"]: r for r in fill.space_loss(spark.createDataFrame(rows, schema)).collect()}
+    pallets = [round(132 / 66), round(66 / 66)]
+    pallet_load = sum(pallets) / 2
+    c = 3948.0
+    nw = [20000 - 6.222222 * p for p in pallets]
+    nv = [2000 - 6.222222 * p for p in pallets]
+    density = (sum(nw) / 2) / (sum(nv) / 2)
+    ratio = (45500 * 900 / 1000 + 45500 * 400 / 500) / 2
+    max_net = max(ratio / density, 3128.0)
+    frac = pallet_load * 6.22222 / 3950
+    r = out[1320.0]
+    assert r["pallets_est"] == 2 and r["pallet_load"] == pallet_load
+    assert abs(r["pallet_impact_amt"] - pallet_load * 6.22222 / 3948 * c) < 1e-9
+    assert abs(r["pallet_impact_pct"] - frac) < 1e-12
+    assert abs(r["operating_space_amt"] - 0.11 * c) < 1e-9
+    assert abs(r["net_fill_rate"] - 790 / 3950) < 1e-12 and abs(r["case_impact_amt"] - 790 / 3950 * c) < 1e-9
+    assert abs(r["max_net_volume"] - max_net) < 1e-6
+    assert abs(r["density_gap_pct"] - (1 - max_net / 3950 - 0.11 - frac)) < 1e-9
+    light = fill.space_loss(spark.createDataFrame([rows[0][:-1] + (10.0,)], schema)).first()
+    assert light["density_gap_pct"] == 0.0 and light["density_gap_amt"] == 0.0
