@@ -312,7 +312,8 @@ def interplant_on_time_mart(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _fill_hub(s: Sources) -> DataFrame:
-    return marts_plan.fill_hub(s.delivery_lines, s.truck_plans, s.vehicles, s.tenders, s.locations)
+    return marts_plan.fill_hub(s.delivery_lines, s.truck_plans, s.vehicles, s.tenders, s.locations,
+                               order_links=s.order_links)
 
 
 def fill_hub(spark: SparkSession, root: str) -> DataFrame:

@@ -196,6 +196,26 @@ FROM k JOIN t ON k.load_id = t.load_id
 """
 
 
+def fill_freight_class(ship_to: Column, freight_code: Column) -> Column:
+    """Freight class of a delivery line: a ship-to of at most one character takes
+    the declared code (C customer, I interplant); otherwise a ship-to starting
+    with a digit is a customer; anything else is unknown (NULL)."""
+    st = F.trim(ship_to)
+    code = F.upper(F.trim(freight_code))
+    return (
+        F.when(F.coalesce(F.length(st), F.lit(0)) <= 1,
+               F.when(code == "C", F.lit("customer")).when(code == "I", F.lit("interplant")))
+        .when(st.rlike("^[0-9]"), F.lit("customer"))
+    )
+
+
+def current_order_links(order_links: DataFrame) -> DataFrame:
+    """The newest link of each order to a load (ties: greatest load id);
+    older versions may point the order at a different load."""
+    links = order_links.select(F.trim("order_id").alias("order_id"), load_key("shipment_id").alias("link_load_id"), "loaded")
+    return latest_per_key(links, ["order_id"], ["loaded"], ["link_load_id"]).drop("loaded")
+
+
 def load_costs(tenders: DataFrame) -> DataFrame:
     """Accepted tender cost per load: the total of its accepted last tender rows."""
     return accepted_last_rows(distinct_tenders(tenders)).groupBy("load_id").agg(F.sum("total").alias("load_cost"))
@@ -231,7 +251,7 @@ def lane_density_by_load(lines: DataFrame, consts: FillConstants = DEFAULTS) ->
 
 def fill_lines(lines: DataFrame, plans: DataFrame, vehicles: DataFrame, tenders: DataFrame,
                listed_prefixes: Sequence[str] = (), consts: FillConstants = DEFAULTS,
-               lowest_stage_only: bool = True) -> DataFrame:
+               lowest_stage_only: bool = True, order_links: DataFrame | None = None) -> DataFrame:
     """Distinct delivery lines (of each load's lowest stage) with every per-load
     input of the fill model attached: plan quantities, capacity, density,
     shares, pallet spots and cost.
@@ -239,7 +259,10 @@ def fill_lines(lines: DataFrame, plans: DataFrame, vehicles: DataFrame, tenders:
     Exact repeats are removed first with map-side combining; the distinct
     lines meet the truck plan by order, are then hash-partitioned by load once,
     and every per-load quantity is a window over that partitioning.  Only
-    per-load frames (lane density, tender cost) are joined, on ``load_id``.  The values
+    per-load frames (lane density, tender cost) are joined, on ``load_id``.
+    With ``order_links``, ``order_link_current`` tells whether the newest link
+    of the line's order points at this load; the links join on the same order
+    key as the plan, so it adds no shuffle of the lines.  The values
     equal those of :func:`load_quantities`, :func:`vehicle_capacity`,
     :func:`lane_density` and :func:`line_shares`.
     """
@@ -247,10 +270,17 @@ def fill_lines(lines: DataFrame, plans: DataFrame, vehicles: DataFrame, tenders:
         F.col("order_id").alias("_o"), F.col("gross_weight").alias("_tp_w"), F.col("gross_volume").alias("_tp_v"),
         F.col("vehicle_max_weight").alias("_tp_vmax"), F.col("pallet_spots").alias("_tp_spots"),
     )
-    distinct = lines.dropDuplicates()
-    dl = distinct.join(tp, F.trim(distinct["order_id"]) == tp["_o"], "left").drop("_o")
+    distinct = lines.dropDuplicates().withColumn("_oid", F.trim("order_id"))
+    dl = distinct.join(tp, F.col("_oid") == tp["_o"], "left").drop("_o")
+    if order_links is not None:
+        # joined on the same order key as the plan, so the lines are not shuffled again
+        links = current_order_links(order_links).withColumnRenamed("order_id", "_lo")
+        dl = dl.join(links, F.col("_oid") == F.col("_lo"), "left").drop("_lo")
     dl = dl.withColumn("load_id", load_key("shipment_id")).repartition("load_id")
-    dl = dl.withColumns({"_d": F.trim("delivery_id"), "_m": F.trim("material"), "_oid": F.trim("order_id")})
+    if order_links is not None:
+        dl = dl.withColumn("order_link_current", F.coalesce(F.col("link_load_id") == F.col("load_id"), F.lit(False))).drop(
+            "link_load_id")
+    dl = dl.withColumns({"_d": F.trim("delivery_id"), "_m": F.trim("material")})
     load = Window.partitionBy("load_id")
     item = Window.partitionBy("load_id", "_d", "item", "_m")
     delivery = Window.partitionBy("load_id", "_d")
@@ -303,6 +333,7 @@ def fill_lines(lines: DataFrame, plans: DataFrame, vehicles: DataFrame, tenders:
         dl = dl.where(F.col("stage") == F.col("_low"))
     dl = dl.drop(*[c for c in dl.columns if c.startswith("_")])
     out = dl.join(lane_density_by_load(lines, consts), "load_id", "left").join(load_costs(tenders), "load_id", "left")
+    out = out.withColumn("fill_freight_class", fill_freight_class(F.col("ship_to"), F.col("freight_code")))
     listed = F.lit(False)
     for p in listed_prefixes:
         listed = listed | F.coalesce(F.col("origin_zone").startswith(p), F.lit(False))

@@ -50,12 +50,14 @@ def customer_hierarchy(tenders: DataFrame) -> DataFrame:
 
 
 def fill_hub(lines: DataFrame, plans: DataFrame, vehicles: DataFrame, tenders: DataFrame,
-             locations: DataFrame, listed_prefixes=(), consts: fill.FillConstants = fill.DEFAULTS) -> DataFrame:
+             locations: DataFrame, listed_prefixes=(), consts: fill.FillConstants = fill.DEFAULTS,
+             order_links: DataFrame | None = None) -> DataFrame:
     """Distinct delivery lines of each load's lowest stage with plan, capacity,
     density, shares, space loss, fill buckets, allocation, costs, customer
     hierarchy and key-account flag.  Only loads with a positive priority
     (a known load builder plan or shipped quantity) are meaningful; lines are kept whole."""
-    frame = fill.fill_lines(lines, plans, vehicles, tenders, listed_prefixes, consts, lowest_stage_only=True)
+    frame = fill.fill_lines(lines, plans, vehicles, tenders, listed_prefixes, consts, lowest_stage_only=True,
+                            order_links=order_links)
     frame = fill.fill_opportunity(frame, consts)
     frame = fill.space_loss(frame, consts)
     frame = fill.allocate_by_share(frame)

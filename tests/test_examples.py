@@ -204,3 +204,13 @@ def test_space_loss_worked_example(spark):
     assert abs(r["density_gap_pct"] - (1 - max_net / 3950 - 0.11 - frac)) < 1e-9
     light = fill.space_loss(spark.createDataFrame([rows[0][:-1] + (10.0,)], schema)).first()
     assert light["density_gap_pct"] == 0.0 and light["density_gap_amt"] == 0.0
+
+
+def test_fill_freight_class_and_order_links(spark):
+    df = spark.createDataFrame([(" ", "C"), ("", "i"), ("X", "E"), ("2001", None), ("P2101", "C")], "s string, c string")
+    got = [r[0] for r in df.select(fill.fill_freight_class(F.col("s"), F.col("c"))).collect()]
+    assert got == ["customer", "interplant", None, "customer", None]
+    links = spark.createDataFrame(
+        [("O1", "0300", dt.datetime(2024, 1, 1)), ("O1", "0301", dt.datetime(2024, 2, 1)), (" O2", "302", None)],
+        "order_id string, shipment_id string, loaded timestamp_ntz")
+    assert {(r.order_id, r.link_load_id) for r in fill.current_order_links(links).collect()} == {("O1", "301"), ("O2", "302")}
