@@ -18,6 +18,7 @@ from lanewise.operators.joins import (
     join_fallback,
     join_membership_flag,
     join_semi,
+    spread_null_key,
 )
 from lanewise.operators.relational import (
     affix_columns,
@@ -46,5 +47,5 @@ __all__ = [
     "earliest_per_key", "filter_present", "filter_trailing_days", "first_last_value", "group_measures",
     "join_anti", "join_cascade", "join_fallback", "join_membership_flag", "join_semi", "last_n_periods",
     "latest_per_key", "mark_ends", "max_then_sum", "project_rename", "ratio_of_sums", "rows_at_extreme",
-    "union_all", "unpivot_columns",
+    "spread_null_key", "union_all", "unpivot_columns",
 ]

@@ -29,6 +29,19 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     return df
 
 
+def spread_null_key(key: Column, *spread: Column) -> Column:
+    """A left-join key whose NULLs never match and do not pile up in one task.
+
+    Hash partitioning sends every NULL key to the same partition, so a left
+    join on a key that is often NULL (an order id missing on a third of the
+    lines, say) would give one task all of those rows.  NULLs are replaced by
+    a value no real key has (a control character followed by a hash of
+    ``spread`` columns), which keeps them unmatched and spreads them evenly;
+    the hash is deterministic, so retried tasks route rows the same way.
+    """
+    return F.coalesce(key.cast("string"), F.concat(F.lit("\u0001"), F.xxhash64(*spread).cast("string")))
+
+
 def join_anti(a: DataFrame, b: DataFrame, on: str | Sequence[str] | Column) -> DataFrame:
     """Rows of ``a`` with no match in ``b``."""
     return a.join(b, on, "left_anti")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.numbers import clamp_min
 from lanewise.functions.text import load_key
-from lanewise.operators.joins import broadcast_if_small
+from lanewise.operators.joins import broadcast_if_small, spread_null_key
 from lanewise.operators.windows import latest_per_key
 from lanewise.plans.tenders import accepted_last_rows, distinct_tenders
 
@@ -107,7 +107,8 @@ def load_quantities(lines: DataFrame, plan: DataFrame) -> DataFrame:
         F.max("gross_weight").alias("w"), F.max("gross_volume").alias("v")
     ).groupBy("load_id").agg(F.sum("w").alias("shipped_weight"), F.sum("v").alias("shipped_volume"))
     p = plan.select(F.col("order_id").alias("_o"), F.col("gross_weight").alias("_pw"), F.col("gross_volume").alias("_pv"))
-    with_plan = dl.join(p, F.trim(dl["order_id"]) == p["_o"], "left")
+    oid = spread_null_key(F.trim(dl["order_id"]), dl["shipment_id"], dl["delivery_id"], dl["item"])
+    with_plan = dl.join(p, oid == p["_o"], "left")
     planned = with_plan.groupBy("load_id", F.trim("delivery_id").alias("d")).agg(
         F.max(F.coalesce("_pw", "planned_gross_weight")).alias("w"),
         F.max(F.coalesce("_pv", "planned_gross_volume")).alias("v"),
@@ -161,7 +162,9 @@ def lane_density(quantities: DataFrame, lines: DataFrame, consts: FillConstants
     lanes = usable.groupBy("origin_zone", "ship_to").agg(
         F.sum("shipped_weight").alias("_w"), F.sum("shipped_volume").alias("_v")
     ).select("origin_zone", "ship_to", F.when(F.col("_v") != 0, F.col("_w") / F.col("_v")).alias("lane_density"))
-    out = q.join(lanes, ["origin_zone", "ship_to"], "left")
+    # loads without an origin zone match no lane; spread them instead of sending all to one task
+    out = q.withColumn("_oz", spread_null_key(F.col("origin_zone"), F.col("load_id"))).join(
+        lanes.withColumnRenamed("origin_zone", "_oz"), ["_oz", "ship_to"], "left").drop("_oz")
     cls = F.when(F.col("lane_density") < consts.density_threshold, F.lit("light")).when(
         F.col("lane_density") >= consts.density_threshold, F.lit("dense"))
     return out.select("load_id", "origin_zone", "ship_to", "load_density", "lane_density", cls.alias("lane_class"))
@@ -243,7 +246,9 @@ def lane_density_by_load(lines: DataFrame, consts: FillConstants = DEFAULTS) ->
     lanes = loads.where(F.col("oz").isNotNull() & F.col("w").isNotNull() & F.col("v").isNotNull()).groupBy("oz", "st").agg(
         F.sum("w").alias("_w"), F.sum("v").alias("_v"))
     lanes = lanes.select("oz", "st", F.when(F.col("_v") != 0, F.col("_w") / F.col("_v")).alias("lane_density"))
-    out = loads.join(lanes, ["oz", "st"], "left")
+    # loads without an origin zone match no lane; spread them instead of sending all to one task
+    out = loads.withColumn("_oz", spread_null_key(F.col("oz"), F.col("load_id"))).join(
+        lanes.withColumnRenamed("oz", "_oz"), ["_oz", "st"], "left")
     cls = F.when(F.col("lane_density") < consts.density_threshold, F.lit("light")).when(
         F.col("lane_density") >= consts.density_threshold, F.lit("dense"))
     return out.select("load_id", "lane_density", cls.alias("lane_class"))
@@ -270,7 +275,8 @@ def fill_lines(lines: DataFrame, plans: DataFrame, vehicles: DataFrame, tenders:
         F.col("order_id").alias("_o"), F.col("gross_weight").alias("_tp_w"), F.col("gross_volume").alias("_tp_v"),
         F.col("vehicle_max_weight").alias("_tp_vmax"), F.col("pallet_spots").alias("_tp_spots"),
     )
-    distinct = lines.dropDuplicates().withColumn("_oid", F.trim("order_id"))
+    distinct = lines.dropDuplicates().withColumn(
+        "_oid", spread_null_key(F.trim("order_id"), F.col("shipment_id"), F.col("delivery_id"), F.col("item")))
     dl = distinct.join(tp, F.col("_oid") == tp["_o"], "left").drop("_o")
     if order_links is not None:
         # joined on the same order key as the plan, so the lines are not shuffled again

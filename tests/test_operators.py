@@ -110,3 +110,16 @@ def test_delimited_read_and_positional_conform(spark):
     target = StructType.fromDDL("charge_id string, shipment_id string, total decimal(18,2)")
     rows = sorted(conform_by_position(raw, target).collect())
     assert [tuple(r) for r in rows] == [("C1", "007", 12.5), ("C2", "008", None)]
+
+
+def test_spread_null_key_balances_and_never_matches(spark):
+    from lanewise.operators import spread_null_key
+
+    # a third of the rows lack the join key
+    rows = [(i, None if i % 3 == 0 else f"k{i % 50}") for i in range(3000)]
+    df = spark.createDataFrame(rows, "id int, k string").withColumn("jk", spread_null_key(F.col("k"), F.col("id")))
+    sizes = df.repartition(8, "jk").groupBy(F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in sizes) < 1000
+    right = spark.createDataFrame([(f"k{i}", i) for i in range(50)], "jk string, v int")
+    joined = df.join(right, "jk", "left")
+    assert joined.count() == 3000 and joined.where(F.col("k").isNull() & F.col("v").isNotNull()).count() == 0
