@@ -21,7 +21,7 @@ from lanewise.functions.numbers import annualize
 from lanewise.functions.text import load_key, upper_trimmed
 from lanewise.operators.joins import broadcast_if_small
 from lanewise.operators.relational import unpivot_columns
-from lanewise.plans import contracts, fill, ontime
+from lanewise.plans import contracts, fill
 from lanewise.plans.events import stage_verdicts
 from lanewise.plans.hub import (
     BU_COLUMNS,
@@ -32,6 +32,15 @@ from lanewise.plans.hub import (
 )
 from lanewise.plans.tenders import distinct_tenders
 
+# The on-time hub and its marts are built in lanewise.plans.hub; they are
+# listed here with the other reporting tables.
+__all__ = [
+    "on_time_hub", "customer_on_time_mart", "interplant_on_time_mart", "fill_hub", "fill_by_load_mart",
+    "unit_costs", "customer_hierarchy", "contract_vs_actual_mart", "summary_week_days", "weekly_delivery",
+    "weekly_loading", "weekly_fill", "scorecard_by_tender", "scorecard_by_delivery", "tender_business_units",
+    "vehicle_parameters",
+]
+
 
 
 def customer_hierarchy(tenders: DataFrame) -> DataFrame:
