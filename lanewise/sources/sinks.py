@@ -20,12 +20,16 @@ def publish_table(df: DataFrame, location: str, schema: StructType | None = None
                   partition_by: list[str] | None = None) -> DataFrame:
     """Replace the rows of the table at ``location`` with ``df``.
 
-    When ``schema`` is given, ``df`` is projected and cast to it by name first
-    (``DataFrame.to``), so a missing column fails before anything is written.
+    When ``schema`` is given, a column it names that ``df`` lacks fails the
+    call before anything is written; ``df`` is then projected and cast to it
+    by name (``DataFrame.to``).
     Returns the published rows, read back from the new version.
     """
     spark = df.sparkSession
     if schema is not None:
+        missing = [f.name for f in schema.fields if f.name not in df.columns]
+        if missing:
+            raise ValueError(f"columns missing for the table at {location}: {missing}")
         df = df.to(schema)
     version = f"{time.time_ns():020d}"
     path = f"{location}/data/v={version}"
