@@ -2,6 +2,7 @@
 built from built-in Spark functions, so it stays inside whole-stage codegen."""
 
 from lanewise.functions.text import (
+    canonical_name,
     clean_text,
     compose_key,
     is_missing,
@@ -42,6 +43,7 @@ from lanewise.functions.rules import (
 )
 
 __all__ = [
+    "canonical_name",
     "audit_stamp",
     "annualize",
     "bin_values",

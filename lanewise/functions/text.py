@@ -93,3 +93,9 @@ def strip_parenthesised(c: ColumnOrName) -> Column:
 def strip_postal(c: ColumnOrName) -> Column:
     """Remove spaces and hyphens from a postal code."""
     return F.translate(_col(c), " -", "")
+
+
+def canonical_name(c: ColumnOrName) -> Column:
+    """A name in one canonical form: trimmed, inner white space collapsed to one
+    space, upper case, so that names typed with changing case and spacing compare equal."""
+    return F.upper(F.trim(F.regexp_replace(_col(c), r"\s+", " ")))

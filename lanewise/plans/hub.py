@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.dates import month_start
 from lanewise.functions.numbers import bin_values
-from lanewise.functions.text import is_missing, is_present_id, load_key, upper_trimmed
+from lanewise.functions.text import canonical_name, is_missing, is_present_id, load_key, upper_trimmed
 from lanewise.operators.joins import broadcast_if_small
 from lanewise.plans.events import arrival_verdict, freight_class
 from lanewise.plans.ontime import PROFILE_DEADLINES, override_lookup
@@ -264,6 +264,7 @@ def on_time_hub(events: DataFrame, overrides: DataFrame, locations: DataFrame, t
     ev = _with_load_facts(ev)
     ev = ev.withColumns({
         "ship_to": F.trim("ship_to"), "ship_point": F.trim("ship_point"), "event_type": upper_trimmed("event_type"),
+        "sold_to_canonical": canonical_name("sold_to_name"), "carrier_name_canonical": canonical_name("carrier_name"),
         "child_load_id": F.when(F.trim("child_shipment_id") != "", load_key("child_shipment_id")),
         "freight_class": freight_class(F.col("ship_to")),
         "distance_band": bin_values("distance"),

@@ -34,6 +34,13 @@ def test_clean_text(spark):
     assert one_col(spark, [" a ", "", " null ", "\tx y\n", None], clean_text) == ["a", None, None, "x y", None]
 
 
+def test_canonical_name(spark):
+    from lanewise.functions import canonical_name
+
+    assert one_col(spark, ["  Acme   Freight\tLtd ", "ACME FREIGHT LTD", None], canonical_name) == [
+        "ACME FREIGHT LTD", "ACME FREIGHT LTD", None]
+
+
 def test_strip_parenthesised(spark):
     assert one_col(spark, ["A (x) B (y)"], strip_parenthesised) == ["A "]
 
