@@ -8,7 +8,6 @@ executor can reach.  Callers that run locally, such as tests, set it first.
 from __future__ import annotations
 
 import hashlib
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -59,8 +58,3 @@ def output_location(spark: SparkSession, name: str, source: str | None = None) -
     if source is not None:
         path += "/source=" + hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:16]
     return path
-
-
-def run_id() -> str:
-    """A fresh identifier for one job run."""
-    return uuid.uuid4().hex[:12]
