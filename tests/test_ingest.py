@@ -130,3 +130,27 @@ def test_streams_resume_across_files_and_restarts(spark, data_root):
     assert streamed == spark_rows(jobs.landing_charges_upsert(spark, src))
     cols = ["carrier_id", "week", "offers", "accepted", "rejected", "cancelled", "acceptance_pct"]
     assert spark_rows(weekly.select(*cols)) == spark_rows(jobs.tender_acceptance_by_carrier_week(spark, src).select(*cols))
+
+
+def test_raw_landing_files_stream_each_line_once(spark, data_root):
+    """Raw pipe-separated files, landed one after another in nested folders,
+    are parsed line by line and upserted; the result equals the batch upsert of
+    the same numbered lines."""
+    import os
+
+    land = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.makedirs(f"{land}/2024/01")
+    # made-up charge files for the test, including a malformed line and a later update of C1
+    with open(f"{land}/2024/01/fc_20240105.psv", "w") as fh:
+        fh.write("C1|0300000001|D1|K1|LHL|Base|100.00|0.00|100.00|20240104|10.5\nC2|0300000002|D2|K1|FSC|Surcharge|1,5|0|0|20240104|1\n")
+    where = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    charges = read_table(spark, f"{data_root}/sf0.001", "charges")
+    ingest.ingest_landing_files(spark, land, charges, f"{where}/c").count()
+    with open(f"{land}/2024/01/fc_20240106.psv", "w") as fh:
+        fh.write("C1|0300000001|D1|K1|LHL|Base|120.00|0.00|120.00|20240104|10.5\n")
+    got = {r.charge_id: r for r in ingest.ingest_landing_files(spark, land, charges, f"{where}/c").collect()}
+    assert got["C1"]["total"] == 120 and got["C1"]["file_date"] == "20240106"
+    assert "C2" not in got
+    quarantined = spark.read.parquet(f"{where}/c/quarantine").collect()
+    assert [(r.line_no, r.reject_reason) for r in quarantined] == [(2, "bad_total")]
+    assert len(got) == charges.select("charge_id").distinct().count() + 1
