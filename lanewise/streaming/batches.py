@@ -57,15 +57,26 @@ class BatchLog:
     def latest(self, schema: str) -> DataFrame:
         return self.table_before(None, schema)
 
-    def seen_before(self, batch_id: int, schema: str) -> DataFrame:
-        """Rows recorded as seen by batches before ``batch_id``."""
+    def seen_before(self, batch_id: int, schema: str, period: str | None = None, periods: list | None = None) -> DataFrame:
+        """Rows recorded as seen by batches before ``batch_id``.
+
+        With ``period`` (a partition column of the seen rows) and ``periods``,
+        only those partitions are read: exact repeats share their event time,
+        so a batch only needs the seen rows of the periods it touches.
+        """
         if not self._exists("seen"):
             return self.spark.createDataFrame([], schema)
         seen = self.spark.read.schema(f"{schema}, batch string").parquet(f"{self.location}/seen")
-        return seen.where(F.col("batch") < _vid(batch_id)).drop("batch")
-
-    def record_seen(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.location}/seen/batch={_vid(batch_id)}")
+        seen = seen.where(F.col("batch") < _vid(batch_id))
+        if period is not None and periods is not None:
+            seen = seen.where(F.col(period).isin(periods))
+        return seen.drop("batch")
+
+    def record_seen(self, rows: DataFrame, batch_id: int, period: str | None = None) -> None:
+        writer = rows.write.mode("overwrite")
+        if period is not None:
+            writer = writer.partitionBy(period)
+        writer.parquet(f"{self.location}/seen/batch={_vid(batch_id)}")
 
     def commit(self, table: DataFrame, batch_id: int) -> None:
         """Write the batch's table version, then its commit record."""
