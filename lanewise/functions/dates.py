@@ -63,16 +63,30 @@ def normalize_time(c: ColumnOrName) -> Column:
 
 
 def combine_date_time(date_col: ColumnOrName, time_col: ColumnOrName) -> Column:
-    """Day-first date text plus time text to a timestamp without time zone.
+    """Day-first date text ('dd/MM/yyyy') plus time text to a timestamp without
+    time zone.
 
-    A missing or blank time means midnight; values that do not parse give NULL.
+    A missing or blank time means midnight; values that do not form a real
+    date and time give NULL.  The fields are assembled directly into a
+    zone-less timestamp, so the result does not depend on the session time
+    zone (no daylight-saving gap can shift it).
     """
     d = F.trim(_col(date_col))
     t = F.trim(_col(time_col))
     time_part = F.when(t.isNull() | (t == ""), F.lit("00:00:00")).otherwise(normalize_time(t))
-    return F.try_to_timestamp(
-        F.concat(d, F.lit(" "), time_part), F.lit("dd/MM/yyyy HH:mm:ss")
-    ).cast("timestamp_ntz")
+    date_ok = d.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$")
+    time_ok = time_part.rlike(r"^[0-9]{2}:[0-9]{2}:[0-9]{2}$")
+
+    def field(text: Column, start: int, length: int) -> Column:
+        return F.substring(text, start, length).cast("int")
+
+    return F.when(
+        date_ok & time_ok,
+        F.try_make_timestamp_ntz(
+            field(d, 7, 4), field(d, 4, 2), field(d, 1, 2),
+            field(time_part, 1, 2), field(time_part, 4, 2), field(time_part, 7, 2),
+        ),
+    )
 
 
 def reformat_date(c: ColumnOrName, fmt: str = "yyyyMMdd") -> Column:

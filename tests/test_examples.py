@@ -221,3 +221,15 @@ def test_fill_freight_class_and_order_links(spark):
         [("O1", "0300", dt.datetime(2024, 1, 1)), ("O1", "0301", dt.datetime(2024, 2, 1)), (" O2", "302", None)],
         "order_id string, shipment_id string, loaded timestamp_ntz")
     assert {(r.order_id, r.link_load_id) for r in fill.current_order_links(links).collect()} == {("O1", "301"), ("O2", "302")}
+
+
+def test_combine_date_time_ignores_session_zone(spark):
+    df = spark.createDataFrame([("10/03/2024", "023000")], "d string, t string")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 does not exist in New York on that day; a zone-less timestamp keeps it
+        got = df.select(combine_date_time("d", "t").alias("x")).collect()[0]["x"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == dt.datetime(2024, 3, 10, 2, 30)
