@@ -103,6 +103,11 @@ def audit_stamp(as_of) -> Column:
     """The run time as a UTC timestamp without time zone.
 
     Pass the run's clock (a ``datetime`` in UTC) explicitly so that reruns are
-    reproducible; a report never reads the wall clock itself.
+    reproducible; a report never reads the wall clock itself.  The fields are
+    assembled into a zone-less timestamp, independent of the session time zone.
     """
-    return F.lit(as_of).cast("timestamp_ntz")
+    seconds = as_of.second + as_of.microsecond / 1_000_000
+    return F.make_timestamp_ntz(
+        F.lit(as_of.year), F.lit(as_of.month), F.lit(as_of.day), F.lit(as_of.hour), F.lit(as_of.minute),
+        F.lit(seconds).cast("decimal(16,6)"),
+    )

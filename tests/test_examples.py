@@ -233,3 +233,10 @@ def test_combine_date_time_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == dt.datetime(2024, 3, 10, 2, 30)
+
+
+def test_audit_stamp(spark):
+    from lanewise.functions import audit_stamp
+
+    stamp = dt.datetime(2024, 12, 31, 23, 59, 30, 250000)
+    assert spark.range(1).select(audit_stamp(stamp).alias("s")).first()["s"] == stamp
