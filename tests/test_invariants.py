@@ -33,3 +33,17 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert few == spark_rows(ontime.final_reason_bucket(ev, s.reason_overrides))
+
+
+def test_fill_roll_up_conserves_line_sums(spark, data_root):
+    from lanewise.plans import marts
+
+    s = Sources(spark, f"{data_root}/sf0.01")
+    hub = marts.fill_hub(s.delivery_lines, s.truck_plans, s.vehicles, s.tenders, s.locations).cache()
+    by_load = marts.fill_by_load_mart(hub, marts.unit_costs(s.tenders, s.charges))
+    cols = ["gross_weight", "fill_opportunity_amt", "alloc_shipped_weight"]
+    a = hub.agg(*[F.sum(c).alias(c) for c in cols]).first()
+    b = by_load.agg(*[F.sum(c).alias(c) for c in cols]).first()
+    for c in cols:
+        assert abs((a[c] or 0) - (b[c] or 0)) < 1e-6 * max(1.0, abs(a[c] or 0))
+    assert by_load.count() == hub.select("load_id", F.upper(F.trim("business_unit"))).distinct().count()
