@@ -8,9 +8,14 @@ overwrites exactly what the interrupted attempt wrote:
 
 * ``seen/batch=<id>``  rows first seen in that batch (for exactly-once
   de-duplication across batches),
-* ``table/v=<id>``     the full table version produced by that batch, and
-* ``commits/v=<id>``   a one-row record written last, which makes the version
+* ``table/v=<id>``     the rows that batch adds to the table (a delta), and
+* ``commits/v=<id>``   a one-row record written last, which makes the delta
   visible.  Readers of batch ``id`` only look at commits below ``id``.
+
+A maintained table is read by resolving its committed deltas (newest row per
+key, or sums of counts), so each batch writes only its own rows: the cost of
+a batch grows with the batch, not with the table.  Deltas of a batch that
+failed before its commit record are never read.
 """
 
 from __future__ import annotations
@@ -24,7 +29,7 @@ def _vid(batch_id: int) -> str:
 
 
 class BatchLog:
-    """Versioned table plus seen-row store under one shared ``location``."""
+    """Committed per-batch deltas plus seen-row store under one shared ``location``."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
@@ -38,7 +43,7 @@ class BatchLog:
             return False
 
     def committed_before(self, batch_id: int | None) -> str | None:
-        """Path of the newest table version committed by an earlier batch."""
+        """Path of the newest delta committed by an earlier batch."""
         if not self._exists("commits"):
             return None
         commits = self.spark.read.parquet(f"{self.location}/commits")
@@ -47,15 +52,20 @@ class BatchLog:
         row = commits.agg(F.max("path").alias("p")).first()
         return None if row is None else row["p"]
 
-    def table_before(self, batch_id: int | None, schema: str) -> DataFrame:
-        """The table as committed before ``batch_id`` (empty with ``schema`` if none)."""
-        path = self.committed_before(batch_id)
-        if path is None:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path)
+    def has_commits_before(self, batch_id: int) -> bool:
+        return self.committed_before(batch_id) is not None
+
+    def deltas(self, schema: str) -> DataFrame:
+        """Every committed delta, as one DataFrame.
 
-    def latest(self, schema: str) -> DataFrame:
-        return self.table_before(None, schema)
+        The delta folders are read together and joined to the commit records,
+        so a half-written delta of an interrupted batch is left out.
+        """
+        if not self._exists("commits"):
+            return self.spark.createDataFrame([], schema)
+        rows = self.spark.read.schema(f"{schema}, v string").parquet(f"{self.location}/table")
+        committed = self.spark.read.parquet(f"{self.location}/commits").select(F.col("version").alias("v"))
+        return rows.join(F.broadcast(committed), "v", "left_semi").drop("v")
 
     def seen_before(self, batch_id: int, schema: str, period: str | None = None, periods: list | None = None) -> DataFrame:
         """Rows recorded as seen by batches before ``batch_id``.
@@ -79,7 +89,7 @@ class BatchLog:
         writer.parquet(f"{self.location}/seen/batch={_vid(batch_id)}")
 
     def commit(self, table: DataFrame, batch_id: int) -> None:
-        """Write the batch's table version, then its commit record."""
+        """Write the batch's delta, then its commit record."""
         path = f"{self.location}/table/v={_vid(batch_id)}"
         table.write.mode("overwrite").parquet(path)
         rec = self.spark.createDataFrame([(_vid(batch_id), path)], "version string, path string")
