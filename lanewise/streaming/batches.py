@@ -24,6 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+COMMIT_SCHEMA = "version string, path string, base boolean"
+
+
 def _vid(batch_id: int) -> str:
     return f"{batch_id:012d}"
 
@@ -55,17 +58,30 @@ class BatchLog:
     def has_commits_before(self, batch_id: int) -> bool:
         return self.committed_before(batch_id) is not None
 
-    def deltas(self, schema: str) -> DataFrame:
-        """Every committed delta, as one DataFrame.
+    def _commits(self, batch_id: int | None) -> DataFrame:
+        commits = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.location}/commits")
+        if batch_id is not None:
+            commits = commits.where(F.col("version") < _vid(batch_id))
+        return commits
+
+    def deltas(self, schema: str, batch_id: int | None = None) -> DataFrame:
+        """The committed deltas since the newest compacted base, as one DataFrame
+        (only those committed before ``batch_id`` when it is given).
 
-        The delta folders are read together and joined to the commit records,
-        so a half-written delta of an interrupted batch is left out.
+        Only committed versions are read, by a partition filter on the version
+        folder, so a half-written delta of an interrupted batch (or the folder
+        a replayed batch is rewriting) is never opened.  Compaction bounds the
+        number of live versions, so their list is small.
         """
         if not self._exists("commits"):
             return self.spark.createDataFrame([], schema)
+        commits = self._commits(batch_id)
+        base = commits.where(F.coalesce(F.col("base"), F.lit(False))).agg(F.max("version").alias("_base")).first()
+        live = [r[0] for r in commits.where(F.col("version") >= (base["_base"] or "")).select("version").collect()]
+        if not live:
+            return self.spark.createDataFrame([], schema)
         rows = self.spark.read.schema(f"{schema}, v string").parquet(f"{self.location}/table")
-        committed = self.spark.read.parquet(f"{self.location}/commits").select(F.col("version").alias("v"))
-        return rows.join(F.broadcast(committed), "v", "left_semi").drop("v")
+        return rows.where(F.col("v").isin(live)).drop("v")
 
     def seen_before(self, batch_id: int, schema: str, period: str | None = None, periods: list | None = None) -> DataFrame:
         """Rows recorded as seen by batches before ``batch_id``.
@@ -88,9 +104,10 @@ class BatchLog:
             writer = writer.partitionBy(period)
         writer.parquet(f"{self.location}/seen/batch={_vid(batch_id)}")
 
-    def commit(self, table: DataFrame, batch_id: int) -> None:
-        """Write the batch's delta, then its commit record."""
+    def commit(self, table: DataFrame, batch_id: int, base: bool = False) -> None:
+        """Write the batch's delta, then its commit record.  A ``base`` delta is a
+        compacted copy of the whole resolved table: readers start from it."""
         path = f"{self.location}/table/v={_vid(batch_id)}"
         table.write.mode("overwrite").parquet(path)
-        rec = self.spark.createDataFrame([(_vid(batch_id), path)], "version string, path string")
+        rec = self.spark.createDataFrame([(_vid(batch_id), path, base)], COMMIT_SCHEMA)
         rec.coalesce(1).write.mode("overwrite").parquet(f"{self.location}/commits/v={_vid(batch_id)}")

@@ -118,15 +118,16 @@ def test_streams_resume_across_files_and_restarts(spark, data_root):
         pq.write_table(table.slice(0, half), f"{land}/{name}_1.parquet")
     where = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     charges = read_table(spark, src, "charges")
-    ingest.landing_stream_ingest(spark, land, charges, f"{where}/charges").count()
-    ingest.tender_stream_weekly_acceptance(spark, land, f"{where}/weekly").count()
+    # compact on every batch after the first, so resolution runs over bases and deltas
+    ingest.landing_stream_ingest(spark, land, charges, f"{where}/charges", compact_every=1).count()
+    ingest.tender_stream_weekly_acceptance(spark, land, f"{where}/weekly", compact_every=1).count()
     for name in ("landing_lines", "tenders"):
         table = pq.read_table(f"{src}/{name}.parquet")
         half = table.num_rows // 2
         # the second file repeats the last rows of the first: repeats must count once
         pq.write_table(table.slice(max(half - 5, 0)), f"{land}/{name}_2.parquet")
-    streamed = spark_rows(ingest.landing_stream_ingest(spark, land, charges, f"{where}/charges"))
-    weekly = ingest.tender_stream_weekly_acceptance(spark, land, f"{where}/weekly")
+    streamed = spark_rows(ingest.landing_stream_ingest(spark, land, charges, f"{where}/charges", compact_every=1))
+    weekly = ingest.tender_stream_weekly_acceptance(spark, land, f"{where}/weekly", compact_every=1)
     assert streamed == spark_rows(jobs.landing_charges_upsert(spark, src))
     cols = ["carrier_id", "week", "offers", "accepted", "rejected", "cancelled", "acceptance_pct"]
     assert spark_rows(weekly.select(*cols)) == spark_rows(jobs.tender_acceptance_by_carrier_week(spark, src).select(*cols))
@@ -154,3 +155,23 @@ def test_raw_landing_files_stream_each_line_once(spark, data_root):
     quarantined = spark.read.parquet(f"{where}/c/quarantine").collect()
     assert [(r.line_no, r.reject_reason) for r in quarantined] == [(2, "bad_total")]
     assert len(got) == charges.select("charge_id").distinct().count() + 1
+
+
+def test_live_status_across_files_with_compaction(spark, data_root):
+    import pyarrow.parquet as pq
+
+    src = f"{data_root}/odd"
+    land = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    table = pq.read_table(f"{src}/shipment_events.parquet")
+    third = table.num_rows // 3
+    pq.write_table(table.slice(0, third), f"{land}/shipment_events_1.parquet")
+    pq.write_table(table.slice(third, third), f"{land}/shipment_events_2.parquet")
+    pq.write_table(table.slice(2 * third - 3), f"{land}/shipment_events_3.parquet")
+    where = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    got = spark_rows(ingest.live_load_status(spark, land, f"{where}/status", compact_every=2))
+    ev = read_table(spark, src, "shipment_events")
+    key = F.struct("event_at", "recorded_at", "stage", F.upper(F.trim("event_type")).alias("e"), F.trim("carrier_id").alias("c"))
+    want = ev.distinct().groupBy(F.regexp_replace(F.trim("shipment_id"), "^0+", "").alias("load_id")).agg(
+        F.max(key).alias("k"), F.count(F.lit(1)).alias("n")).select(
+        "load_id", "k.stage", "k.e", "k.event_at", "k.recorded_at", "k.c", "n")
+    assert got == spark_rows(want)
