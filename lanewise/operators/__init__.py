@@ -17,6 +17,7 @@ from lanewise.operators.joins import (
     join_cascade,
     join_fallback,
     join_membership_flag,
+    join_right,
     join_semi,
     spread_null_key,
 )
@@ -45,7 +46,7 @@ __all__ = [
     "affix_columns", "attach_group_total", "broadcast_if_small", "clean_strings", "coalesce_pairs",
     "collapse_max", "date_spine", "count_ratio", "dedupe_by_key", "dense_count", "derive_columns", "distinct_then_agg",
     "earliest_per_key", "filter_present", "filter_trailing_days", "first_last_value", "group_measures",
-    "join_anti", "join_cascade", "join_fallback", "join_membership_flag", "join_semi", "last_n_periods",
+    "join_anti", "join_cascade", "join_fallback", "join_membership_flag", "join_right", "join_semi", "last_n_periods",
     "latest_per_key", "mark_ends", "max_then_sum", "project_rename", "ratio_of_sums", "rows_at_extreme",
     "spread_null_key", "union_all", "unpivot_columns",
 ]

@@ -42,6 +42,11 @@ def spread_null_key(key: Column, *spread: Column) -> Column:
     return F.coalesce(key.cast("string"), F.concat(F.lit("\u0001"), F.xxhash64(*spread).cast("string")))
 
 
+def join_right(a: DataFrame, b: DataFrame, on: str | Sequence[str] | Column) -> DataFrame:
+    """Keep every row of ``b`` with the matching rows of ``a`` (NULLs where none)."""
+    return a.join(b, on, "right")
+
+
 def join_anti(a: DataFrame, b: DataFrame, on: str | Sequence[str] | Column) -> DataFrame:
     """Rows of ``a`` with no match in ``b``."""
     return a.join(b, on, "left_anti")

@@ -96,6 +96,10 @@ def test_join_operators(spark):
     right = spark.createDataFrame([("z1", "s1", 10), ("z2", "s2", 20)], "zone string, site string, n int")
     out = {r.oid: r.r_n for r in join_fallback(left, right, [{"zone": "zone"}, {"site": "site"}]).collect()}
     assert out == {"o1": 10, "o2": 20, "o3": None}
+    from lanewise.operators import join_right
+
+    kept = join_right(right.select("zone", "n"), left.select("zone", "oid"), "zone").collect()
+    assert sorted((r.oid, r.n) for r in kept) == [("o1", 10), ("o2", None), ("o3", None)]
     members = spark.createDataFrame([("s1",)], "site string")
     flags = {r.oid: r.listed for r in join_membership_flag(left, members, "site", "listed").collect()}
     assert flags == {"o1": True, "o2": False, "o3": False}
