@@ -98,3 +98,11 @@ def test_late_risk_is_a_probability_learned_from_the_past(spark, data_root):
                  F.avg((F.col("late_risk") - F.col("y")) ** 2).alias("brier")).first()
     assert abs(m["pred"] - m["rate"]) < 0.08
     assert m["brier"] <= m["rate"] * (1 - m["rate"]) + 0.02
+
+
+def test_late_risk_uses_only_earlier_months(spark, data_root):
+    risk = jobs.late_arrival_risk(spark, f"{data_root}/odd")
+    first = risk.agg(F.min("month")).first()[0]
+    # nothing is known before the first month, so every load there gets the neutral prior
+    values = {round(r[0], 12) for r in risk.where(F.col("month") == first).select("late_risk").collect()}
+    assert values == {0.5}
