@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from lanewise.llm.bpe import decode, encode
 from lanewise.llm.contamination import contaminations
+from lanewise.llm.main_text import extract
 from lanewise.llm.near_duplicates import near_duplicates
 from lanewise.llm.quality import judged
 from lanewise.llm.repeats import remove_repeats
+from lanewise.llm.scoring import score_documents
 from lanewise.llm.secrets import find_secrets
 from lanewise.llm.token_files import read_tokens, write_tokens
 from lanewise.llm.warc import read_archives, write_archives
@@ -86,3 +88,13 @@ def stored_tokens(spark: SparkSession, root: str) -> DataFrame:
 def repeat_removal(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document once passages of 50 words from earlier documents are gone."""
     return remove_repeats(table(spark, root, "documents")).select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How probable each document is under word counts and under the mixing model, learned from nine documents in ten."""
+    return score_documents(table(spark, root, "documents"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page, and its length."""
+    return extract(table(spark, root, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
