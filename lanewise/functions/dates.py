@@ -75,7 +75,7 @@ def combine_date_time(date_col: ColumnOrName, time_col: ColumnOrName) -> Column:
     t = F.trim(_col(time_col))
     time_part = F.when(t.isNull() | (t == ""), F.lit("00:00:00")).otherwise(normalize_time(t))
     date_ok = d.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$")
-    time_ok = time_part.rlike(r"^[0-9]{2}:[0-9]{2}:[0-9]{2}$")
+    time_ok = time_part.rlike(r"^[0-9]{2}:[0-9]{2}:[0-5][0-9]$")
 
     def field(text: Column, start: int, length: int) -> Column:
         return F.substring(text, start, length).cast("int")

@@ -10,11 +10,12 @@ keyword argument.
 
 from __future__ import annotations
 
-import hashlib
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lanewise.plans import audit
 from lanewise.plans import charges as charges_plan
 from lanewise.plans import contracts as contracts_plan
 from lanewise.plans import carrier as carrier_plan
@@ -136,13 +137,32 @@ def consolidation_chains(spark: SparkSession, root: str) -> DataFrame:
 
 
 def events_retention_purge(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    table = "shipment_events_by_month_" + hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    # A catalog may forget tables whose files remain, so each run stores its own.
+    table = f"shipment_events_by_month_{uuid4().hex}"
     return loads_plan.events_retention_purge(_src(spark, root).shipment_events, table, as_of)
 
 
 # --- freight cost -----------------------------------------------------------------
 
 
+def suspected_double_billing(spark: SparkSession, root: str) -> DataFrame:
+    return audit.suspected_double_billing(_src(spark, root).charges)
+
+
+def business_unit_cost_check(spark: SparkSession, root: str) -> DataFrame:
+    s = _src(spark, root)
+    return audit.business_unit_cost_check(s.unit_costs, s.charges)
+
+
+def tender_depth_by_lane(spark: SparkSession, root: str) -> DataFrame:
+    return audit.tender_depth_by_lane(_src(spark, root).tenders)
+
+
+def customer_channel(spark: SparkSession, root: str) -> DataFrame:
+    s = _src(spark, root)
+    return audit.customer_channel(s.shipment_events, s.customer_rules, s.locations)
+
+
 def freight_audit_mart(spark: SparkSession, root: str) -> DataFrame:
     return _publish(spark, "freight_audit_mart", charges_plan.freight_audit_mart(_src(spark, root).charges))
 
@@ -381,7 +401,7 @@ def unpivot_business_units(spark: SparkSession, root: str) -> DataFrame:
 def parameter_scan(spark: SparkSession, root: str, group: str | None = None) -> DataFrame:
     from lanewise.sources.tables import parameter_rows
 
-    return parameter_rows(marts_plan.vehicle_parameters(_src(spark, root).vehicles), group)
+    return parameter_rows(_src(spark, root).parameters, group, group_col="param_group")
 
 
 def service_code_map_append(spark: SparkSession, root: str) -> DataFrame:

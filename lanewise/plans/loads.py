@@ -37,7 +37,7 @@ def consolidation_chains(events: DataFrame) -> DataFrame:
     links = parent_links(events).checkpoint()
     n_links = links.count()
     # state: each child, its current ancestor and the number of links walked to reach it
-    state = links.select(F.col("child").alias("node"), F.col("parent").alias("anc"), F.lit(1).alias("depth"))
+    state = links.select(F.col("child").alias("node"), F.col("parent").alias("anc"), F.lit(1).cast("bigint").alias("depth"))
     max_rounds = max(1, math.ceil(math.log2(n_links + 1)) + 1)
     for _ in range(max_rounds):
         nxt = state.alias("s").join(

@@ -155,7 +155,7 @@ def contract_vs_actual_mart(tariffs: DataFrame, tenders: DataFrame, as_of: date)
     ).agg(
         F.count_distinct("load_id").alias("shipped_loads"),
         F.count_distinct(F.when(F.col("auction_load"), F.col("load_id"))).alias("auction_loads"),
-        F.sum("total_cost").alias("actual_cost"), F.sum("weekly_award").alias("actual_weekly_award"),
+        F.sum("total_cost").alias("actual_cost"), F.max("weekly_award").alias("actual_weekly_award"),
         F.max("customer").alias("customer"), F.max("goods_issue").alias("last_goods_issue"),
     )
     keys = ["origin_zone", "dest_code", "carrier_id", "service"]
@@ -171,8 +171,8 @@ def contract_vs_actual_mart(tariffs: DataFrame, tenders: DataFrame, as_of: date)
         "schedule_class": F.when(F.col("rate_code").startswith("A"), F.lit("A")).when(
             F.col("rate_code").isNotNull(), F.lit("B/C")),
         "auction_share": F.when(F.col("shipped_loads") > 0, F.col("auction_loads") / F.col("shipped_loads")),
-        "lane": F.concat_ws("-", F.col("a_origin_zone"), F.coalesce(F.col("a_dest_code"), F.col("c_dest_code"))),
-        "annual_actual_loads": annualize(F.col("actual_weekly_award"), F.lit("Weekly")),
+        "lane": F.concat(merged["origin_zone"], F.lit("-"), merged["dest_code"]),
+        "annual_actual_award": annualize(F.col("actual_weekly_award"), F.lit("Weekly")),
     })
     return out.drop(*[f"a_{k}" for k in keys], *[f"c_{k}" for k in keys])
 
@@ -243,15 +243,16 @@ def weekly_fill(by_load: DataFrame, days: DataFrame) -> DataFrame:
         "week_start", F.col("origin_zone").alias("origin_id"), "ship_point", "ship_to", F.trim("carrier_id").alias("carrier_id")
     ).agg(
         F.sum("fill_opportunity_amt").alias("fill_opportunity_amt"),
-        F.sum("shipped_weight").alias("fill_shipped_weight"), F.sum("planned_weight").alias("fill_planned_weight"),
+        F.sum("alloc_shipped_weight").alias("fill_shipped_weight"), F.sum("alloc_planned_weight").alias("fill_planned_weight"),
         F.avg("floor_positions").alias("avg_floor_positions"), F.avg("pallets").alias("avg_pallets"),
     )
 
 
 def scorecard_by_tender(summary: DataFrame, delivery: DataFrame, loading: DataFrame, fill_w: DataFrame) -> DataFrame:
     """Weekly scorecard rows starting from the tender summary, with delivery,
-    loading and fill measures left-joined on week, lane, carrier and service."""
-    s = summary.select(
+    loading and fill measures left-joined on week, lane, carrier and service.
+    Repeated summary rows count once."""
+    s = summary.distinct().select(
         "week_start", F.trim("origin_id").alias("origin_id"), F.trim("origin_site").alias("ship_point"),
         F.trim("dest_site").alias("ship_to"), F.trim("carrier_id").alias("carrier_id"), F.trim("service").alias("service"),
         "carrier_name", "customer", "primary_carrier", "accepted", "rejected", "total", "weekly_award",
@@ -272,21 +273,21 @@ def scorecard_by_delivery(summary: DataFrame, delivery: DataFrame, loading: Data
     Loading and fill measures are left-joined on week, lane, carrier and service.
     """
     tk = ["week_start", "ship_to", "carrier_id", "service"]
-    t = summary.groupBy(
+    t = summary.distinct().groupBy(
         "week_start", F.trim("origin_id").alias("origin_id"), F.trim("origin_site").alias("t_site"),
         F.trim("dest_site").alias("ship_to"), F.trim("carrier_id").alias("carrier_id"), F.trim("service").alias("service"),
     ).agg(
         F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected"), F.sum("total").alias("tendered"),
         F.avg("accept_rate").alias("avg_accept_rate"), F.max("weekly_award").alias("weekly_award"),
     )
+    summed = [F.sum(c).alias(c) for c in ("accepted", "rejected", "tendered")] + [
+        F.avg("avg_accept_rate").alias("avg_accept_rate"), F.max("weekly_award").alias("weekly_award")]
     d = delivery.where(F.col("origin_id").isNotNull() & (F.col("origin_id") != ""))
-    by_origin = t.drop("t_site")
+    # One row per origin, whatever number of sites it has, so that a delivery matches once.
+    by_origin = t.groupBy(*tk, "origin_id").agg(*summed)
     first = d.join(by_origin, tk + ["origin_id"], "inner")
     rest = d.join(by_origin.select(*tk, "origin_id"), tk + ["origin_id"], "left_anti")
-    by_site = t.groupBy(*tk, F.col("t_site").alias("ship_point")).agg(
-        F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected"), F.sum("tendered").alias("tendered"),
-        F.avg("avg_accept_rate").alias("avg_accept_rate"), F.max("weekly_award").alias("weekly_award"),
-    )
+    by_site = t.groupBy(*tk, F.col("t_site").alias("ship_point")).agg(*summed)
     second = rest.join(by_site, tk + ["ship_point"], "left")
     rows = first.withColumn("match", F.lit("origin")).unionByName(
         second.withColumn("match", F.when(F.col("tendered").isNotNull(), F.lit("site")).otherwise(F.lit("none")))

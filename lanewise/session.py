@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 # Session settings that suit these jobs at any scale: adaptive execution
@@ -58,3 +59,15 @@ def output_location(spark: SparkSession, name: str, source: str | None = None) -
     if source is not None:
         path += "/source=" + hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:16]
     return path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to ``path``.  Any failure other than a
+    missing path is raised, so a storage error never looks like an empty table."""
+    try:
+        spark.read.schema("_ int").parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True

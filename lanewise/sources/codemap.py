@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.functions.rules import decode_codes
+from lanewise.session import path_exists
 from lanewise.sources import sinks
 
 # Transport mode labels by the mode code carried on tenders.
@@ -29,9 +30,9 @@ def append_code_map(spark: SparkSession, pairs: DataFrame, location: str) -> Dat
     so appending the same pairs again changes nothing.
     """
     schema = "service_code string, transport_mode string"
-    try:
+    if path_exists(spark, f"{location}/commits"):
         current = sinks.read_published(spark, location)
-    except Exception:
+    else:
         current = spark.createDataFrame([], schema)
     new = pairs.join(current, ["service_code", "transport_mode"], "left_anti")
     return sinks.publish_table(current.unionByName(new), location)

@@ -113,6 +113,9 @@ SCHEMAS: dict[str, str] = {
     "landing_lines": LANDING_LINES,
     "vehicles": VEHICLES,
     "locations": LOCATIONS,
+    "unit_costs": f"load_id string, business_unit string, units double, step_factor double, distance double, total_cost {_MONEY}",
+    "customer_rules": "rule_no int, country string, freight_class string, name_contains string, customer string, channel string",
+    "parameters": "param_group string, name string, value string",
 }
 
 

@@ -23,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanewise.session import path_exists
+
 
 COMMIT_SCHEMA = "version string, path string, base boolean"
 
@@ -39,17 +41,13 @@ class BatchLog:
         self.location = location.rstrip("/")
 
     def _exists(self, sub: str) -> bool:
-        try:
-            self.spark.read.parquet(f"{self.location}/{sub}").limit(1).count()
-            return True
-        except Exception:
-            return False
+        return path_exists(self.spark, f"{self.location}/{sub}")
 
     def committed_before(self, batch_id: int | None) -> str | None:
         """Path of the newest delta committed by an earlier batch."""
         if not self._exists("commits"):
             return None
-        commits = self.spark.read.parquet(f"{self.location}/commits")
+        commits = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.location}/commits")
         if batch_id is not None:
             commits = commits.where(F.col("version") < _vid(batch_id))
         row = commits.agg(F.max("path").alias("p")).first()

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -113,9 +114,10 @@ def test_streams_resume_across_files_and_restarts(spark, data_root):
     src = f"{data_root}/sf0.001"
     land = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for name in ("landing_lines", "tenders"):
+        Path(land, f"{name}.parquet").mkdir()
         table = pq.read_table(f"{src}/{name}.parquet")
         half = table.num_rows // 2
-        pq.write_table(table.slice(0, half), f"{land}/{name}_1.parquet")
+        pq.write_table(table.slice(0, half), f"{land}/{name}.parquet/1.parquet")
     where = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     charges = read_table(spark, src, "charges")
     # compact on every batch after the first, so resolution runs over bases and deltas
@@ -125,7 +127,7 @@ def test_streams_resume_across_files_and_restarts(spark, data_root):
         table = pq.read_table(f"{src}/{name}.parquet")
         half = table.num_rows // 2
         # the second file repeats the last rows of the first: repeats must count once
-        pq.write_table(table.slice(max(half - 5, 0)), f"{land}/{name}_2.parquet")
+        pq.write_table(table.slice(max(half - 5, 0)), f"{land}/{name}.parquet/2.parquet")
     streamed = spark_rows(ingest.landing_stream_ingest(spark, land, charges, f"{where}/charges", compact_every=1))
     weekly = ingest.tender_stream_weekly_acceptance(spark, land, f"{where}/weekly", compact_every=1)
     assert streamed == spark_rows(jobs.landing_charges_upsert(spark, src))
@@ -164,9 +166,10 @@ def test_live_status_across_files_with_compaction(spark, data_root):
     land = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     table = pq.read_table(f"{src}/shipment_events.parquet")
     third = table.num_rows // 3
-    pq.write_table(table.slice(0, third), f"{land}/shipment_events_1.parquet")
-    pq.write_table(table.slice(third, third), f"{land}/shipment_events_2.parquet")
-    pq.write_table(table.slice(2 * third - 3), f"{land}/shipment_events_3.parquet")
+    Path(land, "shipment_events.parquet").mkdir()
+    pq.write_table(table.slice(0, third), f"{land}/shipment_events.parquet/1.parquet")
+    pq.write_table(table.slice(third, third), f"{land}/shipment_events.parquet/2.parquet")
+    pq.write_table(table.slice(2 * third - 3), f"{land}/shipment_events.parquet/3.parquet")
     where = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     got = spark_rows(ingest.live_load_status(spark, land, f"{where}/status", compact_every=2))
     ev = read_table(spark, src, "shipment_events")
