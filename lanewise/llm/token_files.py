@@ -107,5 +107,5 @@ def read_tokens(shards: DataFrame, at_once: int = 1 << 22) -> DataFrame:
                         "ids": pa.Array.from_buffers(pa.binary(), high - low, [None, pa.py_buffer(borders), pa.py_buffer(ids.astype("<u4"))])})
                     low = high
 
-    # One shard a task, so that reading is spread as writing was.
-    return shards.repartition("path").mapInArrow(run, "doc_id long, start long, n_tokens long, ids binary")
+    # A number of partitions that is asked for stays, however small the list is: one shard a task.
+    return shards.repartition(max(1, shards.count())).mapInArrow(run, "doc_id long, start long, n_tokens long, ids binary")

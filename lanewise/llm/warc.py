@@ -156,4 +156,5 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
                         rows, size = [], 0
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return archives.select("path").repartition("path").mapInArrow(run, RECORD)
+    # A number of partitions that is asked for stays, however small the list is: one archive a task.
+    return archives.select("path").repartition(max(1, archives.count())).mapInArrow(run, RECORD)
