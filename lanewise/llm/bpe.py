@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import accumulate
 
@@ -114,6 +115,12 @@ class BytePairs:
         return b"".join(map(self.strings.__getitem__, ids)).decode("utf-8", "replace")
 
 
+@lru_cache(1)
+def byte_pairs(source: str) -> BytePairs:
+    """The vocabulary of a tokenizer file; a worker's later tasks go on with the pieces it knows."""
+    return BytePairs(source)
+
+
 def lists_of(values: list[bytes], dtype=np.int32) -> pa.ListArray:
     """An Arrow list array from the raw values of each list."""
     width = np.dtype(dtype).itemsize
@@ -136,7 +143,7 @@ def encode(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     source = documents.sparkSession.sparkContext.broadcast(read_text(tokenizer_file))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = BytePairs(source.value)
+        vocabulary = byte_pairs(source.value)
         for batch in batches:
             for low in range(0, len(batch), 1000):
                 part = batch.slice(low, 1000)
@@ -151,7 +158,7 @@ def decode(tokens: DataFrame, tokenizer_file: str) -> DataFrame:
     source = tokens.sparkSession.sparkContext.broadcast(read_text(tokenizer_file))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = BytePairs(source.value)
+        vocabulary = byte_pairs(source.value)
         for batch in batches:
             for low in range(0, len(batch), 1000):
                 part = batch.slice(low, 1000)

@@ -11,6 +11,7 @@ their base: the number of ids in all shards before them.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from uuid import uuid4
 
 import numpy as np
@@ -47,6 +48,12 @@ class WordEncoder:
         return b"".join(map(self.words.__getitem__, (text or "").encode().split()))
 
 
+@lru_cache(1)
+def word_encoder(source: str) -> WordEncoder:
+    """The encoder of a tokenizer file; a worker's later tasks go on with the words it knows."""
+    return WordEncoder(source)
+
+
 def write_tokens(documents: DataFrame, tokenizer_file: str, end_id: int, folder: str | None = None) -> DataFrame:
     """Encode every whole text, end it with ``end_id``, and write the ids in ascending order of doc_id.
 
@@ -60,7 +67,7 @@ def write_tokens(documents: DataFrame, tokenizer_file: str, end_id: int, folder:
     folder = folder or scratch_path(spark, "tokens")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, path = WordEncoder(source.value), f"{folder}/{uuid4().hex}"  # a second attempt writes other files
+        encoder, path = word_encoder(source.value), f"{folder}/{uuid4().hex}"  # a second attempt writes other files
         end = np.array([end_id], f"<u{encoder.width}").tobytes()
         ids, total, file = [], [0], None
         for batch in batches:
