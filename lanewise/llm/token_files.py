@@ -10,8 +10,10 @@ their base: the number of ids in all shards before them.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack
 from uuid import uuid4
 
 import numpy as np
@@ -19,11 +21,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lanewise.llm.bpe import Recent, read_text
+from lanewise.llm.bpe import Recent, byte_characters, read_text
 from lanewise.llm.files import create, mapped
 from lanewise.llm.scratch import scratch_path, stored
 
 SHARD = "path string, first_doc long, n_docs long, n_tokens long, width int"
+# Latin letters that need no composing, and the punctuation that may follow them.
+LETTERS = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
 
 
 class WordEncoder:
@@ -39,10 +43,28 @@ class WordEncoder:
                 self.tokenizer.encode("a", add_special_tokens=False).ids + self.tokenizer.encode("b", add_special_tokens=False).ids):
             raise ValueError("this tokenizer encodes the space between words")
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        self.model, self.characters = self.tokenizer.model, dict(enumerate(byte_characters()))
         self.words = Recent(self._word)
+        # Letters may skip normalizing and splitting, which take most of the time, if this tokenizer does no more to them.
+        self.direct = all(self._letters(*LETTERS.fullmatch(word).groups()) == self._whole(word)
+                          for word in ("Straße", "ÀÉÎõü,", "training.", "Internationalisation?!"))
+
+    def _bytes(self, ids: list[int]) -> bytes:
+        return pack(f"<{len(ids)}{'H' if self.width == 2 else 'I'}", *ids)
+
+    def _whole(self, word: str) -> bytes:
+        return self._bytes(self.tokenizer.encode(word, add_special_tokens=False).ids)
+
+    def _letters(self, letters: str, punctuation: str) -> bytes:
+        symbols = letters.lower().encode().decode("latin-1").translate(self.characters)
+        return self._bytes([token.id for token in self.model.tokenize(symbols)]) + (self._whole(punctuation) if punctuation else b"")
 
     def _word(self, word: bytes) -> bytes:
-        return np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, f"<u{self.width}").tobytes()
+        text = word.decode()
+        if self.direct and (parts := LETTERS.fullmatch(text)):
+            letters, punctuation = parts.groups()
+            return self._letters(letters, "") + (self.words[punctuation.encode()] if punctuation else b"")
+        return self._whole(text)
 
     def encode(self, text: str | None) -> bytes:
         return b"".join(map(self.words.__getitem__, (text or "").encode().split()))

@@ -17,7 +17,8 @@ def test_files_hold_the_ids_of_the_library_in_order(spark, tmp_path):
     draw = random.Random(4)
     characters = "abcXYZ é̀ßΣς 12's't,.<|>\n\t\x1c\x85　漢🙂"
     texts = ["".join(draw.choice(characters) for _ in range(draw.randrange(80))) for _ in range(300)]
-    rows = [(i * 7 % 1000, t) for i, t in enumerate(texts)] + [(2000, None), (2001, ""), (2002, "A<|endoftext|>b <|startoftext|>"), (-5, "first")]
+    rows = [(i * 7 % 1000, t) for i, t in enumerate(texts)] + [(2000, None), (2001, ""), (2002, "A<|endoftext|>b <|startoftext|>"), (-5, "first"),
+        (2003, "Straße, STRASSE! Ünïcode?! l'été Ångström... o÷o a×b x. .x Aa.b ªº µm don't; can't:")]
     frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
     shards = write_tokens(frame, FILE, end_id=1, folder=str(tmp_path / "out"))
     library = Tokenizer.from_file(FILE)
