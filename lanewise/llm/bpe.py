@@ -14,9 +14,11 @@ from collections.abc import Callable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import accumulate
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,7 +68,7 @@ class BytePairs:
         characters = byte_characters()
         byte = {c: i for i, c in enumerate(characters)}
         ids = model["vocab"]
-        self.strings = {i: bytes(byte[c] for c in token) for token, i in ids.items()}
+        strings = {i: bytes(byte[c] for c in token) for token, i in ids.items()}
         self.first = [ids[c] for c in characters]
         self.ranks, self.merged = {}, []
         for rank, merge in enumerate(model["merges"]):
@@ -74,9 +76,10 @@ class BytePairs:
             self.ranks[ids[left] << 32 | ids[right]] = rank
             self.merged.append(ids[left + right])
         self.special = {t["content"]: t["id"] for t in described["added_tokens"]}
-        self.strings |= {i: token.encode() for token, i in self.special.items()}
+        strings |= {i: token.encode() for token, i in self.special.items()}
+        self.strings = pa.array([strings.get(i, b"") for i in range(max(strings) + 1)], pa.large_binary())
         self.borders = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
-        self.pieces = Recent(lambda piece: np.array(self.merge(piece.encode()), np.int32).tobytes())
+        self.pieces = Recent(lambda piece: pack(f"<{len(ids := self.merge(piece.encode()))}i", *ids))
         self.stretches = Recent(lambda stretch: b"".join(map(self.pieces.__getitem__, PIECE.findall(stretch))))
 
     def merge(self, piece: bytes) -> list[int]:
@@ -111,8 +114,14 @@ class BytePairs:
                             for part in self.borders.split(text) if part)
         return b"".join(map(self.stretches.__getitem__, STRETCH.findall(text)))
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.strings.__getitem__, ids)).decode("utf-8", "replace")
+    def decode(self, ids: pa.ListArray) -> list[str]:
+        """The text of each list of ids."""
+        joined = self.strings.take(ids.flatten())  # one string after another
+        offsets = np.frombuffer(joined.buffers()[1], np.int64)[joined.offset :] if len(joined) else np.zeros(1, np.int64)
+        lengths = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+        borders = offsets[np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)].tolist()
+        data = memoryview(joined.buffers()[2] or b"")
+        return [str(data[a:b], "utf-8", "replace") for a, b in zip(borders, borders[1:])]
 
 
 @lru_cache(1)
@@ -162,7 +171,7 @@ def decode(tokens: DataFrame, tokenizer_file: str) -> DataFrame:
         for batch in batches:
             for low in range(0, len(batch), 1000):
                 part = batch.slice(low, 1000)
-                texts = [vocabulary.decode(ids or ()) for ids in part.column("ids").to_pylist()]
-                yield pa.record_batch({"doc_id": part.column("doc_id"), "ids": part.column("ids"), "text": pa.array(texts, pa.string())})
+                texts = pa.array(vocabulary.decode(part.column("ids")), pa.string())
+                yield pa.record_batch({"doc_id": part.column("doc_id"), "ids": part.column("ids"), "text": texts})
 
     return tokens.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")

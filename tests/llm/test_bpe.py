@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -34,7 +35,7 @@ def ids(vocabulary, text):
 def test_encodes_any_text_as_the_library(vocabulary, library, text):
     wanted = library.encode(text, add_special_tokens=False).ids
     assert ids(vocabulary, text) == wanted
-    assert vocabulary.decode(wanted) == library.decode(wanted, skip_special_tokens=False) == text
+    assert vocabulary.decode(pa.array([wanted], pa.list_(pa.int32()))) == [library.decode(wanted, skip_special_tokens=False)] == [text]
 
 
 def test_whole_table(spark, library):
@@ -46,3 +47,13 @@ def test_whole_table(spark, library):
     assert {r.doc_id: r.text for r in rows} == {i: t or "" for i, t in enumerate(texts)}
     assert {r.doc_id: r.ids for r in rows} == {i: library.encode(t or "", add_special_tokens=False).ids for i, t in enumerate(texts)}
     assert encode(frame.where("false"), FILE).count() == 0
+
+
+def test_decodes_lists_that_are_missing_empty_or_cut_inside_a_character(vocabulary):
+    library = Tokenizer.from_file(FILE)
+    whole = library.encode("漢🙂é", add_special_tokens=False).ids
+    lists = [None, [], whole, whole[:1], whole[1:], None, whole[:-1]]
+    wanted = [library.decode(ids or [], skip_special_tokens=False) for ids in lists]
+    assert vocabulary.decode(pa.array(lists, pa.list_(pa.int32()))) == wanted
+    assert vocabulary.decode(pa.array(lists, pa.list_(pa.int32())).slice(3, 3)) == wanted[3:6]
+    assert vocabulary.decode(pa.array([], pa.list_(pa.int32()))) == []
