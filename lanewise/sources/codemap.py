@@ -27,12 +27,11 @@ def append_code_map(spark: SparkSession, pairs: DataFrame, location: str) -> Dat
     """Append the pairs that the code map does not hold yet and return the map.
 
     The map is republished as a new version (existing rows plus new pairs),
-    so appending the same pairs again changes nothing.
+    so appending the same pairs again changes nothing, also where the mode is NULL.
     """
     schema = "service_code string, transport_mode string"
     if path_exists(spark, f"{location}/commits"):
         current = sinks.read_published(spark, location)
     else:
         current = spark.createDataFrame([], schema)
-    new = pairs.join(current, ["service_code", "transport_mode"], "left_anti")
-    return sinks.publish_table(current.unionByName(new), location)
+    return sinks.publish_table(current.unionByName(pairs).distinct(), location)

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from lanewise import jobs
 from lanewise.sources import sinks
+from lanewise.sources.codemap import append_code_map, service_code_pairs
 from lanewise.sources.tables import Sources, current_locations, parameter_rows
 
 
@@ -49,3 +50,16 @@ def test_dimension_filters(spark, data_root):
     assert one.where(F.trim("channel_id") != channel).count() == 0
     params = spark.createDataFrame([(" g1 ", "a", 1), ("g2", "b", 2)], "group string, name string, value int")
     assert [tuple(r) for r in parameter_rows(params, "g1").collect()] == [("g1", "a", "1")]
+
+
+def test_code_map_keeps_each_pair_once(spark):
+    where = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
+    tenders = spark.createDataFrame(
+        [(" TL ", "truck"), ("TL", "TRUCK"), ("IM", "intermodal"), ("XX", None), ("", "TRUCK"), (None, "TRUCK")], "service string, mode string")
+    first = {("TL", "Truckload"), ("IM", "Intermodal"), ("XX", None)}
+    for _ in range(2):
+        rows = [tuple(r) for r in append_code_map(spark, service_code_pairs(tenders), where).collect()]
+        assert len(rows) == 3 and set(rows) == first
+    more = spark.createDataFrame([("RR", "rail"), ("TL", "truck")], "service string, mode string")
+    rows = [tuple(r) for r in append_code_map(spark, service_code_pairs(more), where).collect()]
+    assert len(rows) == 4 and set(rows) == first | {("RR", "Rail")}
