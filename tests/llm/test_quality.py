@@ -56,6 +56,24 @@ def test_rejects_documents_that_their_hosts_menu_fills(spark):
     assert texts == {i: t.split("\n", 1)[1] if i < 100 else t for i, t in before.items()}
 
 
+def rejected(spark, texts):
+    """Positions of the texts that are not kept, all from one host."""
+    frame = spark.createDataFrame([(i, t, "en", "a", len(t)) for i, t in enumerate(texts)], SCHEMA).repartition(4)
+    return {r.doc_id for r in judged(frame).where("NOT kept").collect()}
+
+
+def prose_of(seed):
+    draw = random.Random(seed)
+    return lambda n: " ".join(f"w{draw.randrange(5000)}" for _ in range(n))
+
+
+def test_rejects_stubs_on_a_host_that_has_hardly_anything_else(spark):
+    prose = prose_of(10)
+    menu = prose(40)
+    stubs = [f"{menu}\n{prose(10)}" for _ in range(1000)]
+    assert rejected(spark, stubs + [f"{menu}\n{prose(200)}" for _ in range(5)]) == set(range(1000))
+
+
 def test_no_documents_and_extra_columns(spark):
     rows = corpus()[:2] + corpus()[:1] + [(None, *corpus()[3][1:]), (None, None, None, None, None)]
     frame = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "1 AS line", "2 AS host", "3 AS lines", "4 AS kept")
