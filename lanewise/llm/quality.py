@@ -95,7 +95,7 @@ def shared_lines(measures: DataFrame, most_documents: int) -> DataFrame:
     under a long text.  A document without own text goes by the rarest of its
     shared lines, which its copies mostly have in common.
     """
-    lines = measures.select("doc_id", "host", F.explode("lines.line").alias("line"))
+    lines = measures.select("doc_id", "host", F.explode(F.array_distinct("lines.line")).alias("line"))
     often = lines.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > most_documents)
     held = lines.join(often, ["host", "line"]).groupBy("doc_id").agg(F.collect_set(F.struct("n", "line")).alias("shared"))
     of = lambda rows: F.aggregate(rows, F.lit(0).cast("long"), lambda n, line: n + line["chars"])

@@ -74,6 +74,15 @@ def test_rejects_stubs_on_a_host_that_has_hardly_anything_else(spark):
     assert rejected(spark, stubs + [f"{menu}\n{prose(200)}" for _ in range(5)]) == set(range(1000))
 
 
+def test_finds_boilerplate_that_stands_in_each_document_three_times(spark):
+    prose = prose_of(11)
+    reply = "reply to this message or report it to us"
+    texts = [f"{reply}\n{prose(60)}\n{reply}\n{prose(60)}\n{reply}" for _ in range(100)]
+    frame = spark.createDataFrame([(i, t, "en", "a", len(t)) for i, t in enumerate(texts)], SCHEMA)
+    assert {r.doc_id: r.text for r in without_rejected(frame).collect()} == {
+        i: "\n".join(t.split("\n")[1:4:2]) for i, t in enumerate(texts)}
+
+
 def test_no_documents_and_extra_columns(spark):
     rows = corpus()[:2] + corpus()[:1] + [(None, *corpus()[3][1:]), (None, None, None, None, None)]
     frame = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "1 AS line", "2 AS host", "3 AS lines", "4 AS kept")
