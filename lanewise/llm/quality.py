@@ -116,14 +116,9 @@ def shared_lines(measures: DataFrame, most_documents: int) -> DataFrame:
 
 
 def host_boilerplate(shared: DataFrame, most_documents: int) -> DataFrame:
-    """The lines (host, line) that over ``most_documents`` unlike documents of a host hold.
-
-    At least half of the documents that hold the line must be unlike each
-    other; else the line belongs to one text with many copies.
-    """
-    each = shared.select("host", "content", F.explode("shared").alias("held")).groupBy("host", "held.line", "content").agg(F.any_value("held.n").alias("n"))
-    return each.groupBy("host", "line").agg(F.count("*").alias("unlike"), F.any_value("n").alias("n")).where(
-        (F.col("unlike") > most_documents) & (2 * F.col("unlike") >= F.col("n"))).select("host", "line")
+    """The lines (host, line) that over ``most_documents`` unlike documents of a host hold, however many copies these have."""
+    each = shared.select("host", "content", F.explode("shared.line").alias("line")).distinct()
+    return each.groupBy("host", "line").agg(F.count("*").alias("unlike")).where(F.col("unlike") > most_documents).select("host", "line")
 
 
 def judged(documents: DataFrame, most_documents: int = 20, least_left: float = 0.3) -> DataFrame:

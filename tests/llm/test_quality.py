@@ -83,6 +83,20 @@ def test_finds_boilerplate_that_stands_in_each_document_three_times(spark):
         i: "\n".join(t.split("\n")[1:4:2]) for i, t in enumerate(texts)}
 
 
+def test_copies_of_one_page_neither_hide_a_menu_nor_become_boilerplate(spark):
+    prose, draw = prose_of(12), random.Random(13)
+    menu = "home about us contact imprint privacy terms login"
+    page = [prose(draw.choice([12, 20, 40])) for _ in range(30)]
+    copies = []
+    for i in range(1500):
+        lines = [line.split() for line in page]
+        for line in draw.sample(lines, i % 4):
+            line[draw.randrange(len(line))] = prose(1)
+        copies.append("\n".join([menu, *map(" ".join, lines)]))
+    stubs = [f"{menu}\n{prose(2)}" for _ in range(200)]
+    assert rejected(spark, stubs + [f"{menu}\n{prose(60)}" for _ in range(300)] + copies) == set(range(200))
+
+
 def test_no_documents_and_extra_columns(spark):
     rows = corpus()[:2] + corpus()[:1] + [(None, *corpus()[3][1:]), (None, None, None, None, None)]
     frame = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "1 AS line", "2 AS host", "3 AS lines", "4 AS kept")
