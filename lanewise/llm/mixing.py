@@ -97,9 +97,11 @@ class Mixer:
 
     def score(self, words: list[bytes]) -> np.ndarray:
         """log10 of each word's probability."""
+        if not words:
+            return np.zeros(0)
         _, starts, levels = bits_of(words)
         total = 0.0
         for slots, bit in levels:
             chance = self._chance(*self._inputs(slots, bit, None))
             total = total + np.log10(np.where(bit == 1, chance, 1 - chance))
-        return np.add.reduceat(total, starts) if len(words) else np.zeros(0)
+        return np.add.reduceat(total, starts)
