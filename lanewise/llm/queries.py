@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lanewise.llm.bpe import decode, encode
 from lanewise.llm.contamination import contaminations
+from lanewise.llm.copied_bytes import remove_copied_bytes
 from lanewise.llm.main_text import extract
 from lanewise.llm.near_duplicates import near_duplicates
 from lanewise.llm.quality import judged
@@ -90,6 +91,12 @@ def repeat_removal(spark: SparkSession, root: str) -> DataFrame:
     return remove_repeats(table(spark, root, "documents")).select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def copied_byte_removal(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document once all strings of 200 bytes that stand anywhere twice are gone."""
+    return remove_copied_bytes(table(spark, root, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("data", 256).alias("kept_sha256"))
+
+
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """How probable each document is under word counts and under the mixing model, learned from nine documents in ten."""
     return score_documents(table(spark, root, "documents"))
