@@ -25,7 +25,9 @@ from lanewise.llm.words import mix, pieces, run_hashes, utf8
 # Pieces of text of a group that a task may hold at once.
 MOST_IN_GROUP = 20_000
 # Bytes whose suffixes are put in order at once.
-SORTED_BYTES = 8 << 20
+SORTED_BYTES = 1 << 20
+# Bytes of text that are taken apart at once: few enough to stay in a processor's cache.
+PORTION = 1 << 20
 
 
 def grouped_strings(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -86,7 +88,7 @@ def grouped_strings(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple
 def list_groups(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text's groups, and how often it has each."""
     for batch in batches:
-        for piece in pieces(batch, "text"):
+        for piece in pieces(batch, "text", PORTION):
             data, offsets = utf8(piece.column("text"))
             at, _, group, times = grouped_strings(data, offsets, length)
             text = np.searchsorted(offsets, at, side="right") - 1
@@ -102,7 +104,7 @@ def list_groups(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
 def cut_pieces(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The text behind each run of strings whose group isn't unique; strings of the largest groups singly, by fingerprint."""
     for batch in batches:
-        for piece in pieces(batch, "text"):
+        for piece in pieces(batch, "text", PORTION):
             data, offsets = utf8(piece.column("text"))
             at, n, group, _ = grouped_strings(data, offsets, length)
             listed = lambda name: np.unique(piece.column(name).flatten().to_numpy(zero_copy_only=False)).view(np.uint64)
@@ -146,7 +148,7 @@ def order_groups(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 
 def cut_texts(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for piece in pieces(batch, "text"):
+        for piece in pieces(batch, "text", PORTION):
             kept, facts = [], []
             for text, runs in zip(piece.column("text"), piece.column("runs")):
                 data = (text.as_py() or "").encode()
