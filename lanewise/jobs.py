@@ -10,11 +10,12 @@ keyword argument.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lanewise import refresh
 from lanewise.plans import audit
 from lanewise.plans import charges as charges_plan
 from lanewise.plans import contracts as contracts_plan
@@ -25,12 +26,15 @@ from lanewise.plans import marts as marts_plan
 from lanewise.plans import ontime
 from lanewise.plans import risk as risk_plan
 from lanewise.plans.events import conform_events
+from lanewise.refresh import Refresh
 from lanewise.session import output_location
 from lanewise.sources import sinks
-from lanewise.sources.tables import Sources, current_locations as _current_locations
+from lanewise.sources.tables import Sources, current_locations as _current_locations, listed_origins
 
 # The reporting date used when a caller does not pass one.
 DEFAULT_AS_OF = date(2024, 12, 31)
+# The time, in UTC, that a full refresh carries when a caller does not pass one.
+DEFAULT_RUN_AT = datetime(2025, 1, 1)
 
 
 def _src(spark: SparkSession, root: str) -> Sources:
@@ -81,7 +85,7 @@ def loading_verdicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def loading_on_time_mart(spark: SparkSession, root: str) -> DataFrame:
-    return _publish(spark, "loading_on_time_mart", ontime.loading_on_time_mart(_src(spark, root).shipment_events))
+    return Refresh(spark, root, DEFAULT_AS_OF).publish("loading_on_time_mart")
 
 
 def final_reason_bucket(spark: SparkSession, root: str) -> DataFrame:
@@ -164,7 +168,7 @@ def customer_channel(spark: SparkSession, root: str) -> DataFrame:
 
 
 def freight_audit_mart(spark: SparkSession, root: str) -> DataFrame:
-    return _publish(spark, "freight_audit_mart", charges_plan.freight_audit_mart(_src(spark, root).charges))
+    return Refresh(spark, root, DEFAULT_AS_OF).publish("freight_audit_mart")
 
 
 def spot_share_by_lane_month(spark: SparkSession, root: str) -> DataFrame:
@@ -205,6 +209,11 @@ def award_gap(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> Da
     return contracts_plan.award_gap(contracts_plan.active_tariffs(_src(spark, root).tariffs, as_of))
 
 
+def award_by_postal_code(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    s = _src(spark, root)
+    return contracts_plan.award_by_postal_code(s.tariffs, s.tenders, as_of)
+
+
 def uncontracted_loads(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     s = _src(spark, root)
     return contracts_plan.uncontracted_loads(
@@ -229,21 +238,18 @@ def carrier_sourcing_flags(spark: SparkSession, root: str) -> DataFrame:
 
 
 def contract_vs_actual_mart(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    s = _src(spark, root)
-    return _publish(spark, "contract_vs_actual_mart", marts_plan.contract_vs_actual_mart(s.tariffs, s.tenders, as_of))
+    return Refresh(spark, root, as_of).publish("contract_vs_actual_mart")
 
 
 # --- carrier tendering -------------------------------------------------------------
 
 
 def carrier_lane_mart(spark: SparkSession, root: str) -> DataFrame:
-    return _publish(spark, "carrier_lane_mart", carrier_plan.carrier_lane_mart(_src(spark, root).tender_summary))
+    return Refresh(spark, root, DEFAULT_AS_OF).publish("carrier_lane_mart")
 
 
 def carrier_shipment_mart(spark: SparkSession, root: str) -> DataFrame:
-    s = _src(spark, root)
-    return _publish(spark, "carrier_shipment_mart",
-                    carrier_plan.carrier_shipment_mart(s.tenders, s.tender_summary, s.locations))
+    return Refresh(spark, root, DEFAULT_AS_OF).publish("carrier_shipment_mart")
 
 
 def tender_acceptance_by_carrier_week(spark: SparkSession, root: str) -> DataFrame:
@@ -280,7 +286,7 @@ def line_shares(spark: SparkSession, root: str) -> DataFrame:
 
 def fill_opportunity(spark: SparkSession, root: str) -> DataFrame:
     s = _src(spark, root)
-    frame = fill_plan.fill_lines(s.delivery_lines, s.truck_plans, s.vehicles, s.tenders, lowest_stage_only=False)
+    frame = fill_plan.fill_lines(s.delivery_lines, s.truck_plans, s.vehicles, s.tenders, listed_origins(s.parameters), lowest_stage_only=False)
     return fill_plan.fill_opportunity(frame).select(
         "shipment_id", "stage", "delivery_id", "item", "load_id", "lane_class",
         "floor_full_amt", "increment_amt", "segment_amt", "last_truck_amt", "cut_amt", "unplanned_amt",
@@ -311,64 +317,53 @@ def allocate_by_share(spark: SparkSession, root: str) -> DataFrame:
 # --- reporting hubs and marts --------------------------------------------------------
 
 
-def _hub(s: Sources) -> DataFrame:
-    return marts_plan.on_time_hub(s.shipment_events, s.reason_overrides, s.locations, s.tenders,
-                                  s.delivery_lines, s.charges)
-
-
 def on_time_hub(spark: SparkSession, root: str) -> DataFrame:
-    return _publish(spark, "on_time_hub", _hub(_src(spark, root)), partition_by=["ship_month"])
+    return Refresh(spark, root, DEFAULT_AS_OF).publish("on_time_hub")
 
 
 def customer_on_time_mart(spark: SparkSession, root: str) -> DataFrame:
-    s = _src(spark, root)
-    return _publish(spark, "customer_on_time_mart", marts_plan.customer_on_time_mart(_hub(s)))
+    return Refresh(spark, root, DEFAULT_AS_OF).publish("customer_on_time_mart")
 
 
 def interplant_on_time_mart(spark: SparkSession, root: str) -> DataFrame:
-    s = _src(spark, root)
-    mart = marts_plan.customer_on_time_mart(_hub(s))
-    return _publish(spark, "interplant_on_time_mart", marts_plan.interplant_on_time_mart(mart))
-
-
-def _fill_hub(s: Sources) -> DataFrame:
-    return marts_plan.fill_hub(s.delivery_lines, s.truck_plans, s.vehicles, s.tenders, s.locations,
-                               order_links=s.order_links)
+    return Refresh(spark, root, DEFAULT_AS_OF).publish("interplant_on_time_mart")
 
 
 def fill_hub(spark: SparkSession, root: str) -> DataFrame:
-    return _publish(spark, "fill_hub", _fill_hub(_src(spark, root)))
+    return Refresh(spark, root, DEFAULT_AS_OF).publish("fill_hub")
 
 
-def _fill_by_load(s: Sources, hub: DataFrame | None = None) -> DataFrame:
-    hub = hub if hub is not None else _fill_hub(s)
-    return marts_plan.fill_by_load_mart(hub, marts_plan.unit_costs(s.tenders, s.charges))
+def fill_by_load_mart(spark: SparkSession, root: str) -> DataFrame:
+    return Refresh(spark, root, DEFAULT_AS_OF).publish("fill_by_load_mart")
 
 
-def fill_by_load_mart(spark: SparkSession, root: str) -> DataFrame:
-    return _publish(spark, "fill_by_load_mart", _fill_by_load(_src(spark, root)))
+def scorecard_by_tender(spark: SparkSession, root: str) -> DataFrame:
+    return Refresh(spark, root, DEFAULT_AS_OF).publish("scorecard_by_tender")
 
 
-def _weekly_inputs(s: Sources):
-    days = marts_plan.summary_week_days(s.tender_summary)
-    delivery = marts_plan.weekly_delivery(s.shipment_events, days)
-    loading = marts_plan.weekly_loading(ontime.loading_on_time_mart(s.shipment_events, with_lane=True), days)
-    fill_w = marts_plan.weekly_fill(_fill_by_load(s), days)
-    return delivery, loading, fill_w
+def scorecard_by_delivery(spark: SparkSession, root: str) -> DataFrame:
+    return Refresh(spark, root, DEFAULT_AS_OF).publish("scorecard_by_delivery")
 
 
-def scorecard_by_tender(spark: SparkSession, root: str) -> DataFrame:
+def hub_stage_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Save the steps behind the on-time hub as tables, and list every column's completeness."""
     s = _src(spark, root)
-    delivery, loading, fill_w = _weekly_inputs(s)
-    return _publish(spark, "scorecard_by_tender",
-                    marts_plan.scorecard_by_tender(s.tender_summary, delivery, loading, fill_w))
+    steps = {
+        "shipment_events_conform": conform_events(s.shipment_events),
+        "stage_appointments": ontime.stage_appointments(s.shipment_events),
+        "arrival_verdicts": ontime.arrival_verdicts(s.shipment_events),
+        "load_profile": ontime.load_profile(s.shipment_events),
+        "final_reason_bucket": ontime.final_reason_bucket(s.shipment_events, s.reason_overrides),
+    }
+    rows = []
+    for name, step in steps.items():
+        _, n, nulls = sinks.snapshot_stage(step, output_location(spark, f"{name}_debug"))
+        rows += [(f"{name}_debug", column, n, missing) for column, missing in nulls.items()]
+    return spark.createDataFrame(rows, "table_name string, column_name string, row_count bigint, null_count bigint")
 
 
-def scorecard_by_delivery(spark: SparkSession, root: str) -> DataFrame:
-    s = _src(spark, root)
-    delivery, loading, fill_w = _weekly_inputs(s)
-    return _publish(spark, "scorecard_by_delivery",
-                    marts_plan.scorecard_by_delivery(s.tender_summary, delivery, loading, fill_w, s.locations))
+def reporting_refresh(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF, run_at: datetime = DEFAULT_RUN_AT) -> DataFrame:
+    return refresh.reporting_refresh(spark, root, as_of, run_at)
 
 
 def late_arrival_risk(spark: SparkSession, root: str) -> DataFrame:
@@ -441,3 +436,7 @@ def tender_stream_weekly_acceptance(spark: SparkSession, root: str) -> DataFrame
 
 def pickup_dwell_by_site(spark: SparkSession, root: str) -> DataFrame:
     return ontime.pickup_dwell_by_site(_src(spark, root).shipment_events)
+
+
+def dock_occupancy_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return ontime.dock_occupancy_by_day(_src(spark, root).shipment_events)

@@ -58,29 +58,32 @@ def join_semi(a: DataFrame, b: DataFrame, on: str | Sequence[str] | Column) -> D
 
 
 def join_membership_flag(a: DataFrame, members: DataFrame, on: str, flag: str) -> DataFrame:
-    """Add a boolean ``flag`` that is true where ``a[on]`` occurs in ``members[on]``."""
-    m = members.select(on).distinct().withColumn(flag, F.lit(True))
+    """Add a boolean ``flag`` that is true where ``a[on]`` occurs in ``members[on]``, which is unique."""
+    m = members.select(on).withColumn(flag, F.lit(True))
     return a.join(m, on, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
-def join_cascade(fact: DataFrame, lookup: DataFrame, lookup_key: str,
-                 probes: Sequence[Column], attrs: Sequence[str], prefix: str = "") -> DataFrame:
-    """Probe one lookup with several keys in order; each attribute takes its own
-    first non-NULL hit.
+def first_hits(rows: DataFrame, keys: Sequence[str], lookup: DataFrame, lookup_key: str,
+               probes: Sequence[Column], attrs: Sequence[str]) -> DataFrame:
+    """Probe one lookup with several keys in order; each attribute takes its own first non-NULL hit.
 
-    ``lookup`` must be unique on ``lookup_key``.  Each probe is one left join,
-    so the fact's row count is kept.
+    ``rows`` are distinct in ``keys``; the result has one row for each of them
+    that any probe finds.  All probes go through one join: a row is sent once
+    per probe with nothing but its keys, and its hits are combined afterwards,
+    so wide rows stay where they are.
     """
-    out = fact
-    hit_cols: dict[str, list[Column]] = {a: [] for a in attrs}
-    for i, probe in enumerate(probes):
-        pk = f"_probe{i}"
-        side = lookup.select(F.col(lookup_key).alias(pk), *[F.col(a).alias(f"_{a}_{i}") for a in attrs])
-        out = out.withColumn(pk, probe).join(side, pk, "left").drop(pk)
-        for a in attrs:
-            hit_cols[a].append(F.col(f"_{a}_{i}"))
-    out = out.withColumns({f"{prefix}{a}": F.coalesce(*cols) for a, cols in hit_cols.items()})
-    return out.drop(*[f"_{a}_{i}" for a in attrs for i in range(len(probes))])
+    tried = rows.select(*keys, F.posexplode(F.array(*probes)).alias("_rank", "_probe")).where("_probe IS NOT NULL")
+    found = tried.join(lookup.select(F.col(lookup_key).alias("_probe"), *attrs), "_probe")
+    first = [F.min(F.when(F.col(a).isNotNull(), F.struct("_rank", F.col(a).alias("v"))))["v"].alias(a) for a in attrs]
+    return found.groupBy(*keys).agg(*first)
+
+
+def join_cascade(fact: DataFrame, keys: Sequence[str], lookup: DataFrame, lookup_key: str,
+                 probes: Sequence[Column], attrs: Sequence[str]) -> DataFrame:
+    """``fact``, which is distinct in ``keys``, with the attributes that :func:`first_hits` finds; a NULL key is a value like any other."""
+    hits = first_hits(fact, keys, lookup, lookup_key, probes, attrs).withColumnsRenamed({key: f"_{key}" for key in keys})
+    same = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys]
+    return fact.join(hits, same, "left").drop(*(f"_{key}" for key in keys))
 
 
 def join_fallback(left: DataFrame, right: DataFrame, key_sets: Sequence[Mapping[str, str]],

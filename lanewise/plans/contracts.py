@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.functions.numbers import annualize
-from lanewise.functions.text import load_key, upper_trimmed
+from lanewise.functions.text import load_key, strip_postal, upper_trimmed
 from lanewise.plans.tenders import accepted_last_rows, distinct_tenders
 
 # Age limit of accepted loads in contract coverage, in days.
@@ -22,6 +22,11 @@ TRAILING_DAYS = 378
 LANE_KEYS = ["origin_zone", "origin_site", "dest_code", "carrier_id", "service"]
 
 
+def postal_code(name: str) -> Column:
+    """A postal code without spaces and hyphens; NULL if nothing is left."""
+    return F.nullif(strip_postal(name), F.lit(""))
+
+
 def _as_date(as_of: date | str):
     return F.lit(str(as_of)).cast("date")
 
@@ -33,31 +38,37 @@ def latest_snapshot(tariffs: DataFrame) -> DataFrame:
     return valid.join(F.broadcast(snap), F.col("report_date") == F.col("_snap")).drop("_snap")
 
 
-def active_tariffs(tariffs: DataFrame, as_of: date | str) -> DataFrame:
+def active_rows(tariffs: DataFrame, as_of: date | str) -> DataFrame:
+    """Active, unexpired rows of the latest snapshot, each once."""
+    return latest_snapshot(tariffs).distinct().where(
+        (upper_trimmed("status") == "ACTIVE")
+        & (F.col("expires").isNull() | (F.col("expires") >= _as_date(as_of)))
+    )
+
+
+def active_tariffs(tariffs: DataFrame, as_of: date | str, with_postal: bool = False) -> DataFrame:
     """Active, unexpired lanes of the latest snapshot with summed awards.
 
     Tariffs that are not yet effective still count.  Per lane, carrier and
     service: awards are summed and text attributes take their greatest value;
-    lanes without an allocation type or profile are dropped.
+    lanes without an allocation type or profile are dropped.  ``with_postal``
+    adds the greatest destination postal code.
     """
-    snap = latest_snapshot(tariffs).distinct()
-    active = snap.where(
-        (upper_trimmed("status") == "ACTIVE")
-        & (F.col("expires").isNull() | (F.col("expires") >= _as_date(as_of)))
-    )
-    out = active.groupBy(*[F.trim(k).alias(k) for k in LANE_KEYS]).agg(
+    out = active_rows(tariffs, as_of).groupBy(*[F.trim(k).alias(k) for k in LANE_KEYS]).agg(
         F.max("report_date").alias("report_date"),
         F.max(F.trim("carrier_name")).alias("carrier_name"),
         F.max(F.trim("rate_code")).alias("rate_code"),
         F.max(F.trim("allocation_type")).alias("allocation_type"),
         F.max(F.trim("allocation_profile")).alias("allocation_profile"),
         F.sum("award").alias("award"),
+        F.max(postal_code("dest_postal")).alias("dest_postal"),
     )
     out = out.where(
         F.col("allocation_type").isNotNull() & (F.col("allocation_type") != "")
         & F.col("allocation_profile").isNotNull() & (F.col("allocation_profile") != "")
     )
-    return out.select("report_date", *LANE_KEYS, "carrier_name", "rate_code", "allocation_type", "allocation_profile", "award")
+    columns = ["report_date", *LANE_KEYS, "carrier_name", "rate_code", "allocation_type", "allocation_profile", "award"]
+    return out.select(*columns, *(["dest_postal"] if with_postal else []))
 
 
 ACTIVE_TARIFFS_SQL = """
@@ -74,13 +85,15 @@ SELECT * FROM g WHERE allocation_type <> '' AND allocation_profile <> ''
 """
 
 
-def accepted_loads(tenders: DataFrame, as_of: date | str, days: int = TRAILING_DAYS) -> DataFrame:
+def accepted_loads(tenders: DataFrame, as_of: date | str, days: int = TRAILING_DAYS, with_premium: bool = False) -> DataFrame:
     """Loads whose last tender event is an acceptance, shipped within ``days`` of ``as_of``.
 
     One row per load, carrier and service among its last rows, with the
     contract destination: the ship-to for customers (digits), else the last
-    four characters (the site number) for interplant loads.
+    four characters (the site number) for interplant loads.  ``with_premium``
+    adds the auction premium paid and the greatest postal code.
     """
+    extra = [F.sum("auction_premium").alias("auction_premium"), F.max(postal_code("postal")).alias("postal_code")] if with_premium else []
     last = accepted_last_rows(distinct_tenders(tenders))
     recent = last.groupBy("load_id").agg(F.max("goods_issue").alias("_gi")).where(
         F.col("_gi") >= F.date_sub(_as_date(as_of), days)
@@ -94,7 +107,7 @@ def accepted_loads(tenders: DataFrame, as_of: date | str, days: int = TRAILING_D
         F.max("goods_issue").alias("goods_issue"),
         F.sum("total").alias("total_cost"),
         F.sum("weekly_award").alias("weekly_award"),
-        F.count(F.lit(1)).alias("tender_rows"),
+        F.count(F.lit(1)).alias("tender_rows"), *extra,
     )
 
 
@@ -134,6 +147,51 @@ def award_gap_rows(active: DataFrame) -> DataFrame:
     return out.withColumn("award_gap", F.col("annual_award") - F.col("lane_award"))
 
 
+def award_by_postal_code(tariffs: DataFrame, tenders: DataFrame, as_of: date | str) -> DataFrame:
+    """Contracted lanes with the loads they carried, one row each.
+
+    ``postal_award`` sums the different annual awards of an origin zone and
+    postal code; equal ones count once.  It is summed from one row per code and
+    award and then joined back, so a postal code with many loads stays cheap.
+    ``annual_premium`` is the load's auction premium over a year of such loads.
+    """
+    lanes = active_tariffs(tariffs, as_of, with_postal=True).withColumn("annual_award", annualize("award", "allocation_type"))
+    loads = accepted_loads(tenders, as_of, with_premium=True).select(
+        "load_id", F.col("origin_zone").alias("_zone"), F.col("contract_dest").alias("_dest"), F.col("carrier_id").alias("_carrier"),
+        F.col("service").alias("_service"), "auction_premium", F.col("postal_code").alias("_postal"))
+    carried = (F.col("origin_zone") == F.col("_zone")) & (F.col("dest_code") == F.col("_dest")) & (
+        F.col("carrier_id") == F.col("_carrier")) & (F.col("service") == F.col("_service"))
+    rows = lanes.join(loads, carried, "left").withColumn("postal_code", F.coalesce("_postal", "dest_postal"))
+    awards = rows.where("postal_code IS NOT NULL").groupBy(F.col("origin_zone").alias("_z"), F.col("postal_code").alias("_p")).agg(
+        F.sum_distinct("annual_award").alias("postal_award"))
+    return rows.join(awards, (F.col("origin_zone") == F.col("_z")) & (F.col("postal_code") == F.col("_p")), "left").select(
+        *LANE_KEYS, "load_id", "postal_code", "annual_award", "postal_award", "auction_premium",
+        annualize("auction_premium", "allocation_type").cast("decimal(38,2)").alias("annual_premium"))
+
+
+AWARD_BY_POSTAL_CODE_SQL = """
+WITH v AS (SELECT DISTINCT * FROM tariffs WHERE report_date = (SELECT max(report_date) FROM tariffs WHERE report_date LIKE '2%')),
+c AS (SELECT trim(origin_zone) origin_zone, trim(origin_site) origin_site, trim(dest_code) dest_code, trim(carrier_id) carrier_id,
+             trim(service) service, upper(max(trim(allocation_type))) period, max(trim(allocation_profile)) profile, sum(award) award,
+             max(nullif(translate(dest_postal, ' -', ''), '')) dest_postal
+      FROM v WHERE upper(trim(status)) = 'ACTIVE' AND (expires IS NULL OR expires >= DATE '2024-12-31') GROUP BY 1, 2, 3, 4, 5),
+lane AS (SELECT *, award * CASE period WHEN 'WEEKLY' THEN 52 WHEN 'DAILY' THEN 365 END annual_award FROM c WHERE period <> '' AND profile <> ''),
+t AS (SELECT *, ltrim(trim(load_id), '0') k, max(event_at) OVER (PARTITION BY ltrim(trim(load_id), '0')) latest FROM (SELECT DISTINCT * FROM tenders)),
+good AS (SELECT k FROM t WHERE event_at = latest GROUP BY k HAVING bool_and(coalesce(upper(trim(event_type)) = 'TENDACC', false))
+         AND max(goods_issue) >= DATE '2024-12-31' - INTERVAL 378 DAY),
+load AS (SELECT k load_id, trim(carrier_id) carrier_id, trim(service) service, max(trim(origin_zone)) origin_zone,
+                max(CASE WHEN regexp_matches(trim(ship_to), '^[0-9]') THEN trim(ship_to) ELSE right(trim(ship_to), 4) END) dest_code,
+                sum(auction_premium) auction_premium, max(nullif(translate(postal, ' -', ''), '')) postal
+         FROM t SEMI JOIN good USING (k) WHERE event_at = latest GROUP BY 1, 2, 3),
+r AS (SELECT lane.*, load_id, auction_premium, coalesce(postal, dest_postal) postal_code
+      FROM lane LEFT JOIN load USING (origin_zone, dest_code, carrier_id, service)),
+p AS (SELECT origin_zone, postal_code, sum(DISTINCT annual_award) postal_award FROM r GROUP BY 1, 2)
+SELECT r.origin_zone, origin_site, dest_code, carrier_id, service, load_id, r.postal_code, annual_award, postal_award, auction_premium,
+       auction_premium * CASE period WHEN 'WEEKLY' THEN 52 WHEN 'DAILY' THEN 365 END annual_premium
+FROM r LEFT JOIN p ON r.origin_zone = p.origin_zone AND r.postal_code = p.postal_code
+"""
+
+
 def uncontracted_loads(accepted: DataFrame, active: DataFrame) -> DataFrame:
     """Accepted loads on a lane, carrier and service with no active contract."""
     a = active.select(

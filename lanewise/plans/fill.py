@@ -8,7 +8,6 @@ line side once and reuses that partitioning for each following join.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.numbers import clamp_min
 from lanewise.functions.text import load_key
-from lanewise.operators.joins import broadcast_if_small, spread_null_key
+from lanewise.operators.joins import broadcast_if_small, join_membership_flag, spread_null_key
 from lanewise.operators.windows import latest_per_key
 from lanewise.plans.tenders import accepted_last_rows, distinct_tenders
 
@@ -254,8 +253,22 @@ def lane_density_by_load(lines: DataFrame, consts: FillConstants = DEFAULTS) ->
     return out.select("load_id", "lane_density", cls.alias("lane_class"))
 
 
+def listed_zones(lines: DataFrame, listed_origins: DataFrame) -> DataFrame:
+    """The origin zones of ``lines`` that are listed, as (origin_zone).
+
+    ``listed_origins`` has (value, whole): a whole zone, or the start of one.
+    Each zone is taken apart into all of its starts, so both kinds are found by
+    one join on equality.
+    """
+    zones = lines.select(F.upper(F.trim("origin_zone")).alias("_zone"), F.trim("origin_zone").alias("origin_zone")).where("_zone <> ''").distinct()
+    starts = zones.withColumn("_length", F.explode(F.sequence(F.lit(1), F.length("_zone")))).select(
+        "origin_zone", F.left("_zone", F.col("_length")).alias("value"), (F.col("_length") == F.length("_zone")).alias("_all"))
+    listed = listed_origins.select(F.upper(F.trim("value")).alias("value"), "whole").where("value <> ''").distinct()
+    return starts.join(broadcast_if_small(listed), "value").where("_all OR NOT whole").select("origin_zone").distinct()
+
+
 def fill_lines(lines: DataFrame, plans: DataFrame, vehicles: DataFrame, tenders: DataFrame,
-               listed_prefixes: Sequence[str] = (), consts: FillConstants = DEFAULTS,
+               listed_origins: DataFrame | None = None, consts: FillConstants = DEFAULTS,
                lowest_stage_only: bool = True, order_links: DataFrame | None = None) -> DataFrame:
     """Distinct delivery lines (of each load's lowest stage) with every per-load
     input of the fill model attached: plan quantities, capacity, density,
@@ -340,10 +353,9 @@ def fill_lines(lines: DataFrame, plans: DataFrame, vehicles: DataFrame, tenders:
     dl = dl.drop(*[c for c in dl.columns if c.startswith("_")])
     out = dl.join(lane_density_by_load(lines, consts), "load_id", "left").join(load_costs(tenders), "load_id", "left")
     out = out.withColumn("fill_freight_class", fill_freight_class(F.col("ship_to"), F.col("freight_code")))
-    listed = F.lit(False)
-    for p in listed_prefixes:
-        listed = listed | F.coalesce(F.col("origin_zone").startswith(p), F.lit(False))
-    return out.withColumn("listed_origin", listed)
+    if listed_origins is None:
+        return out.withColumn("listed_origin", F.lit(False))
+    return join_membership_flag(out, broadcast_if_small(listed_zones(lines, listed_origins)), "origin_zone", "listed_origin")
 
 
 def fill_opportunity(frame: DataFrame, consts: FillConstants = DEFAULTS) -> DataFrame:

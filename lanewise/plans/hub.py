@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from lanewise.functions.dates import month_start
 from lanewise.functions.numbers import bin_values
 from lanewise.functions.text import canonical_name, is_missing, is_present_id, load_key, upper_trimmed
-from lanewise.operators.joins import broadcast_if_small
+from lanewise.operators.joins import broadcast_if_small, first_hits
 from lanewise.plans.events import arrival_verdict, freight_class
-from lanewise.plans.ontime import PROFILE_DEADLINES, override_lookup
+from lanewise.plans.ontime import PROFILE_DEADLINES, override_lookup, override_probes
 from lanewise.plans.tenders import distinct_tenders
 from lanewise.sources.tables import current_rows
 
@@ -120,20 +120,26 @@ def _with_stage_facts(ev: DataFrame) -> DataFrame:
     })
 
 
-def _with_order_facts(ev: DataFrame, overrides: DataFrame) -> DataFrame:
+def load_overrides(events: DataFrame, overrides: DataFrame) -> DataFrame:
+    """Per load, the manual bucket and reason of each of its orders that has one, as a map.
+
+    The lookup meets the distinct pairs of order and load only, never whole events.
+    """
+    pairs = events.where(is_present_id("shipment_id")).select(F.trim("order_id").alias("order_id"), load_key("shipment_id").alias("load_id")).distinct()
+    hits = first_hits(pairs, ["order_id", "load_id"], override_lookup(overrides), "match_key", override_probes(), ["bucket", "reason"])
+    entry = F.struct(F.coalesce("order_id", F.lit("")), F.struct("bucket", "reason"))
+    return hits.groupBy("load_id").agg(F.map_from_entries(F.collect_list(entry)).alias("_overrides"))
+
+
+def _with_order_facts(ev: DataFrame, by_load: DataFrame) -> DataFrame:
     t_o = F.max("event_at").over(_by("order_id"))
     ev = ev.withColumn("_o_last", F.col("event_at") == t_o)
     ev = ev.withColumn("original_bucket", F.max(F.when(F.col("_o_last"), F.trim("reason_bucket"))).over(_by("order_id")))
-    lk = broadcast_if_small(override_lookup(overrides).select("match_key", "bucket", "reason"))
-    padded = F.when(F.length("load_id") < 10, F.lpad("load_id", 10, "0")).otherwise(F.col("load_id"))
-    probes = [F.concat(F.col("order_id"), padded), F.col("order_id"), padded]
-    for i, probe in enumerate(probes):
-        side = lk.select(F.col("match_key").alias(f"_k{i}"), F.col("bucket").alias(f"_b{i}"), F.col("reason").alias(f"_r{i}"))
-        ev = ev.withColumn(f"_k{i}", probe).join(side, f"_k{i}", "left")
-    return ev.withColumns({
-        "override_bucket": F.coalesce("_b0", "_b1", "_b2"),
-        "override_reason": F.coalesce("_r0", "_r1", "_r2"),
-        "final_bucket": F.coalesce("_b0", "_b1", "_b2", "original_bucket"),
+    override = F.try_element_at("_overrides", F.coalesce("order_id", F.lit("")))
+    return ev.join(by_load, "load_id", "left").withColumns({
+        "override_bucket": override["bucket"],
+        "override_reason": override["reason"],
+        "final_bucket": F.coalesce(override["bucket"], "original_bucket"),
     })
 
 
@@ -216,20 +222,20 @@ def reporting_channel(df: DataFrame, domestic_country: str = "US") -> DataFrame:
     )
 
 
-def apply_exemptions(df: DataFrame, exemptions: DataFrame | None) -> DataFrame:
-    """Final bucket 'On Time' for exempt customers, or exempt customer and
-    carrier pairs (``exemptions`` has ``customer`` and an optional
-    ``carrier_id``; NULL carrier exempts every carrier of the customer)."""
-    if exemptions is None:
-        return df
-    ex = exemptions.select(F.trim("customer").alias("_xc"), F.trim("carrier_id").alias("_xk")).distinct()
-    any_carrier = ex.where(F.col("_xk").isNull()).select("_xc").withColumn("_x1", F.lit(True))
-    pairs = ex.where(F.col("_xk").isNotNull()).withColumn("_x2", F.lit(True))
-    out = df.join(broadcast_if_small(any_carrier), df["customer"] == F.col("_xc"), "left").drop("_xc")
-    out = out.join(broadcast_if_small(pairs), (out["customer"] == F.col("_xc")) & (out["carrier_id"] == F.col("_xk")), "left")
-    exempt = F.coalesce(F.col("_x1"), F.col("_x2"), F.lit(False))
+def apply_exemptions(df: DataFrame, exemptions: DataFrame) -> DataFrame:
+    """Final bucket 'On Time' for exempt ship-tos.
+
+    ``exemptions`` has (ship_to, carrier_id); a row without a carrier exempts
+    the ship-to whatever the carrier.  They are reduced to one row per ship-to,
+    so one join decides both kinds and keeps the number of rows.
+    """
+    carrier = F.nullif(F.trim("carrier_id"), F.lit(""))
+    per_ship_to = exemptions.groupBy(F.trim("ship_to").alias("_ship_to")).agg(
+        F.bool_or(carrier.isNull()).alias("_any"), F.collect_set(carrier).alias("_carriers"))
+    out = df.join(broadcast_if_small(per_ship_to), F.trim("ship_to") == F.col("_ship_to"), "left")
+    exempt = F.col("_any") | F.array_contains("_carriers", F.trim("carrier_id"))
     return out.withColumn("final_bucket", F.when(exempt, F.lit(ON_TIME)).otherwise(F.col("final_bucket"))).drop(
-        "_xc", "_xk", "_x1", "_x2")
+        "_ship_to", "_any", "_carriers")
 
 
 def counting_units(df: DataFrame, load_unit_customers: list[str] | tuple[str, ...] = ()) -> DataFrame:
@@ -260,7 +266,7 @@ def on_time_hub(events: DataFrame, overrides: DataFrame, locations: DataFrame, t
         "order_id": F.trim("order_id"), "carrier_id": F.trim("carrier_id"), "service": F.trim("service"),
     })
     ev = _with_stage_facts(ev)
-    ev = _with_order_facts(ev, overrides)
+    ev = _with_order_facts(ev, load_overrides(events, overrides))
     ev = _with_load_facts(ev)
     ev = ev.withColumns({
         "ship_to": F.trim("ship_to"), "ship_point": F.trim("ship_point"), "event_type": upper_trimmed("event_type"),
@@ -283,7 +289,8 @@ def on_time_hub(events: DataFrame, overrides: DataFrame, locations: DataFrame, t
         "key_account": F.coalesce("key_account", F.lit(False)),
         "parent_carrier_name": F.when(primary, F.trim("carrier_name")),
     }).drop("primary_by_carrier")
-    hub = apply_exemptions(hub, exemptions)
+    if exemptions is not None:
+        hub = apply_exemptions(hub, exemptions)
     return counting_units(reporting_channel(lane_endpoints(hub)), load_unit_customers)
 
 
@@ -347,7 +354,7 @@ def customer_on_time_mart(hub: DataFrame) -> DataFrame:
         F.max("parent_carrier_name").alias("parent_carrier_name"),
         F.max("business_unit").alias("business_unit"),
         F.max("customer").alias("customer"),
-        F.max(F.concat_ws(" - ", "lane_origin", "lane_destination")).alias("lane_label"),
+        F.max(F.concat("lane_origin", F.lit(" - "), "lane_destination")).alias("lane_label"),
         F.max("reporting_channel").alias("reporting_channel"),
         F.max("measurable_unit").alias("measurable_unit"),
         F.max("on_time_unit").alias("on_time_unit"),

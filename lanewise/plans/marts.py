@@ -38,7 +38,6 @@ __all__ = [
     "on_time_hub", "customer_on_time_mart", "interplant_on_time_mart", "fill_hub", "fill_by_load_mart",
     "unit_costs", "customer_hierarchy", "contract_vs_actual_mart", "summary_week_days", "weekly_delivery",
     "weekly_loading", "weekly_fill", "scorecard_by_tender", "scorecard_by_delivery", "tender_business_units",
-    "vehicle_parameters",
 ]
 
 
@@ -59,13 +58,13 @@ def customer_hierarchy(tenders: DataFrame) -> DataFrame:
 
 
 def fill_hub(lines: DataFrame, plans: DataFrame, vehicles: DataFrame, tenders: DataFrame,
-             locations: DataFrame, listed_prefixes=(), consts: fill.FillConstants = fill.DEFAULTS,
+             locations: DataFrame, listed_origins: DataFrame | None = None, consts: fill.FillConstants = fill.DEFAULTS,
              order_links: DataFrame | None = None) -> DataFrame:
     """Distinct delivery lines of each load's lowest stage with plan, capacity,
     density, shares, space loss, fill buckets, allocation, costs, customer
     hierarchy and key-account flag.  Only loads with a positive priority
     (a known load builder plan or shipped quantity) are meaningful; lines are kept whole."""
-    frame = fill.fill_lines(lines, plans, vehicles, tenders, listed_prefixes, consts, lowest_stage_only=True,
+    frame = fill.fill_lines(lines, plans, vehicles, tenders, listed_origins, consts, lowest_stage_only=True,
                             order_links=order_links)
     frame = fill.fill_opportunity(frame, consts)
     frame = fill.space_loss(frame, consts)
@@ -88,26 +87,11 @@ FILL_MAX_COLUMNS = [
 ]
 
 
-def unit_costs(tenders: DataFrame, charges: DataFrame) -> DataFrame:
-    """Cost per load and business unit: the load's charged total spread over its
-    business units by their tendered unit counts.
-
-    Built with Spark from the tender and charge tables, since no separate
-    business-unit cost table is delivered.
-    """
-    t = distinct_tenders(tenders).groupBy("load_id").agg(*[F.max(c).alias(c) for c in BU_COLUMNS])
-    units = unpivot_columns(t, ["load_id"], BU_COLUMNS, "bu_col", "units").withColumn(
-        "business_unit", F.upper(F.substring("bu_col", 1, 4))
-    ).drop("bu_col")
-    total_units = units.groupBy("load_id").agg(F.sum("units").alias("_tu"))
-    from lanewise.plans.charges import load_charge_totals
-
-    cost = load_charge_totals(charges)
-    out = units.join(total_units, "load_id").join(cost, "load_id", "left")
-    return out.select(
-        "load_id", "business_unit", "units",
-        F.when(F.col("_tu") != 0, F.col("charged") * F.col("units") / F.col("_tu")).cast("decimal(18,2)").alias("unit_cost"),
-    )
+def unit_costs(costs: DataFrame) -> DataFrame:
+    """Booked units and cost per load and business unit; repeated rows count once."""
+    return costs.distinct().groupBy(load_key("load_id").alias("load_id"), upper_trimmed("business_unit").alias("business_unit")).agg(
+        F.sum("units").alias("units"), F.sum("total_cost").alias("unit_cost"), F.max("step_factor").alias("step_factor"),
+        F.max("distance").alias("distance"))
 
 
 def fill_by_load_mart(hub: DataFrame, costs: DataFrame) -> DataFrame:
@@ -314,12 +298,6 @@ def tender_business_units(tenders: DataFrame) -> DataFrame:
                            [c[:4].upper() for c in BU_COLUMNS], "business_unit", "units")
 
 
-def vehicle_parameters(vehicles: DataFrame) -> DataFrame:
-    """Vehicle capacities as name/value parameter rows grouped by truck type."""
-    v = vehicles.select(F.trim("truck_type").alias("group"), "max_weight", "inner_length", "inner_width", "inner_height")
-    return unpivot_columns(v, ["group"], ["max_weight", "inner_length", "inner_width", "inner_height"], "name", "value")
-
-
 UNPIVOT_BUSINESS_UNITS_SQL = """
 SELECT regexp_replace(trim(load_id), '^0+', '') AS load_id, upper(trim(event_type)) AS event_type, event_at,
        trim(carrier_id) AS carrier_id, upper(substr(bu, 1, 4)) AS business_unit, units

@@ -9,11 +9,12 @@ those groupings shuffle only small, partially aggregated rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.functions.dates import month_start, week_start
 from lanewise.functions.text import is_missing, load_key, upper_trimmed
+from lanewise.operators.joins import join_cascade
 from lanewise.operators.relational import date_spine
 from lanewise.plans.events import freight_class, stage_verdicts, with_load_key
 
@@ -309,13 +310,17 @@ def override_lookup(overrides: DataFrame) -> DataFrame:
     return ov.groupBy("match_key").agg(*[latest(c).alias(c) for c in ("bucket", "reason", "arrival_reason")])
 
 
+def override_probes() -> list[Column]:
+    """The keys under which an order's load may have an override, the most precise first."""
+    padded = F.when(F.length("load_id") < 10, F.lpad("load_id", 10, "0")).otherwise(F.col("load_id"))
+    return [F.concat(F.col("order_id"), padded), F.col("order_id"), padded]
+
+
 def final_reason_bucket(events: DataFrame, overrides: DataFrame) -> DataFrame:
     """Final on-time reason bucket per order and load.
 
     The manual override is probed by order plus zero-padded load, then by order,
     then by load; bucket and reason each take their first hit independently.
-    The override table is small and unique per key after
-    :func:`override_lookup`, so the three probes are broadcast-sized joins.
     """
     ev = with_load_key(events).select(
         F.trim("order_id").alias("order_id"), "load_id", "event_at", F.trim("reason_bucket").alias("bucket")
@@ -324,18 +329,10 @@ def final_reason_bucket(events: DataFrame, overrides: DataFrame) -> DataFrame:
     pairs = ev.groupBy("order_id", "load_id").agg(
         F.max(F.struct(F.col("event_at"), F.col("bucket"))).getField("bucket").alias("original_bucket")
     )
-    lk = override_lookup(overrides).select("match_key", "bucket", "reason")
-    padded = F.when(F.length("load_id") < 10, F.lpad("load_id", 10, "0")).otherwise(F.col("load_id"))
-    probes = [F.concat(F.col("order_id"), padded), F.col("order_id"), padded]
-    out = pairs
-    for i, probe in enumerate(probes):
-        side = lk.select(F.col("match_key").alias(f"_k{i}"), F.col("bucket").alias(f"_b{i}"), F.col("reason").alias(f"_r{i}"))
-        out = out.withColumn(f"_k{i}", probe).join(side, f"_k{i}", "left")
+    out = join_cascade(pairs, ["order_id", "load_id"], override_lookup(overrides), "match_key", override_probes(), ["bucket", "reason"])
     return out.select(
-        "order_id", "load_id", "original_bucket",
-        F.coalesce("_b0", "_b1", "_b2").alias("override_bucket"),
-        F.coalesce("_r0", "_r1", "_r2").alias("override_reason"),
-        F.coalesce("_b0", "_b1", "_b2", "original_bucket").alias("final_bucket"),
+        "order_id", "load_id", "original_bucket", F.col("bucket").alias("override_bucket"), F.col("reason").alias("override_reason"),
+        F.coalesce("bucket", "original_bucket").alias("final_bucket"),
     )
 
 
@@ -744,3 +741,40 @@ SELECT ship_point, month, count(*) AS loads, avg(hours)::DOUBLE AS avg_hours, me
        max(hours)::DOUBLE AS max_hours
 FROM d WHERE hours >= 0 GROUP BY ALL
 """
+
+
+def dock_occupancy_by_day(events: DataFrame) -> DataFrame:
+    """Trucks at each shipping point per calendar day: how many came by or stayed, and the most at one moment.
+
+    A truck stands there from its load's first stage-one check-in until just
+    before its last check-out.  Stays are cut at midnight, and each site's day
+    is counted by itself, so a busy site's years never meet in one task.
+    """
+    event = upper_trimmed("event_type")
+    stays = with_load_key(events).where(F.col("stage") == 1).groupBy("load_id", F.trim("ship_point").alias("ship_point")).agg(
+        F.min(F.when(event == "PICKCI", F.col("event_at"))).alias("begin"),
+        F.max(F.when(event == "PICKCO", F.col("event_at"))).alias("end")).where("end > begin")
+    last_day = F.to_date(F.col("end") - F.expr("INTERVAL 1 MICROSECOND"))
+    days = stays.withColumn("day", F.explode(F.sequence(F.to_date("begin"), last_day)))
+    midnight, next_midnight = (F.col(name).cast("timestamp_ntz") for name in ("day", "next_day"))
+    days = days.withColumn("next_day", F.date_add("day", 1))
+    arrives = F.struct(F.greatest("begin", midnight).alias("at"), F.lit(1).alias("change"))
+    leaves = F.when(F.col("end") < next_midnight, F.struct(F.col("end").alias("at"), F.lit(-1).alias("change")))
+    changes = days.select("ship_point", "day", F.explode(F.array_compact(F.array(arrives, leaves))).alias("c")).groupBy(
+        "ship_point", "day", "c.at").agg(F.sum("c.change").alias("change"), F.count_if(F.col("c.change") > 0).alias("arrived"))
+    so_far = Window.partitionBy("ship_point", "day").orderBy("at")
+    present = changes.withColumn("present", F.sum("change").over(so_far))
+    return present.groupBy("ship_point", "day").agg(
+        F.sum("arrived").alias("trucks"), F.max("present").alias("peak_trucks"),
+        F.min_by("at", F.struct(-F.col("present"), "at")).alias("peak_at"))
+
+
+DOCK_OCCUPANCY_BY_DAY_SQL = """
+WITH s AS (SELECT ltrim(trim(shipment_id), '0') load_id, trim(ship_point) ship_point,
+                  min(event_at) FILTER (upper(trim(event_type)) = 'PICKCI') a, max(event_at) FILTER (upper(trim(event_type)) = 'PICKCO') b
+           FROM shipment_events WHERE stage = 1 GROUP BY 1, 2 HAVING b > a),
+     d AS (SELECT ship_point, CAST(unnest(generate_series(date_trunc('day', a), b - INTERVAL 1 MICROSECOND, INTERVAL 1 DAY)) AS date) AS day, a, b FROM s),
+     c AS (SELECT ship_point, day, greatest(a, CAST(day AS timestamp)) a, b FROM d),
+     n AS (SELECT m.ship_point, m.day, m.a, (SELECT count(*) FROM c o WHERE o.ship_point = m.ship_point AND o.day = m.day AND o.a <= m.a AND o.b > m.a) n FROM c m)
+SELECT ship_point, day, count(*) trucks, max(n) peak_trucks, min_by(a, (-n, a)) peak_at FROM n GROUP BY 1, 2
+"""

@@ -70,6 +70,19 @@ def parameter_rows(params: DataFrame, group: str | None = None,
     )
 
 
+def listed_origins(params: DataFrame) -> DataFrame:
+    """Origins whose fill is judged by what shipped, as (value, whole): whole zones, and starts of zones."""
+    rows = parameter_rows(params, group_col="param_group").where(F.col("group").isin("LISTED_ZONE", "LISTED_PREFIX"))
+    return rows.select("value", (F.col("group") == "LISTED_ZONE").alias("whole"))
+
+
+def files_state(spark: SparkSession, root: str, names: list[str]) -> str:
+    """A text that changes when a file behind one of the source tables does; no content is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load([table_path(root, name) for name in names])
+    state = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{root.rstrip('/')}:{state[0]}:{state[1]}"
+
+
 CURRENT_LOCATIONS_SQL = """
 SELECT location_id, version, kind, name, state, postal, site, channel_id, channel_name, key_account
 FROM locations WHERE upper(trim(is_current)) = 'Y'

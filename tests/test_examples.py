@@ -121,12 +121,12 @@ def test_award_gap_counts_equal_awards_once(spark):
 
 
 def test_join_cascade_takes_each_attribute_from_first_hit(spark):
-    fact = spark.createDataFrame([("O1", "L1")], "order_id string, load_id string")
-    lookup = spark.createDataFrame([("O1L1", "Late", None), ("O1", "Carrier", "weather")],
+    fact = spark.createDataFrame([("O1", "L1"), (None, "L1"), ("O2", "L2")], "order_id string, load_id string")
+    lookup = spark.createDataFrame([("O1L1", "Late", None), ("O1", "Carrier", "weather"), ("L1", None, "load")],
                                    "match_key string, bucket string, reason string")
-    out = join_cascade(fact, lookup, "match_key", [F.concat("order_id", "load_id"), F.col("order_id"), F.col("load_id")],
-                       ["bucket", "reason"]).collect()[0]
-    assert (out["bucket"], out["reason"]) == ("Late", "weather")
+    out = join_cascade(fact, ["order_id", "load_id"], lookup, "match_key",
+                       [F.concat("order_id", "load_id"), F.col("order_id"), F.col("load_id")], ["bucket", "reason"]).collect()
+    assert {r["order_id"]: (r["bucket"], r["reason"]) for r in out} == {"O1": ("Late", "weather"), None: (None, "load"), "O2": (None, None)}
 
 
 FILL_BASE = dict(
@@ -168,12 +168,14 @@ def test_exemptions_and_counting_units(spark):
     from lanewise.plans import hub
 
     rows = spark.createDataFrame(
-        [("L1", "PO1", "Shop A", "K1", "Late", "Y"),     # exempt customer: on time
-         ("L2", "PO2", "Shop B", "K2", "Late", "Y"),     # exempt only with carrier K9: stays late
-         ("L3", "PO3", "Shop C", "K3", "On Time", "Y"),  # overridden to on time: on time only
-         ("L4", "PO4", "Shop C", "K3", "Late", "N")],    # not measurable: no unit
-        "load_id string, purchase_order string, customer string, carrier_id string, final_bucket string, measurable string")
-    ex = spark.createDataFrame([("Shop A", None), ("Shop B", "K9")], "customer string, carrier_id string")
+        [("L1", "PO1", "Shop A", "1", "K1", "Late", "Y"),     # exempt ship-to: on time
+         ("L2", "PO2", "Shop B", "2", "K2", "Late", "Y"),     # exempt only with carriers K8 and K9: stays late
+         ("L3", "PO3", "Shop C", "3", "K3", "On Time", "Y"),  # overridden to on time: on time only
+         ("L4", "PO4", "Shop C", "3", "K3", "Late", "N"),     # not measurable: no unit
+         ("L5", "PO5", "Shop B", "2 ", "K9", None, "Y"),      # exempt with this carrier
+         ("L6", "PO6", "Shop D", None, "K9", "Late", "Y")],   # no ship-to: never exempt
+        "load_id string, purchase_order string, customer string, ship_to string, carrier_id string, final_bucket string, measurable string")
+    ex = spark.createDataFrame([("1", None), ("1", "K7"), ("2", "K9 "), ("2", "K9 "), ("2", "K8"), (None, None)], "ship_to string, carrier_id string")
     out = hub.counting_units(hub.apply_exemptions(rows, ex), load_unit_customers=("Shop C",))
     got = {r["load_id"]: (r["final_bucket"], r["measurable_unit"], r["on_time_unit"], r["late_unit"]) for r in out.collect()}
     assert got == {
@@ -181,6 +183,8 @@ def test_exemptions_and_counting_units(spark):
         "L2": ("Late", "PO2", None, "PO2"),
         "L3": ("On Time", "L3", "L3", None),
         "L4": ("Late", None, None, None),
+        "L5": ("On Time", "PO5", "PO5", None),
+        "L6": ("Late", "PO6", None, "PO6"),
     }
 
 

@@ -65,10 +65,29 @@ def test_mart_rates_match_reports(built):
     assert bad.count() == 0
 
 
-def test_hub_shuffles_events_once(spark, data_root):
+def exchanges(plan):
+    """All exchanges of a physical plan, each with the names of the columns it moves."""
+    plan = plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan
+    if plan.nodeName() == "Exchange":
+        yield {plan.output().apply(i).name() for i in range(plan.output().size())}
+    for i in range(plan.children().size()):
+        yield from exchanges(plan.children().apply(i))
+
+
+def test_hub_moves_whole_events_for_their_load_only(spark, data_root, monkeypatch):
+    """Without broadcasts, whole events are dealt out to remove repeats and by load, and never again."""
+    monkeypatch.setattr(hub, "broadcast_if_small", lambda df: df)
     s = Sources(spark, f"{data_root}/odd")
-    h = hub.on_time_hub(s.shipment_events, s.reason_overrides, s.locations, s.tenders, s.delivery_lines, s.charges)
-    plan = h._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("shipment_events.parquet") == 1
-    assert plan.count("REPARTITION_BY_COL") == 1
-    assert "CartesianProduct" not in plan and "BatchEvalPython" not in plan
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = hub.events_by_load(s.shipment_events)
+        facts = hub._with_load_facts(hub._with_order_facts(hub._with_stage_facts(rows), hub.load_overrides(s.shipment_events, s.reason_overrides)))
+        plan = facts._jdf.queryExecution().executedPlan()
+        text = plan.toString()
+        moved = [columns for columns in exchanges(plan) if "delay_reason" in columns]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert len(moved) == 2
+    assert text.count("REPARTITION_BY_COL") == 1
+    assert "CartesianProduct" not in text and "BatchEvalPython" not in text

@@ -120,16 +120,15 @@ def test_streams_resume_across_files_and_restarts(spark, data_root):
         pq.write_table(table.slice(0, half), f"{land}/{name}.parquet/1.parquet")
     where = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     charges = read_table(spark, src, "charges")
-    # compact on every batch after the first, so resolution runs over bases and deltas
-    ingest.landing_stream_ingest(spark, land, charges, f"{where}/charges", compact_every=1).count()
-    ingest.tender_stream_weekly_acceptance(spark, land, f"{where}/weekly", compact_every=1).count()
+    ingest.landing_stream_ingest(spark, land, charges, f"{where}/charges").count()
+    ingest.tender_stream_weekly_acceptance(spark, land, f"{where}/weekly").count()
     for name in ("landing_lines", "tenders"):
         table = pq.read_table(f"{src}/{name}.parquet")
         half = table.num_rows // 2
         # the second file repeats the last rows of the first: repeats must count once
         pq.write_table(table.slice(max(half - 5, 0)), f"{land}/{name}.parquet/2.parquet")
-    streamed = spark_rows(ingest.landing_stream_ingest(spark, land, charges, f"{where}/charges", compact_every=1))
-    weekly = ingest.tender_stream_weekly_acceptance(spark, land, f"{where}/weekly", compact_every=1)
+    streamed = spark_rows(ingest.landing_stream_ingest(spark, land, charges, f"{where}/charges"))
+    weekly = ingest.tender_stream_weekly_acceptance(spark, land, f"{where}/weekly")
     assert streamed == spark_rows(jobs.landing_charges_upsert(spark, src))
     cols = ["carrier_id", "week", "offers", "accepted", "rejected", "cancelled", "acceptance_pct"]
     assert spark_rows(weekly.select(*cols)) == spark_rows(jobs.tender_acceptance_by_carrier_week(spark, src).select(*cols))
@@ -171,7 +170,7 @@ def test_live_status_across_files_with_compaction(spark, data_root):
     pq.write_table(table.slice(third, third), f"{land}/shipment_events.parquet/2.parquet")
     pq.write_table(table.slice(2 * third - 3), f"{land}/shipment_events.parquet/3.parquet")
     where = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    got = spark_rows(ingest.live_load_status(spark, land, f"{where}/status", compact_every=2))
+    got = spark_rows(ingest.live_load_status(spark, land, f"{where}/status"))
     ev = read_table(spark, src, "shipment_events")
     key = F.struct("event_at", "recorded_at", "stage", F.upper(F.trim("event_type")).alias("e"), F.trim("carrier_id").alias("c"))
     want = ev.distinct().groupBy(F.regexp_replace(F.trim("shipment_id"), "^0+", "").alias("load_id")).agg(

@@ -40,7 +40,7 @@ def test_fill_roll_up_conserves_line_sums(spark, data_root):
 
     s = Sources(spark, f"{data_root}/sf0.01")
     hub = marts.fill_hub(s.delivery_lines, s.truck_plans, s.vehicles, s.tenders, s.locations).cache()
-    by_load = marts.fill_by_load_mart(hub, marts.unit_costs(s.tenders, s.charges))
+    by_load = marts.fill_by_load_mart(hub, marts.unit_costs(s.unit_costs))
     cols = ["gross_weight", "fill_opportunity_amt", "alloc_shipped_weight"]
     a = hub.agg(*[F.sum(c).alias(c) for c in cols]).first()
     b = by_load.agg(*[F.sum(c).alias(c) for c in cols]).first()

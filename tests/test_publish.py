@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lanewise import jobs
+from lanewise.session import output_location
 from lanewise.sources import sinks
 from lanewise.sources.codemap import append_code_map, service_code_pairs
 from lanewise.sources.tables import Sources, current_locations, parameter_rows
@@ -63,3 +64,20 @@ def test_code_map_keeps_each_pair_once(spark):
     more = spark.createDataFrame([("RR", "rail"), ("TL", "truck")], "service string, mode string")
     rows = [tuple(r) for r in append_code_map(spark, service_code_pairs(more), where).collect()]
     assert len(rows) == 4 and set(rows) == first | {("RR", "Rail")}
+
+
+def test_snapshot_counts_rows_and_nulls_as_it_writes(spark):
+    where = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
+    rows = spark.createDataFrame([(1, None), (2, ""), (None, None)], "`id.x` int, v string").repartition(3)
+    for frame, n, nulls in ((rows, 3, {"id.x": 1, "v": 2}), (rows.where("v = 'none'"), 0, {"id.x": 0, "v": 0}), (rows.limit(0), 0, {"id.x": 0, "v": 0})):
+        table, found, missing = sinks.snapshot_stage(frame, where)
+        assert (table.count(), found, missing) == (n, n, nulls)
+        assert sinks.read_published(spark, where).count() == n
+
+
+def test_stage_snapshots_count_what_is_saved(spark, data_root):
+    rows = jobs.hub_stage_snapshots(spark, f"{data_root}/odd").collect()
+    assert len({r.table_name for r in rows}) == 5
+    for r in rows:
+        table = sinks.read_published(spark, output_location(spark, r.table_name))
+        assert (r.row_count, r.null_count) == (table.count(), table.where(table[r.column_name].isNull()).count())
