@@ -23,7 +23,7 @@ from lanewise.llm.scratch import stored
 from lanewise.llm.words import mix, pieces, run_hashes, utf8
 
 # Pieces of text of a group that a task may hold at once.
-MOST_IN_GROUP = 20_000
+MOST_IN_GROUP = 100_000
 # Bytes whose suffixes are put in order at once.
 SORTED_BYTES = 1 << 20
 # Bytes of text that are taken apart at once: few enough to stay in a processor's cache.
@@ -120,30 +120,55 @@ def cut_pieces(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
             yield pa.record_batch({"group": prints.view(np.int64), "row": row(single), "place": place(single), "text": pa.nulls(len(single), pa.binary())})
 
 
-def order_groups(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Where strings repeat, from rows of which each group's come one after another."""
-    held, size, last = [], 0, None
-
-    def runs() -> pa.RecordBatch:
-        texts = [text for _, _, text in held]
-        borders = np.concatenate([[0], np.cumsum([len(text) for text in texts])]).astype(np.int64)
-        found = repeated_starts(np.frombuffer(b"".join(texts), np.uint8), borders, length)
-        # A text's last places start no string, so runs end before the next text.
-        edges = np.flatnonzero(np.diff(np.concatenate([[False], found, [False]])))
-        first, n = edges[::2], edges[1::2] - edges[::2]
-        text = np.searchsorted(borders, first, side="right") - 1
-        rows, places = (np.array([row[i] for row in held], np.int64) for i in (0, 1))
-        return pa.record_batch({"row": rows[text], "place": places[text] + first - borders[text], "n": n})
+def copied_starts(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' borders, and whether the string at each place stands at another one too.
+
+    Strings of more text than a task may put in order are compared by fingerprint.
+    """
+    borders = np.concatenate([[0], np.cumsum([len(text) for text in texts])]).astype(np.int64)
+    if borders[-1] <= 4 * SORTED_BYTES:
+        return borders, repeated_starts(np.frombuffer(b"".join(texts), np.uint8), borders, length)
+    prints, places = [], []
+    for text, start in zip(texts, borders.tolist()):
+        at = np.arange(max(0, len(text) - length + 1))
+        prints.append(run_hashes(np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1), at, at + length))
+        places.append(at + start)
+    _, which, times = np.unique(np.concatenate(prints), return_inverse=True, return_counts=True)
+    found = np.zeros(borders[-1], bool)
+    found[np.concatenate(places)] = times[which] > 1
+    return borders, found
+
+
+def copied_runs(held: list[tuple[int, int, int]], texts: list[bytes], length: int) -> pa.RecordBatch:
+    """Runs of repeated strings in pieces (row, place, number of its text); equal pieces are looked at once."""
+    rows, places, which = np.array(held, np.int64).T
+    borders, found = copied_starts(texts, length)
+    for text in np.flatnonzero(np.bincount(which) > 1):
+        found[borders[text] : borders[text + 1] - length + 1] = True
+    # A text's last places start no string, so runs end before the next text.
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], found, [False]])))
+    first, n = edges[::2], edges[1::2] - edges[::2]
+    low, high = np.searchsorted(first, borders[which]), np.searchsorted(first, borders[which + 1])
+    piece = np.repeat(np.arange(len(which)), high - low)
+    run = np.arange(len(piece)) - np.repeat(np.cumsum(high - low) - high, high - low)
+    return pa.record_batch({"row": rows[piece], "place": places[piece] + first[run] - borders[which[piece]], "n": n[run]})
 
+
+def order_groups(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Where strings repeat, from pieces of which each group's come one after another."""
+    held, texts, size, last = [], {}, 0, None
     for batch in batches:
-        for group, *row in zip(*(batch.column(name).to_pylist() for name in ("group", "row", "place", "text"))):
+        for group, row, place, text in zip(*(batch.column(name).to_pylist() for name in ("group", "row", "place", "text"))):
             if size > SORTED_BYTES and group != last:
-                yield runs()
-                held, size = [], 0
-            held.append(row)
-            size, last = size + len(row[2]), group
+                yield copied_runs(held, list(texts), length)
+                held, texts, size = [], {}, 0
+            if text not in texts:
+                texts[text] = len(texts)
+                size += len(text)
+            held.append((row, place, texts[text]))
+            last = group
     if held:
-        yield runs()
+        yield copied_runs(held, list(texts), length)
 
 
 def cut_texts(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 
+from lanewise.llm import copied_bytes
 from lanewise.llm.copied_bytes import remove_copied_bytes
 from lanewise.llm.parsing import repeated_starts
 
@@ -47,6 +48,14 @@ def test_same_bytes_go_as_in_a_search_over_all_strings(spark):
         assert found == brute_force(rows, length), (length, most)
 
 
+def test_same_bytes_go_where_a_group_is_too_large_to_order(spark, monkeypatch):
+    texts = [(t or "").encode() for t in corpus(random.Random(4))]
+    copies = [x for part in starts_of_copies(texts, 40) for x in part]
+    assert copied_bytes.copied_starts(texts, 40)[1].tolist() == copies
+    monkeypatch.setattr(copied_bytes, "SORTED_BYTES", 10)
+    assert copied_bytes.copied_starts(texts, 40)[1].tolist() == copies
+
+
 def test_suffix_order_finds_all_copies():
     draw = random.Random(6)
     for length in (9, 25, 70):
