@@ -7,6 +7,7 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 from uuid import uuid4
 
 import pyarrow as pa
@@ -19,6 +20,8 @@ from lanewise.llm.scratch import scratch_path, stored
 ARCHIVE = "path string, n_records long"
 RECORD = ("record_id string, record_type string, target_uri string, refers_to string, payload_bytes long, "
           "payload_digest string, intact boolean, payload binary")
+# How a gzip member starts, and how much of one shows whether it is a record.
+GZIP, LEAST_START = b"\x1f\x8b\x08", 512
 SOFTWARE = b"format: WARC File Format 1.1\r\nsoftware: lanewise\r\n"
 
 
@@ -49,16 +52,21 @@ def write_archives(pages: DataFrame, folder: str | None = None, date: str = "197
 
     Of pages with equal content of at least ``least_bytes`` bytes, the one with
     the largest page_id is stored and the others refer to it; smaller pages are
-    all stored.  A NULL html is an empty payload, a NULL url is left out.  The
+    all stored.  Every row gives one record, also where ids or whole rows
+    repeat; copies with the largest id, and those without an id, are all
+    stored.  A NULL html is an empty payload, a NULL url is left out.  The
     archives go to ``folder``, by default a new one in the shared folder; each
     is closed once it holds ``most_bytes``.
     """
     folder = folder or scratch_path(pages.sparkSession, "warc")
-    pages = pages.select(F.col("page_id").cast("long").alias("id"), "url", "html")
-    content = pages.where(F.octet_length("html") >= least_bytes).select("id", F.sha1(F.encode("html", "UTF-8")).alias("digest"))
-    content = stored(content, "page-digests")
-    repeated = content.groupBy("digest").agg(F.max("id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    revisits = content.join(repeated, "digest").where("id <> refers_to").select("id", "refers_to")
+    digest = F.when(F.octet_length("html") >= least_bytes, F.sha1(F.encode("html", "UTF-8")))
+    # Pages without a digest never match, so they are dealt out by their id.
+    pages = pages.select(F.col("page_id").cast("long").alias("id"), "url", "html", F.coalesce(
+        digest, F.concat(F.lit("page "), F.xxhash64("page_id", "url").cast("string"))).alias("digest"))
+    content = stored(pages.where(~F.startswith("digest", F.lit("page "))).select("id", "digest"), "page-digests")
+    repeated = content.groupBy("digest").agg(F.max("id").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n")
+    # What a row's own content says decides, so pages that share an id keep their texts.
+    pages = pages.join(repeated, "digest", "left").withColumn("refers_to", F.when(F.col("id") < F.col("original"), F.col("original")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file, path, count = None, "", 0
@@ -82,28 +90,55 @@ def write_archives(pages: DataFrame, folder: str | None = None, date: str = "197
         if file is not None:
             yield closed()
 
-    return stored(pages.join(revisits, "id", "left").mapInArrow(run, ARCHIVE), "archives")
+    return stored(pages.select("id", "url", "html", "refers_to").mapInArrow(run, ARCHIVE), "archives")
 
 
 class Archive:
     """Reads an archive's records in order, inflating one gzip member at a time in small steps."""
 
     def __init__(self, file, step: int = 1 << 18):
-        self.file, self.step, self.rest = file, step, b""
+        self.file, self.step, self.rest, self.damaged = file, step, b"", False
 
     def member(self) -> Iterator[bytes]:
-        """The inflated parts of the next member; ends early if the file does."""
-        inflate = zlib.decompressobj(31)
+        """The inflated parts of the next member; ends early if the file does, or where the member is damaged."""
+        inflate, taken = zlib.decompressobj(31), []
         while not inflate.eof:
             if not (self.rest or (data := self.file.read(self.step))):
+                self.damaged = True
+                self.skip(b"".join(taken)[1:])
                 return
             data, self.rest = self.rest or data, b""
-            yield inflate.decompress(data)
+            taken.append(data)
+            try:
+                part = inflate.decompress(data)
+            except zlib.error:
+                # The damage may have hidden the member's end, and more were read as part of it.
+                self.damaged = True
+                self.skip(b"".join(taken)[1:])
+                return
+            yield part
         self.rest = inflate.unused_data
 
+    def skip(self, data: bytes) -> None:
+        """Go on to the next place where a record starts."""
+        while True:
+            at = data.find(GZIP)
+            while at >= 0:
+                if len(data) - at < LEAST_START and (more := self.file.read(self.step)):
+                    data += more
+                    continue
+                with suppress(zlib.error):
+                    if zlib.decompressobj(31).decompress(data[at : at + LEAST_START], 5) == b"WARC/":
+                        self.rest = data[at:]
+                        return
+                at = data.find(GZIP, at + 1)
+            if not (more := self.file.read(self.step)):
+                return
+            data = data[1 - len(GZIP) :] + more
+
     def __iter__(self) -> Iterator[dict]:
         while self.rest or (data := self.file.read(self.step)):
-            self.rest = self.rest or data
+            self.rest, self.damaged = self.rest or data, False
             parts, head = self.member(), b""
             while b"\r\n\r\n" not in head and (part := next(parts, None)) is not None:
                 head += part
@@ -111,8 +146,8 @@ class Archive:
             fields = dict(re.findall(r"(?m)^([^:\r\n]+):[ \t]*(.*?)\r?$", head.decode("utf-8", "replace")))
             fields = {name.lower(): value for name, value in fields.items()}
             block = b"".join([block, *parts])
-            size = int(fields.get("content-length", -1))
-            yield described(fields, block[: max(size, 0)], block[max(size, 0) :] == b"\r\n\r\n" and size >= 0)
+            size = int(fields["content-length"]) if re.fullmatch("[0-9]{1,18}", fields.get("content-length", "")) else -1
+            yield described(fields, block[: max(size, 0)], not self.damaged and block[max(size, 0) :] == b"\r\n\r\n" and size >= 0)
 
 
 def described(fields: dict[str, str], block: bytes, framed: bool) -> dict:
@@ -122,7 +157,7 @@ def described(fields: dict[str, str], block: bytes, framed: bool) -> dict:
     if fields.get("content-type", "").startswith("application/http"):
         head, _, payload = block.partition(b"\r\n\r\n")
     stated = fields.get("warc-payload-digest", "").removeprefix("sha1:")
-    stated = base64.b32decode(stated).hex() if len(stated) == 32 else stated.lower()
+    stated = base64.b32decode(stated).hex() if re.fullmatch("[A-Z2-7]{32}", stated) else stated.lower()
     size, digest = len(payload), hashlib.sha1(payload).hexdigest()
     if kind == "revisit":
         size = int((re.search(rb"(?im)^content-length:\s*(\d+)", head) or [0, 0])[1])
@@ -138,7 +173,8 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
 
     payload_bytes and payload_digest (SHA-1 in hex) are those of the full
     payload, for revisits as the record states them.  ``intact`` is false for a
-    record that is cut off or whose payload doesn't have the stated digest.
+    record that is cut off or damaged, or whose payload doesn't have the stated
+    digest; reading goes on with the next one.
     ``payloads=False`` leaves the payload column empty.
     """
     schema = pa.schema([(name, {"string": pa.string(), "long": pa.int64(), "boolean": pa.bool_(), "binary": pa.binary()}[kind])

@@ -36,5 +36,26 @@ def test_small_steps_and_damage():
     assert [r["intact"] for r in Archive(io.BytesIO(changed + data))] == [False, True]
 
 
+def test_a_damaged_byte_costs_one_record():
+    pages = [page_record({"id": i, "url": "u", "html": f"text {i}", "refers_to": None}, "2024-01-01T00:00:00Z") for i in range(3)]
+    whole = b"".join(pages)
+    for at in range(len(pages[0]), len(pages[0]) + len(pages[1])):
+        damaged = bytearray(whole)
+        damaged[at] ^= 0x55
+        for step in (50, 1 << 18):
+            intact = [r["record_id"] for r in Archive(io.BytesIO(bytes(damaged)), step) if r["intact"]]
+            # A gzip header also has bytes that don't matter.
+            assert intact in (["urn:page:0", "urn:page:2"], ["urn:page:0", "urn:page:1", "urn:page:2"]), at
+
+
+def test_pages_that_share_an_id_keep_their_contents(spark):
+    other = LONG.replace("long", "other")
+    pages = [(7, "a", LONG), (7, "b", other), (7, "a", LONG), (3, "c", LONG), (None, "d", other), (7, None, None)]
+    rows = read_archives(write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"))).where("record_type <> 'warcinfo'").collect()
+    found = sorted((r.target_uri or "", r.record_type, r.refers_to or "", r.payload_digest) for r in rows)
+    digest = lambda html: hashlib.sha1((html or "").encode()).hexdigest()
+    assert found == sorted((url or "", "revisit" if url == "c" else "response", "urn:page:7" if url == "c" else "", digest(html)) for _, url, html in pages)
+
+
 def test_no_pages(spark):
     assert read_archives(write_archives(spark.createDataFrame([], "page_id long, url string, html string"))).count() == 0
