@@ -1,107 +1,171 @@
-"""A model of how words are spelled: logistic mixing of hashed-context bit predictors.
-
-A word is coded bit by bit, ended by a space; the end of a text is an empty
-word.  Each predictor counts the zeros and ones that followed its context in
-training: the last one, two, three or five bytes of the word, or all of them.
-Contexts share a table of fixed size through a hash.  The predictions are
-combined in the logistic domain by weights that depend on how often the longest
-context was seen, and the weights adapt with every portion of words.
+"""A model of words: logistic mixing of hashed-context bit predictors.
+
+A word is coded bit by bit and ends with a space; the end of a text is an empty
+word.  Each predictor knows how many zeros and ones followed its context in the
+training tokens.  Three of them look at the last one, two or three bytes of the
+word, through hashed tables.  The fourth looks at all of the word so far, so it
+knows every training word by its count; its counts are exact and come from the
+words themselves, however many there are.  The predictions are combined in the
+logistic domain by weights that depend on how often the word so far was seen,
+and the weights adapt with every portion of words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 
-from lanewise.llm.words import run_hashes
-
-ORDERS = (1, 2, 3, 5)
+ORDERS = (1, 2, 3)
 CONTEXTS = len(ORDERS) + 1
-# Slots per predictor, as a power of two.
+# Slots per hashed predictor, as a power of two.  Three letters make about as many contexts in any amount of text.
 SLOT_BITS = 20
 GATES = 24
-_FACTORS = np.random.default_rng(7).integers(1, 1 << 63, (CONTEXTS, 2), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-
-
-def bits_of(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, Iterator[tuple[np.ndarray, np.ndarray]]]:
-    """Each byte's word, where each word begins, and for each of the 8 bits the slots (contexts, bytes) and the bit."""
-    data = np.frombuffer(b" ".join(words) + b" ", np.uint8)
-    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
-    starts = np.cumsum(sizes) - sizes
-    owner = np.repeat(np.arange(len(words)), sizes)
-    at = np.arange(len(data))
-    place = at - starts[owner]
-    wide, recent, keys = data.astype(np.uint64) + np.uint64(1), np.zeros(len(data), np.uint64), []
-    for back in range(1, max(ORDERS) + 1):
-        recent[back:] += np.where(place[back:] >= back, wide[:-back], 0).astype(np.uint64) << np.uint64(9 * (back - 1))
-        if back in ORDERS:
-            keys.append(recent * _FACTORS[len(keys), 0])
-    keys.append(run_hashes(wide, starts[owner], at))
+# Bytes at a word's start whose counts are shared by all tasks.
+HEAD = 3
+_FACTORS = np.random.default_rng(7).integers(1, 1 << 63, (len(ORDERS), 2), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+@dataclass
+class Heads:
+    """How many training tokens start with each three bytes, as sums up to each of them."""
+
+    values: np.ndarray
+    sums: np.ndarray
+
+    @classmethod
+    def of(cls, heads: list[bytes], times: list[int]) -> Heads:
+        values = np.array([int.from_bytes((head + b" ")[:HEAD].ljust(HEAD, b"\0")) for head in heads], np.int64)
+        order = np.argsort(values)
+        return cls(values[order], np.concatenate([[0], np.cumsum(np.array(times, np.int64)[order])]))
+
+    def below(self, value: np.ndarray) -> np.ndarray:
+        return self.sums[np.searchsorted(self.values, value)]
 
-    def levels():
-        for level in range(8):
-            node = (data >> (8 - level) if level else np.zeros_like(data)).astype(np.uint64) + np.uint64(1 << level)
-            slots = np.stack([((key + node * factor[0]) * factor[1]) >> np.uint64(64 - SLOT_BITS) for key, factor in zip(keys, _FACTORS)])
-            yield slots.astype(np.int64), (data >> (7 - level)) & 1
 
-    return owner, starts, levels()
+class Portion:
+    """Distinct words, in order and each ended by a space, that hold all training words with their first three bytes."""
+
+    def __init__(self, words: list[bytes], times: np.ndarray):
+        self.times = times.astype(np.float32)
+        self.data = np.frombuffer(b"".join(words), np.uint8)
+        self.sizes = np.fromiter(map(len, words), np.int64, len(words))
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.owner = np.repeat(np.arange(len(words)), self.sizes)
+
+    def bit(self, level: int) -> np.ndarray:
+        return (self.data >> (7 - level)) & 1
+
+    def slots(self) -> Iterator[np.ndarray]:
+        """For each of the 8 bits of all bytes: the hashed predictors' slots."""
+        place = np.arange(len(self.data)) - self.starts[self.owner]
+        wide, recent, keys = self.data.astype(np.uint64) + np.uint64(1), np.zeros(len(self.data), np.uint64), []
+        for back in ORDERS:
+            recent[back:] += np.where(place[back:] >= back, wide[:-back], 0).astype(np.uint64) << np.uint64(9 * (back - 1))
+            keys.append(recent * _FACTORS[len(keys), 0])
+        for level in range(8):
+            node = (self.data >> (8 - level) if level else np.zeros_like(self.data)).astype(np.uint64) + np.uint64(1 << level)
+            yield np.stack([((key + node * one) * other) >> np.uint64(64 - SLOT_BITS) for key, (one, other) in zip(keys, _FACTORS)]).astype(np.int64)
+
+    def seen(self, heads: Heads) -> np.ndarray:
+        """Training tokens that go on with a zero and with a one after the same bits: (8, bytes, 2)."""
+        own = self.times[self.owner]
+        seen = np.stack([np.stack([own * (1 - self.bit(level)), own * self.bit(level)], axis=1) for level in range(8)])
+        if not len(self.sizes):
+            return seen
+        value = np.zeros(len(self.sizes), np.int64)
+        for at in range(HEAD):
+            inside = self.sizes > at
+            value[inside] |= self.data[self.starts[inside] + at].astype(np.int64) << (8 * (HEAD - 1 - at))
+        first = np.flatnonzero(np.diff(value, prepend=-1))
+        word_head = np.cumsum(np.diff(value, prepend=-1) != 0) - 1
+        for at in range(HEAD):
+            inside = np.flatnonzero(self.sizes > at)
+            for level in range(8):
+                width = 1 << (8 * HEAD - 8 * at - level)
+                low = value[first] // width * width
+                below, middle, above = heads.below(low), heads.below(low + width // 2), heads.below(low + width)
+                seen[level, self.starts[inside] + at] = np.stack([middle - below, above - middle], axis=1)[word_head[inside]]
+        # Words that share more than their head stand next to each other.
+        group, alive, at = word_head, np.arange(len(self.sizes)), HEAD
+        while True:
+            longer = self.sizes[alive] > at
+            alive, group = alive[longer], group[longer]
+            if len(alive):
+                change = np.diff(group, prepend=-1) != 0
+                begin = np.flatnonzero(change)
+                shared = np.repeat(np.diff(np.append(begin, len(alive))) > 1, np.diff(np.append(begin, len(alive))))
+                alive, group = alive[shared], group[shared]
+            if not len(alive):
+                return seen
+            place, change = self.starts[alive] + at, np.diff(group, prepend=-1) != 0
+            byte, times = self.data[place], self.times[alive].astype(np.float64)
+            for level in range(8):
+                node = np.flatnonzero(change)
+                ones = (byte >> (7 - level)) & 1
+                sums = np.stack([np.add.reduceat(times * (1 - ones), node), np.add.reduceat(times * ones, node)], axis=1)
+                seen[level, place] = np.repeat(sums, np.diff(np.append(node, len(alive))), axis=0)
+                change = change | (np.diff(ones, prepend=ones[:1]) != 0)
+            group, at = np.cumsum(change), at + 1
 
 
 def empty_counts() -> np.ndarray:
-    """Zeros and ones seen in each slot of each predictor."""
-    return np.zeros((CONTEXTS, 1 << SLOT_BITS, 2), np.float32)
+    """Zeros and ones seen in each slot of each hashed predictor."""
+    return np.zeros((len(ORDERS), 1 << SLOT_BITS, 2), np.float32)
 
 
-def count(table: np.ndarray, words: list[bytes], times: np.ndarray) -> None:
-    """Add words that occur ``times`` times each."""
-    owner, _, levels = bits_of(words)
-    weights = times[owner].astype(np.float64)
-    for slots, bit in levels:
+def count(table: np.ndarray, portion: Portion) -> None:
+    """Add the words of a portion, as often as they occur."""
+    times = portion.times[portion.owner].astype(np.float64)
+    for level, slots in enumerate(portion.slots()):
         for context, slot in enumerate(slots):
-            table[context] += np.bincount(2 * slot + bit, weights, 2 << SLOT_BITS).reshape(-1, 2)
+            table[context] += np.bincount(2 * slot + portion.bit(level), times, 2 << SLOT_BITS).reshape(-1, 2)
 
 
 class Mixer:
     """Combines the predictors' counts into the probability of each bit."""
 
-    def __init__(self, table: np.ndarray, weights: np.ndarray | None = None):
-        self.table = table
-        self.weights = np.full((GATES, CONTEXTS), 0.3) if weights is None else weights
-
-    def _inputs(self, slots: np.ndarray, bit: np.ndarray, left_out: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-        seen = self.table[np.arange(CONTEXTS)[:, None], slots]
-        if left_out is not None:  # a word must not be predicted from itself
-            seen[..., 0] -= left_out * (1 - bit)
-            seen[..., 1] -= left_out * bit
-        np.maximum(seen, 0, out=seen)
-        gate = np.minimum(np.log2(seen[-1].sum(axis=1) + 1).astype(np.int64), GATES - 1)
-        return np.log((seen[..., 1] + 0.2) / (seen[..., 0] + 0.2)), gate
+    def __init__(self, table: np.ndarray, heads: Heads, weights: np.ndarray | None = None):
+        self.table, self.heads = table, heads
+        self.weights = np.full((GATES, CONTEXTS), 0.1) if weights is None else weights
+        if weights is None:
+            self.weights[:, -1] = 0.8
+
+    def _levels(self, portion: Portion, left_out: np.ndarray | None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each of the 8 bits of all bytes: the bit, the predictors' inputs and the gate."""
+        exact = portion.seen(self.heads)
+        for level, slots in enumerate(portion.slots()):
+            bit = portion.bit(level)
+            seen = np.concatenate([self.table[np.arange(len(ORDERS))[:, None], slots], exact[level][None]])
+            if left_out is not None:  # a token must not be predicted from itself
+                seen[..., 0] -= left_out * (1 - bit)
+                seen[..., 1] -= left_out * bit
+                np.maximum(seen, 0, out=seen)
+            gate = np.minimum(np.log2(seen[-1].sum(axis=1) + 1).astype(np.int64), GATES - 1)
+            yield bit, np.log((seen[..., 1] + np.float32(0.05)) / (seen[..., 0] + np.float32(0.05))), gate
 
     def _chance(self, inputs: np.ndarray, gate: np.ndarray) -> np.ndarray:
         total = np.einsum("cb,bc->b", inputs, self.weights[gate])
-        return 1 / (1 + np.exp(-np.clip(total, -14, 14)))
+        return 1 / (1 + np.exp(-np.clip(total, -18, 18)))
 
-    def adapt(self, words: list[bytes], times: np.ndarray, rate: float = 0.3) -> None:
-        """Move the weights towards those that code this portion of words best, each left out of the counts once."""
-        owner, _, levels = bits_of(words)
-        weight, left_out = times[owner].astype(np.float64), (times[owner] > 0).astype(np.float32)
+    def adapt(self, portion: Portion, rate: float = 0.3) -> None:
+        """Move the weights towards those that code this portion's tokens best, each left out of the counts once."""
+        times = portion.times[portion.owner].astype(np.float64)
         slope, bend = np.zeros((GATES, CONTEXTS)), np.full((GATES, CONTEXTS), 1e-3)
-        for slots, bit in levels:
-            inputs, gate = self._inputs(slots, bit, left_out)
+        for bit, inputs, gate in self._levels(portion, (times > 0).astype(np.float32)):
             chance = self._chance(inputs, gate)
             for context, value in enumerate(inputs):
-                slope[:, context] += np.bincount(gate, weight * (bit - chance) * value, GATES)
-                bend[:, context] += np.bincount(gate, weight * chance * (1 - chance) * value * value, GATES)
-        self.weights = self.weights + rate * np.clip(slope / bend, -1, 1)
+                slope[:, context] += np.bincount(gate, times * (bit - chance) * value, GATES)
+                bend[:, context] += np.bincount(gate, times * chance * (1 - chance) * value * value, GATES)
+        self.weights = self.weights + rate * np.clip(slope / bend, -0.3, 0.3)
 
-    def score(self, words: list[bytes]) -> np.ndarray:
+    def score(self, portion: Portion) -> np.ndarray:
         """log10 of each word's probability."""
-        if not words:
+        if not len(portion.sizes):
             return np.zeros(0)
-        _, starts, levels = bits_of(words)
         total = 0.0
-        for slots, bit in levels:
-            chance = self._chance(*self._inputs(slots, bit, None))
+        for bit, inputs, gate in self._levels(portion, None):
+            chance = self._chance(inputs, gate)
             total = total + np.log10(np.where(bit == 1, chance, 1 - chance))
-        return np.add.reduceat(total, starts)
+        return np.add.reduceat(total, portion.starts)
