@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.llm.parsing import TRIGGER, repeated_starts, triggers
+from lanewise.llm.parsing import TRIGGER, repeated_starts, rolling_hashes, triggers
 from lanewise.llm.scratch import stored
 from lanewise.llm.words import mix, pieces, run_hashes, utf8
 
@@ -30,14 +30,28 @@ SORTED_BYTES = 1 << 20
 PORTION = 1 << 20
 
 
+def least_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
+    """The least hash of up to 32 bytes inside the string at each place."""
+    eights = min(4, length // (2 * TRIGGER))
+    size = len(hashes) - TRIGGER * (eights - 1)
+    least = mix(sum(hashes[TRIGGER * i :][:size] * np.uint64(2 * i + 1) for i in range(eights)))
+    span, reach = length - TRIGGER * eights + 1, 1
+    while reach < span:
+        step = min(reach, span - reach)
+        least[:-step] = np.minimum(least[:-step], least[step:])
+        reach += step
+    return least
+
+
 def grouped_strings(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of places whose strings have the same group: first place, number of places, group, and equal strings at most.
+    """Runs of places whose strings have the same group: first place, number of places, group, and 2 if some may be equal.
 
-    A string without a whole phrase is a group of its own.
+    A string without a whole phrase takes its group from its bytes with the least hash.
     """
     sizes = np.diff(offsets)
     end = np.repeat(offsets[1:], sizes)
-    begin = triggers(data)
+    hashes = rolling_hashes(data)
+    begin = triggers(hashes)
     begin = begin[begin + TRIGGER <= end[begin]]
     whole = np.flatnonzero(end[begin[:-1]] == end[begin[1:]])
     begin, finish = begin[whole], begin[whole + 1] + TRIGGER
@@ -69,11 +83,11 @@ def grouped_strings(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple
     again = order[1:][(names[order][1:] == names[order][:-1]) & (np.diff(begin[order]) < length)]
     times = 1 + np.isin(group, mix(np.unique(names[again])))
 
-    # Strings without a phrase go one by one.
+    # Strings without a phrase.
     alone = np.flatnonzero(~some)
     single = np.repeat(at[alone] - np.cumsum(n[alone]) + n[alone], n[alone]) + np.arange(n[alone].sum())
     at, n = np.concatenate([at[some], single]), np.concatenate([n[some], np.ones(len(single), np.int64)])
-    group = np.concatenate([group[some], run_hashes(wide, single, single + length)])
+    group = np.concatenate([group[some], least_hashes(hashes, length)[single] if len(single) else group[:0]])
     single_from, order = len(group) - len(single), np.argsort(at, kind="stable")
     times = np.concatenate([times[some], np.ones(len(single), np.int64)])
     at, n, group, times, phrased = at[order], n[order], group[order], times[order], order < single_from
@@ -82,7 +96,7 @@ def grouped_strings(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple
     first = np.flatnonzero(new)
     if not len(first):
         return at, n, group, times
-    return at[first], np.add.reduceat(n, first), group[first], np.where(phrased[first], times[first], np.add.reduceat(times, first))
+    return at[first], np.add.reduceat(n, first), group[first], np.where(phrased[first], times[first], np.minimum(np.add.reduceat(times, first), 2))
 
 
 def list_groups(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,6 +216,8 @@ def remove_copied_bytes(documents: DataFrame, length: int = 200, most_in_group:
     n_bytes, n_removed, n_spans (unbroken removed runs) and the bytes that are
     left, joined, as ``data``.  Repeated rows are copies of each other.
     """
+    if length < 2 * TRIGGER:
+        raise ValueError(f"strings need {2 * TRIGGER} bytes or more")
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("doc_id", "text").alias("row"))
     long_ones = texts.where(F.octet_length("text") >= length).select("row", "text")
     groups = stored(long_ones.mapInArrow(partial(list_groups, length), "row long, group long, times long"), "string-groups")

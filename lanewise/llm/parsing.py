@@ -20,12 +20,16 @@ SPACING = 24
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def triggers(data: np.ndarray) -> np.ndarray:
-    """Where phrases start: a trigger of eight bytes fits into one number, so its rolling hash is a product."""
+def rolling_hashes(data: np.ndarray) -> np.ndarray:
+    """A hash of the eight bytes at each place: they fit into one number, so it is a product."""
     if len(data) < TRIGGER:
-        return np.zeros(0, np.int64)
-    eight = np.ndarray(len(data) - TRIGGER + 1, "<u8", np.ascontiguousarray(data), strides=(1,))
-    return np.flatnonzero(eight * _FACTOR < np.uint64((1 << 64) // SPACING))
+        return np.zeros(0, np.uint64)
+    return np.ndarray(len(data) - TRIGGER + 1, "<u8", np.ascontiguousarray(data), strides=(1,)) * _FACTOR
+
+
+def triggers(hashes: np.ndarray) -> np.ndarray:
+    """Where phrases start."""
+    return np.flatnonzero(hashes < np.uint64((1 << 64) // SPACING))
 
 
 def _ranks(*keys: np.ndarray) -> np.ndarray:
@@ -60,7 +64,7 @@ def repeated_starts(data: np.ndarray, borders: np.ndarray, length: int) -> np.nd
         return found
 
     # The parse: phrases begin at triggers and where a text begins.
-    begin = triggers(data)
+    begin = triggers(rolling_hashes(data))
     begin = np.union1d(begin[begin + TRIGGER <= end[begin]], borders[:-1][sizes > 0])
     last = np.append(end[begin[1:] - 1] == begin[1:], True)
     finish = np.where(last, end[begin], np.append(begin[1:], 0) + TRIGGER)
