@@ -66,12 +66,12 @@ class Portion:
             keys.append(recent * _FACTORS[len(keys), 0])
         for level in range(8):
             node = (self.data >> (8 - level) if level else np.zeros_like(self.data)).astype(np.uint64) + np.uint64(1 << level)
-            yield np.stack([((key + node * one) * other) >> np.uint64(64 - SLOT_BITS) for key, (one, other) in zip(keys, _FACTORS)]).astype(np.int64)
+            yield np.stack([((key + node * one) * other) >> np.uint64(64 - SLOT_BITS) for key, (one, other) in zip(keys, _FACTORS)]).view(np.int64)
 
     def seen(self, heads: Heads) -> np.ndarray:
-        """Training tokens that go on with a zero and with a one after the same bits: (8, bytes, 2)."""
+        """Training tokens that go on with a zero and with a one after the same bits: (8, 2, bytes)."""
         own = self.times[self.owner]
-        seen = np.stack([np.stack([own * (1 - self.bit(level)), own * self.bit(level)], axis=1) for level in range(8)])
+        seen = np.stack([np.stack([own * (1 - self.bit(level)), own * self.bit(level)]) for level in range(8)])
         if not len(self.sizes):
             return seen
         value = np.zeros(len(self.sizes), np.int64)
@@ -86,7 +86,7 @@ class Portion:
                 width = 1 << (8 * HEAD - 8 * at - level)
                 low = value[first] // width * width
                 below, middle, above = heads.below(low), heads.below(low + width // 2), heads.below(low + width)
-                seen[level, self.starts[inside] + at] = np.stack([middle - below, above - middle], axis=1)[word_head[inside]]
+                seen[level, :, self.starts[inside] + at] = np.stack([middle - below, above - middle], axis=1)[word_head[inside]]
         # Words that share more than their head stand next to each other.
         group, alive, at = word_head, np.arange(len(self.sizes)), HEAD
         while True:
@@ -105,7 +105,7 @@ class Portion:
                 node = np.flatnonzero(change)
                 ones = (byte >> (7 - level)) & 1
                 sums = np.stack([np.add.reduceat(times * (1 - ones), node), np.add.reduceat(times * ones, node)], axis=1)
-                seen[level, place] = np.repeat(sums, np.diff(np.append(node, len(alive))), axis=0)
+                seen[level, :, place] = np.repeat(sums, np.diff(np.append(node, len(alive))), axis=0)
                 change = change | (np.diff(ones, prepend=ones[:1]) != 0)
             group, at = np.cumsum(change), at + 1
 
@@ -123,49 +123,52 @@ def count(table: np.ndarray, portion: Portion) -> None:
             table[context] += np.bincount(2 * slot + portion.bit(level), times, 2 << SLOT_BITS).reshape(-1, 2)
 
 
+def leaning(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """How strongly counts speak for a one: the logarithm of its odds."""
+    return np.log((ones + np.float32(0.05)) / (zeros + np.float32(0.05)))
+
+
 class Mixer:
-    """Combines the predictors' counts into the probability of each bit."""
+    """Combines what the predictors' contexts say into the probability of each bit.
 
-    def __init__(self, table: np.ndarray, heads: Heads, weights: np.ndarray | None = None):
-        self.table, self.heads = table, heads
-        self.weights = np.full((GATES, CONTEXTS), 0.1) if weights is None else weights
+    ``hashed`` has the leaning of each hashed predictor's slots.
+    """
+
+    def __init__(self, hashed: np.ndarray, heads: Heads, weights: np.ndarray | None = None):
+        self.hashed, self.heads = hashed, heads
         if weights is None:
-            self.weights[:, -1] = 0.8
+            weights = np.full((GATES, CONTEXTS), 0.1)
+            weights[:, -1] = 0.8
+        self.weights = weights
 
-    def _levels(self, portion: Portion, left_out: np.ndarray | None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For each of the 8 bits of all bytes: the bit, the predictors' inputs and the gate."""
-        exact = portion.seen(self.heads)
+    def _levels(self, portion: Portion, left_out: np.ndarray | None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each of the 8 bits of all bytes: the bit, the predictors' inputs, the gate, and the mixed leaning."""
+        exact, weights = portion.seen(self.heads), self.weights.T.astype(np.float32)
         for level, slots in enumerate(portion.slots()):
-            bit = portion.bit(level)
-            seen = np.concatenate([self.table[np.arange(len(ORDERS))[:, None], slots], exact[level][None]])
+            bit, (zeros, ones) = portion.bit(level), exact[level]
             if left_out is not None:  # a token must not be predicted from itself
-                seen[..., 0] -= left_out * (1 - bit)
-                seen[..., 1] -= left_out * bit
-                np.maximum(seen, 0, out=seen)
-            gate = np.minimum(np.log2(seen[-1].sum(axis=1) + 1).astype(np.int64), GATES - 1)
-            yield bit, np.log((seen[..., 1] + np.float32(0.05)) / (seen[..., 0] + np.float32(0.05))), gate
-
-    def _chance(self, inputs: np.ndarray, gate: np.ndarray) -> np.ndarray:
-        total = np.einsum("cb,bc->b", inputs, self.weights[gate])
-        return 1 / (1 + np.exp(-np.clip(total, -18, 18)))
+                zeros, ones = np.maximum(zeros - left_out * (1 - bit), 0), np.maximum(ones - left_out * bit, 0)
+            gate = np.minimum(np.frexp(zeros + ones + 1)[1] - 1, GATES - 1)
+            inputs = [*(values[slot] for values, slot in zip(self.hashed, slots)), leaning(zeros, ones)]
+            yield bit, inputs, gate, np.clip(sum(weight[gate] * value for weight, value in zip(weights, inputs)), -16, 16)
 
     def adapt(self, portion: Portion, rate: float = 0.3) -> None:
         """Move the weights towards those that code this portion's tokens best, each left out of the counts once."""
-        times = portion.times[portion.owner].astype(np.float64)
+        times = portion.times[portion.owner]
         slope, bend = np.zeros((GATES, CONTEXTS)), np.full((GATES, CONTEXTS), 1e-3)
-        for bit, inputs, gate in self._levels(portion, (times > 0).astype(np.float32)):
-            chance = self._chance(inputs, gate)
+        for bit, inputs, gate, mixed in self._levels(portion, np.minimum(times, 1)):
+            chance = 1 / (1 + np.exp(-mixed))
+            wrong, doubt = times * (bit - chance), times * chance * (1 - chance)
             for context, value in enumerate(inputs):
-                slope[:, context] += np.bincount(gate, times * (bit - chance) * value, GATES)
-                bend[:, context] += np.bincount(gate, times * chance * (1 - chance) * value * value, GATES)
+                slope[:, context] += np.bincount(gate, wrong * value, GATES)
+                bend[:, context] += np.bincount(gate, doubt * value * value, GATES)
         self.weights = self.weights + rate * np.clip(slope / bend, -0.3, 0.3)
 
     def score(self, portion: Portion) -> np.ndarray:
         """log10 of each word's probability."""
         if not len(portion.sizes):
             return np.zeros(0)
-        total = 0.0
-        for bit, inputs, gate in self._levels(portion, None):
-            chance = self._chance(inputs, gate)
-            total = total + np.log10(np.where(bit == 1, chance, 1 - chance))
-        return np.add.reduceat(total, portion.starts)
+        surprise = np.zeros(len(portion.data))
+        for bit, _, _, mixed in self._levels(portion, None):
+            surprise += np.log1p(np.exp(np.where(bit == 1, -mixed, mixed)))
+        return np.add.reduceat(surprise, portion.starts) / -np.log(10)
