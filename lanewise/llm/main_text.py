@@ -16,20 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.llm.html_blocks import Block, blocks_of
+from lanewise.llm.html_blocks import Block, Place, blocks_of
 from lanewise.llm.labelled_pages import labelled_pages
 
-REGIONS = frozenset("article main nav aside header footer form section table".split())
-
-
-def path_features(path: tuple[tuple[str, tuple[str, ...]], ...]) -> list[str]:
+def place_features(place: Place) -> list[str]:
     """What the elements around a block say about it."""
-    tags = [tag for tag, _ in path]
-    regions = [tag for tag in tags if tag in REGIONS] or ["none"]
-    own = next((tag for tag in reversed(tags) if tag not in ("b", "a", "span", "i", "em", "strong")), "none")
-    names = [word for _, words in path for word in words]
-    return ["always", f"own {own}", f"region {regions[-1]}", f"region {regions[-1]} {own}", f"regions {' '.join(regions[-2:])}",
-            *{f"in {tag}" for tag in tags}, *{f"named {word}" for word in names}, *{f"near {word}" for word in names[-2:]}]
+    region = place.regions[-1]
+    return ["always", f"own {place.own}", f"region {region}", f"region {region} {place.own}", f"regions {' '.join(place.regions)}",
+            *(f"in {tag}" for tag in place.tags), *(f"named {word}" for word in place.names), *{f"near {word}" for word in place.near}]
 
 
 def text_features(block: Block) -> list[str]:
@@ -94,11 +88,11 @@ class Chain:
 
 
 def features_of(blocks: list[Block]) -> list[list[str]]:
-    known: dict[tuple, list[str]] = {}
+    known: dict[Place, list[str]] = {}
     for block in blocks:
-        if block.path not in known:
-            known[block.path] = path_features(block.path)
-    return [known[block.path] + text_features(block) for block in blocks]
+        if block.place not in known:
+            known[block.place] = place_features(block.place)
+    return [known[block.place] + text_features(block) for block in blocks]
 
 
 def train(pages: list[tuple[str, list[bool]]], rounds: int = 8, rate: float = 0.3, decay: float = 1e-5) -> Chain:

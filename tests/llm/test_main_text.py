@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
+import time
 
 import pytest
 
@@ -25,6 +26,20 @@ def test_blocks_end_where_block_elements_do():
     assert [b.text for b in blocks] == ["a b c", "d e", "f", "g < h", "i"]
 
 
+def test_tags_without_an_end_are_text():
+    assert [b.text for b in blocks_of("""x <a b="1 <p>c</p> '>' <i """)] == ["x <a b=\"1", "c", "'>' <i"]
+    assert [b.text for b in blocks_of("""<p title='>' class="a>b">c <q d>e</q> <!f <b""")] == ["c e <!f <b"]
+
+
+@pytest.mark.parametrize("part", ["<a ", "<a b='", "<!", "<a<", "<a \"", "<div>x", "<b>x", "<b></i>", "<p class=x>x", "</p>", "<ul><li>x", "<div class=c>", "&amp;x<br>"])
+def test_time_grows_with_the_page_only(part):
+    """Pages of a megabyte, made up of one part over and over, take seconds."""
+    began = time.process_time()
+    blocks = blocks_of("<article>some text" + part * (1_000_000 // len(part)) + " ' \" >")
+    features_of(blocks)
+    assert blocks and time.process_time() - began < 20
+
+
 def test_decoding_and_chances_match_all_label_sequences():
     chain = Chain({}, [[0.7, -0.4], [-1.1, 0.9]])
     scores = [0.3, -1.2, 0.8, 0.1, -0.5]
