@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-
 @dataclass(frozen=True)
 class Rule:
     """A kind of secret: matches of ``pattern`` whose group ``part`` has ``least`` characters or more.
@@ -48,6 +47,12 @@ RULES = (
 LEDGER = "blob string, rules array<string>, found array<struct<start:int,end:int,version:string>>"
 
 
+def in_parts(items: Column, size: int = 1000) -> Column:
+    """An array as an array of short ones; results that grow item by item are copied at each step, so they must stay short."""
+    last = F.floor((F.greatest(F.size(items), F.lit(1)) - 1) / size).cast("int")
+    return F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(items, i * size + 1, F.lit(size)))
+
+
 def spans(text: Column, rule: Rule) -> Column:
     """Start and end of a rule's matches, in characters, leftmost first and without overlap.
 
@@ -58,17 +63,22 @@ def spans(text: Column, rule: Rule) -> Column:
         F.transform(F.split(text, rule.pattern), F.char_length).alias("gap"),
         F.transform(F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0)), F.char_length).alias("match"),
         F.transform(F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.part)), F.char_length).alias("part"))
-    empty = F.array().cast("array<struct<start:int,end:int>>")
-    begin = F.struct(F.lit(0).alias("at"), empty.alias("found"))
+    none = F.array().cast("array<struct<start:int,end:int>>")
 
     def add(state: Column, x: Column) -> Column:
         start = state["at"] + x["gap"]
         end = start + F.coalesce(x["match"], F.lit(0))
         found = F.when(x["part"] >= rule.least, F.concat(
             state["found"], F.array(F.struct(start.alias("start"), end.alias("end"))))).otherwise(state["found"])
-        return F.struct(end.alias("at"), found.alias("found"))
+        return F.struct(end.alias("at"), found.alias("found"), state["done"].alias("done"))
 
-    return F.when(text.rlike(rule.hint or rule.pattern), F.aggregate(lengths, begin, add)["found"]).otherwise(empty)
+    def add_part(state: Column, part: Column) -> Column:
+        done = F.concat(state["done"], F.array(state["found"]))
+        return F.aggregate(part, F.struct(state["at"].alias("at"), none.alias("found"), done.alias("done")), add)
+
+    begin = F.struct(F.lit(0).alias("at"), none.alias("found"), F.array().cast("array<array<struct<start:int,end:int>>>").alias("done"))
+    every = F.aggregate(in_parts(lengths), begin, add_part, lambda state: F.flatten(F.concat(state["done"], F.array(state["found"]))))
+    return F.when(text.rlike(rule.hint or rule.pattern), every).otherwise(none)
 
 
 def blob_of(text: Column) -> Column:
@@ -84,8 +94,11 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         rows = spark.createDataFrame([], LEDGER)
+    # Runs at the same time may both have scanned a content.  Spark tells equal texts apart quickly, but not equal structs.
+    named = F.transform(F.flatten(F.collect_list("found")), lambda s: F.concat_ws(" ", s["start"], s["end"], s["version"]))
+    read = lambda name: (lambda part: F.struct(part[0].cast("int").alias("start"), part[1].cast("int").alias("end"), part[2].alias("version")))(F.split(name, " "))
     return rows.groupBy("blob").agg(
-        F.array_distinct(F.flatten(F.collect_list("rules"))).alias("rules"), F.array_distinct(F.flatten(F.collect_list("found"))).alias("found"))
+        F.array_distinct(F.flatten(F.collect_list("rules"))).alias("rules"), F.transform(F.array_distinct(named), read).alias("found"))
 
 
 def scan_unseen(texts: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> None:
@@ -130,20 +143,28 @@ def find_secrets(documents: DataFrame, ledger: str, rules: tuple[Rule, ...] = RU
 
 def redacted(text: Column, secrets: Column, mark: str = "[SECRET]") -> Column:
     """The text with each secret replaced; secrets that overlap are replaced as one."""
-    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
 
     def add(state: Column, s: Column) -> Column:
-        further = F.concat(state["text"], F.substring(text, state["at"] + 1, s["start"] - state["at"]), F.lit(mark))
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.when(
-            (s["start"] >= state["at"]), further).otherwise(state["text"]).alias("text"))
+        gap = F.substring(state["near"], state["at"] - state["from"] + 1, s["start"] - state["at"])
+        text = F.when(s["start"] >= state["at"], F.concat(state["text"], gap, F.lit(mark))).otherwise(state["text"])
+        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), text.alias("text"), *(state[name].alias(name) for name in ("from", "near", "done")))
+
+    def add_part(state: Column, part: Column) -> Column:
+        # Finding a place in a text takes as long as the text before it, so each part gets its own piece.
+        near = F.substring(text, state["at"] + 1, F.greatest(F.coalesce(F.try_element_at(part, F.lit(-1))["start"] - state["at"], F.lit(0)), F.lit(0)))
+        return F.aggregate(part, F.struct(state["at"].alias("at"), F.lit("").alias("text"), state["at"].alias("from"), near.alias("near"), F.concat(
+            state["done"], F.array(state["text"])).alias("done")), add)
 
-    return F.aggregate(secrets, begin, add, lambda state: F.concat(state["text"], F.substring(text, state["at"] + 1, F.char_length(text))))
+    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"), F.lit(0).alias("from"), F.lit("").alias("near"), F.array().cast("array<string>").alias("done"))
+    return F.aggregate(in_parts(secrets), begin, add_part, lambda state: F.concat(
+        F.array_join(state["done"], ""), state["text"], F.substring(text, state["at"] + 1, F.char_length(text))))
 
 
 def without_secrets(documents: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """All documents, with the secrets in ``text`` replaced; all columns stay."""
     found = find_secrets(documents, ledger, rules).where(F.size("secrets") > 0).groupBy(
         F.col("blob").alias("_blob")).agg(F.any_value("secrets").alias("_secrets"))
-    joined = documents.join(found, blob_of(documents["text"]) == found["_blob"], "left")
-    return joined.withColumn("text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(
-        redacted(F.col("text"), F.col("_secrets")))).select(documents.columns)
+    rows = documents.select(F.struct(*documents.columns).alias("_row"))  # so that no column's name can clash
+    joined = rows.join(found, blob_of(F.col("_row.text")) == F.col("_blob"), "left")
+    text = F.when(F.col("_secrets").isNull(), F.col("_row.text")).otherwise(redacted(F.col("_row.text"), F.col("_secrets")))
+    return joined.select(*(text.alias(name) if name == "text" else F.col("_row")[name].alias(name) for name in documents.columns))
