@@ -25,9 +25,9 @@ from lanewise.llm.words import mix, pieces, run_hashes, utf8
 # Pieces of text of a group that a task may hold at once.
 MOST_IN_GROUP = 100_000
 # Bytes whose suffixes are put in order at once.
-SORTED_BYTES = 1 << 20
+SORTED_BYTES = 1 << 18
 # Bytes of text that are taken apart at once: few enough to stay in a processor's cache.
-PORTION = 1 << 20
+PORTION = 1 << 17
 
 
 def least_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
@@ -140,7 +140,7 @@ def copied_starts(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarr
     Strings of more text than a task may put in order are compared by fingerprint.
     """
     borders = np.concatenate([[0], np.cumsum([len(text) for text in texts])]).astype(np.int64)
-    if borders[-1] <= 4 * SORTED_BYTES:
+    if borders[-1] <= 16 * SORTED_BYTES:
         return borders, repeated_starts(np.frombuffer(b"".join(texts), np.uint8), borders, length)
     prints, places = [], []
     for text, start in zip(texts, borders.tolist()):
