@@ -48,6 +48,7 @@ class Portion:
     """Distinct words, in order and each ended by a space, that hold all training words with their first three bytes."""
 
     def __init__(self, words: list[bytes], times: np.ndarray):
+        self.words, self.exact = words, times
         self.times = times.astype(np.float32)
         self.data = np.frombuffer(b"".join(words), np.uint8)
         self.sizes = np.fromiter(map(len, words), np.int64, len(words))
