@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 import random
+import re
 
 from lanewise.llm.repeats import remove_repeats
 
 
+WORD = re.compile("[^\x20\x09-\x0D]+")
+
+
 def brute_force(rows, length):
     first = {}
     for key, text in rows:
-        words = (text or "").split()
+        words = WORD.findall(text or "")
         for i in range(len(words) - length + 1):
             run = tuple(words[i:i + length])
             first[run] = min(first.get(run, key), key)
     kept = {}
     for key, text in rows:
-        words = (text or "").split()
+        words = WORD.findall(text or "")
         gone = {j for i in range(len(words) - length + 1) if first[tuple(words[i:i + length])] < key
                 for j in range(i, i + length)}
         kept[key] = (len(words), len(gone), " ".join(w for j, w in enumerate(words) if j not in gone))
