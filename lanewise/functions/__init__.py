@@ -23,7 +23,6 @@ from lanewise.functions.dates import (
     month_label,
     month_start,
     normalize_time,
-    reformat_date,
     week_start,
 )
 from lanewise.functions.numbers import (
@@ -39,7 +38,6 @@ from lanewise.functions.rules import (
     fill_default,
     flag_when,
     pick_column,
-    yes_no_flag,
 )
 
 __all__ = [
@@ -67,12 +65,10 @@ __all__ = [
     "normalize_time",
     "pad_id",
     "pick_column",
-    "reformat_date",
-    "safe_divide",
+        "safe_divide",
     "strip_parenthesised",
     "strip_postal",
     "trimmed",
     "upper_trimmed",
     "week_start",
-    "yes_no_flag",
-]
+    ]

@@ -89,11 +89,6 @@ def combine_date_time(date_col: ColumnOrName, time_col: ColumnOrName) -> Column:
     )
 
 
-def reformat_date(c: ColumnOrName, fmt: str = "yyyyMMdd") -> Column:
-    """Compact or day-first date text to a date; NULL when it does not parse."""
-    return F.try_to_date(F.trim(_col(c)), fmt)
-
-
 def days_between(end_col: ColumnOrName, start_col: ColumnOrName) -> Column:
     """Signed whole days from start to end."""
     return F.datediff(_col(end_col), _col(start_col))

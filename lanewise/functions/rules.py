@@ -69,12 +69,6 @@ def flag_when(test: Column) -> Column:
     return F.coalesce(test, F.lit(False))
 
 
-def yes_no_flag(c: ColumnOrName) -> Column:
-    """Y/YES/TRUE/1 → true, N/NO/FALSE/0 → false (trimmed, any case), else NULL."""
-    t = F.upper(F.trim(_col(c)))
-    return F.when(t.isin("Y", "YES", "TRUE", "1"), F.lit(True)).when(t.isin("N", "NO", "FALSE", "0"), F.lit(False))
-
-
 def fill_default(c: ColumnOrName, default, guard: Column | None = None) -> Column:
     """Default label or number for a missing (NULL or blank) value, optionally only
     where ``guard`` holds."""

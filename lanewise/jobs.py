@@ -16,7 +16,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewise import refresh
-from lanewise.plans import audit
+from lanewise.plans import audit, billing
 from lanewise.plans import charges as charges_plan
 from lanewise.plans import contracts as contracts_plan
 from lanewise.plans import carrier as carrier_plan
@@ -440,3 +440,24 @@ def pickup_dwell_by_site(spark: SparkSession, root: str) -> DataFrame:
 
 def dock_occupancy_by_day(spark: SparkSession, root: str) -> DataFrame:
     return ontime.dock_occupancy_by_day(_src(spark, root).shipment_events)
+
+
+def month_end_accruals(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    s = _src(spark, root)
+    return billing.month_end_accruals(s.tenders, s.charges, as_of)
+
+
+def contract_rate_audit(spark: SparkSession, root: str) -> DataFrame:
+    s = _src(spark, root)
+    return billing.contract_rate_audit(s.tenders, s.tariffs, s.charges)
+
+
+def routing_guide_leakage(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    s = _src(spark, root)
+    return contracts_plan.routing_guide_leakage(s.tariffs, s.tenders, as_of)
+
+
+def eta_delay_alerts(spark: SparkSession, root: str) -> DataFrame:
+    from lanewise.streaming.ingest import eta_delay_alerts as run
+
+    return run(spark, root, output_location(spark, "eta_delay_alerts", root))

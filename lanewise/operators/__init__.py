@@ -2,23 +2,16 @@
 
 from lanewise.operators.aggregates import (
     collapse_max,
-    count_ratio,
-    dedupe_by_key,
-    distinct_then_agg,
     first_last_value,
-    group_measures,
     max_then_sum,
-    ratio_of_sums,
 )
 from lanewise.operators.joins import (
     attach_group_total,
     broadcast_if_small,
-    join_anti,
     join_cascade,
     join_fallback,
     join_membership_flag,
     join_right,
-    join_semi,
     spread_null_key,
 )
 from lanewise.operators.relational import (
@@ -27,10 +20,10 @@ from lanewise.operators.relational import (
     coalesce_pairs,
     date_spine,
     derive_columns,
+    distinct_rows,
     filter_present,
     filter_trailing_days,
     project_rename,
-    union_all,
     unpivot_columns,
 )
 from lanewise.operators.windows import (
@@ -44,9 +37,7 @@ from lanewise.operators.windows import (
 
 __all__ = [
     "affix_columns", "attach_group_total", "broadcast_if_small", "clean_strings", "coalesce_pairs",
-    "collapse_max", "date_spine", "count_ratio", "dedupe_by_key", "dense_count", "derive_columns", "distinct_then_agg",
-    "earliest_per_key", "filter_present", "filter_trailing_days", "first_last_value", "group_measures",
-    "join_anti", "join_cascade", "join_fallback", "join_membership_flag", "join_right", "join_semi", "last_n_periods",
-    "latest_per_key", "mark_ends", "max_then_sum", "project_rename", "ratio_of_sums", "rows_at_extreme",
-    "spread_null_key", "union_all", "unpivot_columns",
+    "collapse_max", "date_spine", "dense_count", "derive_columns", "distinct_rows",     "earliest_per_key", "filter_present", "filter_trailing_days", "first_last_value",     "join_cascade", "join_fallback", "join_membership_flag", "join_right", "last_n_periods",
+    "latest_per_key", "mark_ends", "max_then_sum", "project_rename", "rows_at_extreme",
+    "spread_null_key", "unpivot_columns",
 ]

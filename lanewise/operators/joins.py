@@ -47,16 +47,6 @@ def join_right(a: DataFrame, b: DataFrame, on: str | Sequence[str] | Column) ->
     return a.join(b, on, "right")
 
 
-def join_anti(a: DataFrame, b: DataFrame, on: str | Sequence[str] | Column) -> DataFrame:
-    """Rows of ``a`` with no match in ``b``."""
-    return a.join(b, on, "left_anti")
-
-
-def join_semi(a: DataFrame, b: DataFrame, on: str | Sequence[str] | Column) -> DataFrame:
-    """Rows of ``a`` with at least one match in ``b``; never multiplies rows."""
-    return a.join(b, on, "left_semi")
-
-
 def join_membership_flag(a: DataFrame, members: DataFrame, on: str, flag: str) -> DataFrame:
     """Add a boolean ``flag`` that is true where ``a[on]`` occurs in ``members[on]``, which is unique."""
     m = members.select(on).withColumn(flag, F.lit(True))

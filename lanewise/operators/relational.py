@@ -83,12 +83,17 @@ def unpivot_columns(df: DataFrame, ids: Sequence[str], values: Sequence[str],
     return df.unpivot(list(ids), list(values), key, value)
 
 
-def union_all(*frames: DataFrame) -> DataFrame:
-    """Union by column name that keeps duplicates."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+def row_print(df: DataFrame) -> Column:
+    """96 bits that tell the rows of ``df`` apart; equal rows share them, NULLs included."""
+    values = [F.col(f"`{name}`") for name in df.columns]
+    missing = [value.isNull() for value in values]
+    return F.struct(F.xxhash64(*values, *missing), F.hash(*missing, *values))
+
+
+def distinct_rows(df: DataFrame, **columns: str | Column) -> DataFrame:
+    """The named columns of each distinct row of ``df``; only they and a fingerprint are shuffled, not whole rows."""
+    kept = [(F.col(c) if isinstance(c, str) else c).alias(name) for name, c in columns.items()]
+    return df.select(*kept, row_print(df).alias("_print")).distinct().drop("_print")
 
 
 def date_spine(bounds: DataFrame, start: str = "start", stop: str = "stop", name: str = "day") -> DataFrame:

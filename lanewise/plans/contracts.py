@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lanewise.functions.dates import week_start
 from lanewise.functions.numbers import annualize
 from lanewise.functions.text import load_key, strip_postal, upper_trimmed
 from lanewise.plans.tenders import accepted_last_rows, distinct_tenders
@@ -85,8 +86,8 @@ SELECT * FROM g WHERE allocation_type <> '' AND allocation_profile <> ''
 """
 
 
-def accepted_loads(tenders: DataFrame, as_of: date | str, days: int = TRAILING_DAYS, with_premium: bool = False) -> DataFrame:
-    """Loads whose last tender event is an acceptance, shipped within ``days`` of ``as_of``.
+def accepted_loads(tenders: DataFrame, as_of: date | str | None, days: int = TRAILING_DAYS, with_premium: bool = False) -> DataFrame:
+    """Loads whose last tender event is an acceptance, shipped within ``days`` of ``as_of``, or at any time without it.
 
     One row per load, carrier and service among its last rows, with the
     contract destination: the ship-to for customers (digits), else the last
@@ -95,13 +96,12 @@ def accepted_loads(tenders: DataFrame, as_of: date | str, days: int = TRAILING_D
     """
     extra = [F.sum("auction_premium").alias("auction_premium"), F.max(postal_code("postal")).alias("postal_code")] if with_premium else []
     last = accepted_last_rows(distinct_tenders(tenders))
-    recent = last.groupBy("load_id").agg(F.max("goods_issue").alias("_gi")).where(
-        F.col("_gi") >= F.date_sub(_as_date(as_of), days)
-    ).select("load_id")
+    if as_of is not None:
+        recent = last.groupBy("load_id").agg(F.max("goods_issue").alias("_gi")).where(F.col("_gi") >= F.date_sub(_as_date(as_of), days))
+        last = last.join(recent, "load_id", "left_semi")
     ship_to = F.trim("ship_to")
     dest = F.when(ship_to.rlike("^[0-9]"), ship_to).otherwise(F.right(ship_to, F.lit(4)))
-    kept = last.join(recent, "load_id", "left_semi")
-    return kept.groupBy("load_id", F.trim("carrier_id").alias("carrier_id"), F.trim("service").alias("service")).agg(
+    return last.groupBy("load_id", F.trim("carrier_id").alias("carrier_id"), F.trim("service").alias("service")).agg(
         F.max(F.trim("origin_zone")).alias("origin_zone"),
         F.max(dest).alias("contract_dest"),
         F.max("goods_issue").alias("goods_issue"),
@@ -192,6 +192,47 @@ FROM r LEFT JOIN p ON r.origin_zone = p.origin_zone AND r.postal_code = p.postal
 """
 
 
+def routing_guide_leakage(tariffs: DataFrame, tenders: DataFrame, as_of: date | str) -> DataFrame:
+    """Per contracted lane and week: loads that went to other carriers while contracted ones had awarded volume left.
+
+    What is left of the awards is their total less what each contracted carrier
+    used of its own, so carriers without a load that week need no rows.
+    """
+    lane, own = ["origin_zone", "dest_code"], ["origin_zone", "dest_code", "carrier_id", "service"]
+    loads_a_week = F.when(F.upper("allocation_type") == "WEEKLY", 1).when(F.upper("allocation_type") == "DAILY", 7).otherwise(0)
+    volumes = active_tariffs(tariffs, as_of).groupBy(*own).agg(F.sum(F.coalesce("award", F.lit(0.0)) * loads_a_week).alias("volume"))
+    lanes = volumes.groupBy(*lane).agg(F.sum("volume").alias("awarded"))
+    carried = accepted_loads(tenders, as_of).withColumnRenamed("contract_dest", "dest_code").groupBy(
+        *own, week_start("goods_issue").alias("week")).agg(F.count("*").alias("loads"), F.sum("total_cost").alias("cost"))
+    contracted = F.col("volume").isNotNull()
+    weeks = carried.join(volumes, own, "left").groupBy(*lane, "week").agg(
+        F.sum(F.when(contracted, F.col("loads")).otherwise(0)).alias("contract_loads"),
+        F.sum(F.when(contracted, 0).otherwise(F.col("loads"))).alias("other_loads"),
+        F.sum(F.when(contracted, F.least("volume", F.col("loads").cast("double")))).alias("used"),
+        F.sum(F.when(~contracted, F.col("cost"))).cast("decimal(38,2)").alias("other_cost"))
+    unused = F.col("awarded") - F.coalesce("used", F.lit(0.0))
+    return weeks.join(lanes, lane).select(
+        *lane, "week", "awarded", "contract_loads", "other_loads", unused.alias("unused"),
+        F.least(F.col("other_loads").cast("double"), unused).alias("leaked"), "other_cost")
+
+
+ROUTING_GUIDE_LEAKAGE_SQL = f"""
+WITH v AS (SELECT origin_zone, dest_code, carrier_id, service,
+                  sum(coalesce(award, 0) * CASE upper(allocation_type) WHEN 'WEEKLY' THEN 1 WHEN 'DAILY' THEN 7 ELSE 0 END) volume
+           FROM ({ACTIVE_TARIFFS_SQL}) GROUP BY ALL),
+w AS (SELECT origin_zone, contract_dest dest_code, carrier_id, service, CAST(date_trunc('week', goods_issue) AS date) AS week,
+             count(*) loads, sum(total_cost) cost FROM ({ACCEPTED_LOADS_SQL}) GROUP BY ALL),
+k AS (SELECT DISTINCT origin_zone, dest_code, week FROM w),
+u AS (SELECT k.*, sum(volume) awarded, sum(greatest(volume - coalesce(w.loads, 0), 0)) unused
+      FROM k JOIN v USING (origin_zone, dest_code) LEFT JOIN w USING (origin_zone, dest_code, week, carrier_id, service) GROUP BY ALL),
+o AS (SELECT origin_zone, dest_code, week, coalesce(sum(loads) FILTER (volume IS NOT NULL), 0) contract_loads,
+             coalesce(sum(loads) FILTER (volume IS NULL), 0) other_loads, sum(cost) FILTER (volume IS NULL) other_cost
+      FROM w LEFT JOIN v USING (origin_zone, dest_code, carrier_id, service) GROUP BY ALL)
+SELECT origin_zone, dest_code, week, awarded, contract_loads, other_loads, unused, least(other_loads, unused) leaked, other_cost
+FROM u JOIN o USING (origin_zone, dest_code, week)
+"""
+
+
 def uncontracted_loads(accepted: DataFrame, active: DataFrame) -> DataFrame:
     """Accepted loads on a lane, carrier and service with no active contract."""
     a = active.select(

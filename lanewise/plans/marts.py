@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from lanewise.functions.numbers import annualize
 from lanewise.functions.text import load_key, upper_trimmed
 from lanewise.operators.joins import broadcast_if_small
-from lanewise.operators.relational import unpivot_columns
+from lanewise.operators.aggregates import collapse_max
+from lanewise.operators.relational import project_rename, unpivot_columns
 from lanewise.plans import contracts, fill
 from lanewise.plans.events import stage_verdicts
 from lanewise.plans.hub import (
@@ -44,12 +45,9 @@ __all__ = [
 
 def customer_hierarchy(tenders: DataFrame) -> DataFrame:
     """Per load: customer and hierarchy levels from its tenders (greatest value)."""
-    return distinct_tenders(tenders).groupBy("load_id").agg(
-        F.max(F.trim("customer")).alias("customer"),
-        F.max(F.trim("level3_name")).alias("level3_name"),
-        F.max(F.trim("level5_name")).alias("level5_name"),
-        F.max(F.trim("level12_name")).alias("level12_name"),
-    )
+    levels = ("customer", "level3_name", "level5_name", "level12_name")
+    names = project_rename(tenders, {"load_id": load_key("load_id")} | {level: F.trim(level) for level in levels})
+    return collapse_max(names, ["load_id"])
 
 
 # ---------------------------------------------------------------------------

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lanewise.functions.dates import month_start, week_start
 from lanewise.functions.text import is_missing, load_key, upper_trimmed
 from lanewise.operators.joins import join_cascade
-from lanewise.operators.relational import date_spine
+from lanewise.operators.relational import date_spine, distinct_rows, row_print
 from lanewise.plans.events import freight_class, stage_verdicts, with_load_key
 
 # ---------------------------------------------------------------------------
@@ -195,12 +195,14 @@ def load_profile(events: DataFrame) -> DataFrame:
     """Per load: service on the last event, stop count, latest planned end, auction
     flag and the number of distinct event rows.
 
-    Exact repeats are removed first, with map-side combining, so copies of one
-    row never gather in one task; one grouping by load then computes the rest.
+    Exact repeats are removed first, by fingerprint and with map-side combining,
+    so copies of one row never gather in one task and only the columns needed
+    move; one grouping by load then computes the rest.
     The service is the greatest non-NULL value at the latest event time (a
     ``max`` over an (event time, service) pair, where NULL sorts lowest).
     """
-    ev = with_load_key(events.dropDuplicates())
+    ev = distinct_rows(events, load_id=load_key("shipment_id"), event_at="event_at", service="service", ship_to="ship_to",
+                       planned_end="planned_end", auction="auction")
     ship_to = F.trim("ship_to")
     out = ev.groupBy("load_id").agg(
         F.max(F.struct(F.col("event_at"), F.trim("service").alias("s"))).alias("_svc"),
@@ -482,13 +484,13 @@ def daily_shipment_spine(events: DataFrame) -> DataFrame:
 def event_feed_quality(events: DataFrame) -> DataFrame:
     """Daily data-quality counts of the event feed by recorded date.
 
-    Exact repeats are counted with a grouping on every column (with map-side
-    combining), then summed per day.
+    Exact repeats are counted by fingerprint (with map-side combining), then
+    summed per day; only the columns that the counts need move.
     """
-    cols = events.columns
     late = F.col("recorded_at") > F.col("event_at") + F.expr("INTERVAL 24 HOURS")
     invalid = ~F.coalesce(F.length(F.trim("shipment_id")) >= 2, F.lit(False))
-    grouped = events.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    rows = events.select("recorded_at", "event_at", "shipment_id", row_print(events).alias("_print"))
+    grouped = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_n"))
     return grouped.groupBy(F.to_date("recorded_at").alias("recorded_day")).agg(
         F.sum("_n").alias("row_count"),
         F.count(F.lit(1)).alias("distinct_rows"),

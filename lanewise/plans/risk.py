@@ -35,14 +35,11 @@ def load_outcomes(events: DataFrame) -> DataFrame:
     per_load = st.groupBy("load_id").agg(
         month_start(F.min("load_first_event_at")).alias("month"),
         F.max("carrier_id").alias("carrier_id"), F.max("ship_point").alias("ship_point"),
-        F.max("ship_to").alias("ship_to"),
+        F.max("ship_to").alias("ship_to"), F.max("service").alias("service"),
         F.max(F.col("verdict").isNotNull().cast("int")).alias("measured"),
         F.max((F.col("verdict") == "late").cast("int")).alias("late"),
     )
-    service = events.groupBy(F.regexp_replace(F.trim("shipment_id"), r"^0+", "").alias("load_id")).agg(
-        F.max(F.trim("service")).alias("service")
-    )
-    return per_load.join(service, "load_id", "left").withColumn("late", F.coalesce("late", F.lit(0)))
+    return per_load.withColumn("late", F.coalesce("late", F.lit(0)))
 
 
 def _logit(p: Column) -> Column:

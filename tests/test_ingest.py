@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from helpers import spark_rows
 from lanewise import jobs
 from lanewise.plans import loads
-from lanewise.sources import landing
+from lanewise.sources import landing, sinks
 from lanewise.sources.tables import read_table
 from lanewise.streaming import ingest
 
@@ -153,7 +153,7 @@ def test_raw_landing_files_stream_each_line_once(spark, data_root):
     got = {r.charge_id: r for r in ingest.ingest_landing_files(spark, land, charges, f"{where}/c").collect()}
     assert got["C1"]["total"] == 120 and got["C1"]["file_date"] == "20240106"
     assert "C2" not in got
-    quarantined = spark.read.parquet(f"{where}/c/quarantine").collect()
+    quarantined = sinks.read_published(spark, f"{where}/c/quarantine").collect()
     assert [(r.line_no, r.reject_reason) for r in quarantined] == [(2, "bad_total")]
     assert len(got) == charges.select("charge_id").distinct().count() + 1
 
@@ -177,3 +177,23 @@ def test_live_status_across_files_with_compaction(spark, data_root):
         F.max(key).alias("k"), F.count(F.lit(1)).alias("n")).select(
         "load_id", "k.stage", "k.e", "k.event_at", "k.recorded_at", "k.c", "n")
     assert got == spark_rows(want)
+
+
+def test_stored_tables_have_one_row_per_key_after_late_rows_and_restarts(spark, data_root):
+    """Events land in four files, the newest first and some twice, with a restart before each."""
+    import pyarrow.parquet as pq
+
+    land, where = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    Path(land, "shipment_events.parquet").mkdir()
+    table = pq.read_table(f"{data_root}/odd/shipment_events.parquet")
+    table = table.sort_by([("event_at", "descending")])
+    quarter = table.num_rows // 4 + 1
+    for i in range(4):
+        pq.write_table(table.slice(max(0, i * quarter - 20), quarter + 20), f"{land}/shipment_events.parquet/{i}.parquet")
+        ingest.live_load_status(spark, land, f"{where}/status")
+        ingest.eta_delay_alerts(spark, land, f"{where}/alerts")
+    status, alerts = (sinks.read_published(spark, f"{where}/{name}") for name in ("status", "alerts"))
+    assert status.count() == status.select("load_id").distinct().count()
+    root = f"{data_root}/odd"
+    assert spark_rows(status) == spark_rows(ingest.live_load_status(spark, root, f"{where}/whole"))
+    assert spark_rows(alerts) == spark_rows(ingest.eta_delay_alerts(spark, root, f"{where}/whole_alerts"))
