@@ -8,6 +8,7 @@ executor can reach.  Callers that run locally, such as tests, set it first.
 from __future__ import annotations
 
 import hashlib
+import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
@@ -26,12 +27,12 @@ RECOMMENDED_CONF = {
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When that is unset, the checkpoint folder of the Spark context is used, and
-    then the session's warehouse folder (``spark.sql.warehouse.dir``), which a
-    cluster keeps on storage every executor can reach.
+    When that is unset, the checkpoint folder of the Spark context is used.  A
+    local session may do without both: its one machine keeps everything in the
+    warehouse folder (``spark.sql.warehouse.dir``).
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not path:
+    if not path and re.match(r"local(\[|$)", spark.sparkContext.master):
         path = spark.conf.get("spark.sql.warehouse.dir", None)
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
