@@ -34,8 +34,8 @@ def test_same_words_go_as_in_a_search_over_all_windows(spark):
     rows = [(i, " ".join(word() for _ in range(draw.randrange(25))) + " \n"
              + "\t".join(draw.choice(passages)) + " " + " ".join(draw.choice(passages)[1:])) for i in range(60)]
     rows += [(70, None), (71, ""), (72, "one two"), (73, rows[0][1]), (74, rows[0][1]), (75, "x " * 40)]
-    for length in (6, 7, 10):
-        found = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(5), length).collect()
+    for length, most in ((6, 50_000), (7, 50_000), (10, 50_000), (7, 3), (6, 0)):
+        found = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(5), length, most).collect()
         assert {r.doc_id: (r.n_words, r.n_removed, r.text) for r in found} == brute_force(rows, length)
 
 
