@@ -69,7 +69,10 @@ def published_from(spark: SparkSession, location: str, source: str | None = None
     if source is not None:
         commits = commits.where(F.col("source") == source)
     latest = commits.agg(F.max(F.struct("version", "path", "schema")).alias("c")).first()["c"]
-    return None if latest is None else spark.read.schema(StructType.fromJson(json.loads(latest["schema"]))).parquet(latest["path"])
+    if latest is None:
+        return None
+    reader = spark.read if latest["schema"] is None else spark.read.schema(StructType.fromJson(json.loads(latest["schema"])))
+    return reader.parquet(latest["path"])
 
 
 def read_published(spark: SparkSession, location: str) -> DataFrame:
