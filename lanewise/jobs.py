@@ -16,7 +16,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewise import refresh
-from lanewise.plans import audit, billing
+from lanewise.plans import audit, backhaul, billing
 from lanewise.plans import charges as charges_plan
 from lanewise.plans import contracts as contracts_plan
 from lanewise.plans import carrier as carrier_plan
@@ -461,3 +461,7 @@ def eta_delay_alerts(spark: SparkSession, root: str) -> DataFrame:
     from lanewise.streaming.ingest import eta_delay_alerts as run
 
     return run(spark, root, output_location(spark, "eta_delay_alerts", root))
+
+
+def backhaul_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return backhaul.backhaul_pairs(_src(spark, root).shipment_events)

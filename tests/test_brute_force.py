@@ -3,12 +3,14 @@ inputs built here, or against exact counts within the stated error."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
+import random
 
 from pyspark.sql import functions as F
 
 from lanewise import jobs
-from lanewise.plans import loads
+from lanewise.plans import backhaul, loads
 from lanewise.sources.tables import read_table
 
 
@@ -106,3 +108,45 @@ def test_late_risk_uses_only_earlier_months(spark, data_root):
     # nothing is known before the first month, so every load there gets the neutral prior
     values = {round(r[0], 12) for r in risk.where(F.col("month") == first).select("late_risk").collect()}
     assert values == {0.5}
+
+
+def greedy_pairs(rows):
+    """Every truck in order of arrival takes the first free pickup at its site within a day."""
+    loads = {}
+    for r in rows:
+        loads.setdefault(r.shipment_id.strip().lstrip("0"), []).append(r)
+    low = dt.datetime.min
+    inbound, outbound = [], []
+    for load, events in loads.items():
+        carrier = max(e.carrier_id.strip() for e in events)
+        top = max(e.stage for e in events)
+        last = max((e.event_at, (e.ship_to or "").strip()) for e in events if e.stage == top)
+        arrival = max((e.arrived_at or low) for e in events if e.stage == top)
+        if arrival != low:
+            inbound.append((arrival, load, last[1], carrier))
+        if first := [e for e in events if e.stage == 1]:
+            outbound.append((min(e.event_at for e in first), load, max(e.ship_point.strip() for e in first), carrier))
+    free, pairs = sorted(outbound), set()
+    for arrival, load, site, carrier in sorted(inbound):
+        for taken in free:
+            if taken[2] == site and taken[1] != load and arrival <= taken[0] <= arrival + dt.timedelta(days=1):
+                pairs.add((site, load, taken[1], arrival, taken[0], carrier == taken[3]))
+                free.remove(taken)
+                break
+    return pairs
+
+
+def test_backhaul_pairs_match_a_greedy_search(spark, data_root):
+    busy = []
+    draw = random.Random(9)
+    start = dt.datetime(2024, 1, 1)
+    for i in range(400):
+        hour = lambda: start + dt.timedelta(hours=draw.randrange(300))
+        picked, arrived = hour(), draw.choice([hour(), None])
+        busy.append((f"00{i}", 1, picked, draw.choice("AB"), draw.choice(["A ", "B", "C"]), arrived, draw.choice("xy")))
+    made = spark.createDataFrame(busy + busy[:50], "shipment_id string, stage int, event_at timestamp_ntz, ship_point string, ship_to string, "
+                                 "arrived_at timestamp_ntz, carrier_id string").repartition(5)
+    for events in (made, read_table(spark, f"{data_root}/sf0.01", "shipment_events"), read_table(spark, f"{data_root}/odd", "shipment_events")):
+        found = [(r.site, r.inbound_load, r.outbound_load, r.arrival, r.pickup, r.same_carrier) for r in backhaul.backhaul_pairs(events).collect()]
+        assert len(found) == len(set(found)) and set(found) == greedy_pairs(events.collect())
+    assert backhaul.backhaul_pairs(made.where("false")).count() == 0
