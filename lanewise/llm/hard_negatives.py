@@ -23,6 +23,8 @@ from lanewise.llm.scratch import stored
 
 # Rows of a block: vectors to search, and anchors that search them.
 BLOCK, ANCHORS = 4096, 4096
+# Tasks that the pairs of blocks are dealt out to at most; a task takes its pairs one after another.
+MOST_TASKS = 10_000
 LOWEST, HIGHEST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 
 
@@ -78,7 +80,9 @@ def search(dimensions: int, most: int, least_percent: int | None):
         for i, anchor in enumerate(matrix(anchors["components"], dimensions)):
             anchor_id, same = anchors["id"][i].as_py(), labels == anchors["label"][i].as_py()
             if least_percent is None:
-                targets, windows = [(None, None)], [(LOWEST, HIGHEST)]
+                targets, windows = [(None, None)], [(# Tasks that the pairs of blocks are dealt out to at most; a task takes its pairs one after another.
+MOST_TASKS = 10_000
+LOWEST, HIGHEST)]
                 eligible = same & (ids != anchor_id)
             else:
                 # Below zero, a share of a score is more than the score: no row fits.
@@ -103,7 +107,7 @@ def met(vectors: DataFrame, anchors: DataFrame, blocks: int, anchor_blocks: int,
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
     vectors = vectors.withColumn("block", block(blocks)).withColumn("anchor_block", every(anchor_blocks))
     anchors = anchors.withColumn("anchor_block", block(anchor_blocks)).withColumn("block", every(blocks))
-    pairs = [side.repartition(blocks * anchor_blocks, "block", "anchor_block").groupBy("block", "anchor_block") for side in (vectors, anchors)]
+    pairs = [side.repartition(min(blocks * anchor_blocks, MOST_TASKS), "block", "anchor_block").groupBy("block", "anchor_block") for side in (vectors, anchors)]
     return pairs[0].cogroup(pairs[1]).applyInArrow(
         run, "anchor_id long, positive_id long, positive_score long, id long, score long")
 
