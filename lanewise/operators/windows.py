@@ -20,6 +20,23 @@ def _order(cols: Sequence[str | Column], descending: bool, nulls_first: bool) ->
     return out
 
 
+# Holds the columns that :func:`pack_columns` put together.
+PACKED = "_row"
+
+
+def pack_columns(df: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Put all columns but ``keep`` into one, so that the sorts and windows that follow copy one value instead of each.
+
+    On wide rows this takes less time and memory; :func:`unpack_columns` restores the columns.
+    """
+    return df.select(*keep, F.struct(*[c for c in df.columns if c not in keep]).alias(PACKED))
+
+
+def unpack_columns(df: DataFrame) -> DataFrame:
+    """The columns that :func:`pack_columns` put together, and those that came since."""
+    return df.select(f"{PACKED}.*", *[c for c in df.columns if c != PACKED])
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
                    tie_breakers: Sequence[str | Column] = ()) -> DataFrame:
     """Exactly one newest row per key; NULL order values sort last.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lanewise.functions.numbers import clamp_min
 from lanewise.functions.text import load_key
 from lanewise.operators.joins import broadcast_if_small, join_membership_flag, spread_null_key
-from lanewise.operators.windows import latest_per_key
+from lanewise.operators.windows import PACKED, latest_per_key, pack_columns, unpack_columns
 from lanewise.plans.tenders import accepted_last_rows, distinct_tenders
 
 
@@ -267,6 +267,14 @@ def listed_zones(lines: DataFrame, listed_origins: DataFrame) -> DataFrame:
     return starts.join(broadcast_if_small(listed), "value").where("_all OR NOT whole").select("origin_zone").distinct()
 
 
+# Columns of a delivery line, and of its order's plan, that the quantities of its load are made from.
+LOAD_COLUMNS = [
+    "load_id", "stage", "shipment_id", "item", "_d", "_m", "_oid", "gross_weight", "gross_volume", "net_weight", "net_volume",
+    "planned_gross_weight", "planned_gross_volume", "ship_condition", "max_weight", "origin_zone",
+    "_tp_w", "_tp_v", "_tp_vmax", "_tp_spots",
+]
+
+
 def fill_lines(lines: DataFrame, plans: DataFrame, vehicles: DataFrame, tenders: DataFrame,
                listed_origins: DataFrame | None = None, consts: FillConstants = DEFAULTS,
                lowest_stage_only: bool = True, order_links: DataFrame | None = None) -> DataFrame:
@@ -299,21 +307,22 @@ def fill_lines(lines: DataFrame, plans: DataFrame, vehicles: DataFrame, tenders:
     if order_links is not None:
         dl = dl.withColumn("order_link_current", F.coalesce(F.col("link_load_id") == F.col("load_id"), F.lit(False))).drop(
             "link_load_id")
-    dl = dl.withColumns({"_d": F.trim("delivery_id"), "_m": F.trim("material")})
+    dl = pack_columns(dl.withColumns({"_d": F.trim("delivery_id"), "_m": F.trim("material")}), LOAD_COLUMNS)
     load = Window.partitionBy("load_id")
     item = Window.partitionBy("load_id", "_d", "item", "_m")
     delivery = Window.partitionBy("load_id", "_d")
     order = Window.partitionBy("load_id", "_oid")
 
-    def first_of(w: Window) -> Column:
-        return F.row_number().over(w.orderBy("stage", "shipment_id", "item", "_m", "_oid")) == 1
-
+    # One sort serves the items and deliveries, as each window's order continues the one before; which row stands for its
+    # group doesn't matter, as it only carries the group's value.
+    dl = dl.withColumn("_dfirst", F.row_number().over(delivery.orderBy("item", "_m", "stage", "shipment_id", "_oid")) == 1)
+    dl = dl.withColumn("_ifirst", F.row_number().over(item.orderBy("stage", "shipment_id", "_oid")) == 1)
+    dl = dl.withColumns({"_iw": F.max("gross_weight").over(item), "_iv": F.max("gross_volume").over(item)})
     dl = dl.withColumns({
-        "_iw": F.max("gross_weight").over(item), "_iv": F.max("gross_volume").over(item), "_ifirst": first_of(item),
         "_dw": F.max(F.coalesce("_tp_w", "planned_gross_weight")).over(delivery),
-        "_dv": F.max(F.coalesce("_tp_v", "planned_gross_volume")).over(delivery), "_dfirst": first_of(delivery),
-        "_ofirst": first_of(order),
+        "_dv": F.max(F.coalesce("_tp_v", "planned_gross_volume")).over(delivery),
     })
+    dl = dl.withColumn("_ofirst", F.row_number().over(order.orderBy("stage", "shipment_id", "item", "_m")) == 1)
     sc = F.trim("ship_condition")
     dl = dl.withColumns({
         "shipped_weight": F.sum(F.when(F.col("_ifirst"), F.col("_iw"))).over(load),
@@ -350,8 +359,8 @@ def fill_lines(lines: DataFrame, plans: DataFrame, vehicles: DataFrame, tenders:
     })
     if lowest_stage_only:
         dl = dl.where(F.col("stage") == F.col("_low"))
-    dl = dl.drop(*[c for c in dl.columns if c.startswith("_")])
-    out = dl.join(lane_density_by_load(lines, consts), "load_id", "left").join(load_costs(tenders), "load_id", "left")
+    dl = dl.drop(*[c for c in dl.columns if c.startswith("_") and c != PACKED])
+    out = unpack_columns(dl.join(lane_density_by_load(lines, consts), "load_id", "left").join(load_costs(tenders), "load_id", "left"))
     out = out.withColumn("fill_freight_class", fill_freight_class(F.col("ship_to"), F.col("freight_code")))
     if listed_origins is None:
         return out.withColumn("listed_origin", F.lit(False))

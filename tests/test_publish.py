@@ -24,6 +24,13 @@ def test_publish_round_trip_and_newest_version_wins(spark):
     assert [tuple(r) for r in sinks.read_published(spark, where).collect()] == [(3, "c")]
 
 
+def test_publish_writes_rows_where_they_were_made(spark):
+    where = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
+    out = sinks.publish_table(spark.range(0, 40, 1, 4), where)
+    assert out.count() == 40
+    assert out.select(F.input_file_name()).distinct().count() == 4  # a shuffle would have merged so few rows
+
+
 def test_publish_projects_to_the_declared_schema(spark):
     where = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
     df = spark.createDataFrame([(1, "a", 9.5)], "id int, v string, extra double")
