@@ -6,7 +6,8 @@ Shipment events are the largest table: the valid rows are de-duplicated
 no later step moves them again; every fact
 is then a window partitioned by ``load_id`` alone or by ``load_id`` plus a
 stage, order or profile.  All of those accept the one load partitioning, so
-they only add local sorts.  Facts from other tables (tender costs and
+they only add local sorts, in which the columns that no fact needs travel as
+one.  Facts from other tables (tender costs and
 hierarchy, sourcing flags, delivery-line totals) are reduced to one row per
 load and joined on ``load_id`` only, which keeps the event side in place;
 ship-to attributes come from the fixed-size location dimension by broadcast.
@@ -24,6 +25,7 @@ from lanewise.functions.dates import month_start
 from lanewise.functions.numbers import bin_values
 from lanewise.functions.text import canonical_name, is_missing, is_present_id, load_key, upper_trimmed
 from lanewise.operators.joins import broadcast_if_small, first_hits
+from lanewise.operators.windows import PACKED, pack_columns, unpack_columns
 from lanewise.plans.events import arrival_verdict, freight_class
 from lanewise.plans.ontime import PROFILE_DEADLINES, override_lookup, override_probes
 from lanewise.plans.tenders import distinct_tenders
@@ -101,6 +103,14 @@ def events_by_load(events: DataFrame) -> DataFrame:
     return distinct.withColumn("load_id", load_key("shipment_id")).repartition("load_id")
 
 
+# Columns of an event that its stage, order and load facts are made from.
+FACT_COLUMNS = [
+    "load_id", "stage", "event_at", "first_appt", "requested_to", "arrived_at", "order_id", "reason_bucket", "ship_to",
+    "ship_condition", "on_time", "status", "late", "freight_code", "service", "planned_end", "auction", "ready_at",
+    "load_end_at", "scheduled_at", "tendered_at",
+]
+
+
 def _with_stage_facts(ev: DataFrame) -> DataFrame:
     t0 = F.min("event_at").over(_by("stage"))
     ev = ev.withColumns({"_s_first": F.col("event_at") == t0})
@@ -265,10 +275,12 @@ def on_time_hub(events: DataFrame, overrides: DataFrame, locations: DataFrame, t
     ev = events_by_load(events).withColumns({
         "order_id": F.trim("order_id"), "carrier_id": F.trim("carrier_id"), "service": F.trim("service"),
     })
+    ev = pack_columns(ev, FACT_COLUMNS)
     ev = _with_stage_facts(ev)
     ev = _with_order_facts(ev, load_overrides(events, overrides))
     ev = _with_load_facts(ev)
-    ev = ev.withColumns({
+    ev = ev.drop(*[c for c in ev.columns if c.startswith("_") and c != PACKED])
+    ev = unpack_columns(ev).withColumns({
         "ship_to": F.trim("ship_to"), "ship_point": F.trim("ship_point"), "event_type": upper_trimmed("event_type"),
         "sold_to_canonical": canonical_name("sold_to_name"), "carrier_name_canonical": canonical_name("carrier_name"),
         "child_load_id": F.when(F.trim("child_shipment_id") != "", load_key("child_shipment_id")),
@@ -276,7 +288,6 @@ def on_time_hub(events: DataFrame, overrides: DataFrame, locations: DataFrame, t
         "distance_band": bin_values("distance"),
         "ship_month": month_start("event_at"),
     })
-    ev = ev.drop(*[c for c in ev.columns if c.startswith("_")])
     hub = (
         ev.join(tender_load_facts(tenders, charges), "load_id", "left")
         .join(line_load_facts(lines), "load_id", "left")

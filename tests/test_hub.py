@@ -91,3 +91,19 @@ def test_hub_moves_whole_events_for_their_load_only(spark, data_root, monkeypatc
     assert len(moved) == 2
     assert text.count("REPARTITION_BY_COL") == 1
     assert "CartesianProduct" not in text and "BatchEvalPython" not in text
+
+
+def windows(plan):
+    """The column names that each window of a physical plan copies."""
+    plan = plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan
+    if plan.nodeName() == "Window":
+        yield {plan.output().apply(i).name() for i in range(plan.output().size())}
+    for i in range(plan.children().size()):
+        yield from windows(plan.children().apply(i))
+
+
+def test_hub_windows_copy_other_columns_as_one(spark, data_root):
+    s = Sources(spark, f"{data_root}/odd")
+    plan = hub.on_time_hub(s.shipment_events, s.reason_overrides, s.locations, s.tenders, s.delivery_lines, s.charges)
+    copied = list(windows(plan._jdf.queryExecution().executedPlan()))
+    assert copied and not any("delay_reason" in columns for columns in copied)
