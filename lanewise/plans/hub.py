@@ -280,6 +280,7 @@ def on_time_hub(events: DataFrame, overrides: DataFrame, locations: DataFrame, t
     ev = _with_order_facts(ev, load_overrides(events, overrides))
     ev = _with_load_facts(ev)
     ev = ev.drop(*[c for c in ev.columns if c.startswith("_") and c != PACKED])
+    ev = ev.join(tender_load_facts(tenders, charges), "load_id", "left").join(line_load_facts(lines), "load_id", "left")
     ev = unpack_columns(ev).withColumns({
         "ship_to": F.trim("ship_to"), "ship_point": F.trim("ship_point"), "event_type": upper_trimmed("event_type"),
         "sold_to_canonical": canonical_name("sold_to_name"), "carrier_name_canonical": canonical_name("carrier_name"),
@@ -288,11 +289,7 @@ def on_time_hub(events: DataFrame, overrides: DataFrame, locations: DataFrame, t
         "distance_band": bin_values("distance"),
         "ship_month": month_start("event_at"),
     })
-    hub = (
-        ev.join(tender_load_facts(tenders, charges), "load_id", "left")
-        .join(line_load_facts(lines), "load_id", "left")
-        .join(broadcast_if_small(ship_to_attributes(locations)), "ship_to", "left")
-    )
+    hub = ev.join(broadcast_if_small(ship_to_attributes(locations)), "ship_to", "left")
     primary = F.coalesce(F.element_at(F.col("primary_by_carrier"), F.concat_ws("|", "carrier_id", "service")), F.lit(False))
     hub = hub.withColumns({
         "primary_carrier": primary,
