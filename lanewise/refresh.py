@@ -38,11 +38,12 @@ class Report:
 class Refresh:
     """One run over the source tables under ``root``; a table is made at most once in it."""
 
-    def __init__(self, spark: SparkSession, root: str, as_of: date, run_at: datetime | None = None):
-        self.spark, self.root, self.as_of = spark, root, as_of
+    def __init__(self, spark: SparkSession, root: str, as_of: date, run_at: datetime | None = None, full: bool = False):
+        self.spark, self.root, self.as_of, self.full = spark, root, as_of, full
         self.run_at = run_at or datetime.now(UTC)
         self.sources = Sources(spark, root)
         self.made: dict[str, DataFrame] = {}
+        self.measures: tuple[DataFrame, ...] = ()
 
     def publish(self, name: str) -> DataFrame:
         """Make a table and replace its published rows; returns these without the time of the run."""
@@ -80,12 +81,17 @@ def fill_hub(run: Refresh) -> DataFrame:
                           listed_origins(s.parameters), order_links=s.order_links)
 
 
-def weekly_measures(run: Refresh) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Deliveries, loading and truck fill per week and lane."""
+def weekly_measures(run: Refresh) -> tuple[DataFrame, ...]:
+    """Deliveries, loading and truck fill per week and lane; a full run keeps them, as both scorecards read them."""
+    if run.measures:
+        return run.measures
     events, days = run.sources.shipment_events, marts.summary_week_days(run.sources.tender_summary)
     loading = ontime.loading_on_time_mart(events, with_lane=True)
-    return (marts.weekly_delivery(events, days), marts.weekly_loading(loading, days),
-            marts.weekly_fill(run.table("fill_by_load_mart"), days))
+    measures = (marts.weekly_delivery(events, days), marts.weekly_loading(loading, days),
+                marts.weekly_fill(run.table("fill_by_load_mart"), days))
+    if run.full:
+        run.measures = measures = tuple(measure.persist() for measure in measures)
+    return measures
 
 
 # In an order in which every table comes after those it is made from.
@@ -122,8 +128,12 @@ def reporting_refresh(spark: SparkSession, root: str, as_of: date, run_at: datet
     ``run_at`` is in UTC.  A run on the same sources replaces the tables' rows
     and adds none.
     """
-    run = Refresh(spark, root, as_of, run_at)
-    for name in REPORTS:
-        run.publish(name)
+    run = Refresh(spark, root, as_of, run_at, full=True)
+    try:
+        for name in REPORTS:
+            run.publish(name)
+    finally:
+        for measure in run.measures:
+            measure.unpersist()
     counts = [table.agg(F.count("*").alias("row_count")).select(F.lit(name).alias("table_name"), "row_count") for name, table in run.made.items()]
     return reduce(DataFrame.unionByName, counts).withColumn(STAMP, audit_stamp(run_at))

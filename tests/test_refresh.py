@@ -30,9 +30,20 @@ def test_refresh_publishes_every_table_and_a_second_run_adds_no_rows(spark, data
         assert table.where(table.last_update_utc != RUN_AT).count() == 0
 
 
+def test_full_run_measures_the_weeks_once_for_both_scorecards(spark, data_root, monkeypatch):
+    measured, weekly_delivery = [], marts.weekly_delivery
+    monkeypatch.setattr(refresh.marts, "weekly_delivery", lambda *a: measured.append(1) or weekly_delivery(*a))
+    run = refresh.Refresh(spark, f"{data_root}/odd", jobs.DEFAULT_AS_OF, full=True)
+    counts = [run.publish(name).count() for name in ("scorecard_by_tender", "scorecard_by_delivery")]
+    assert len(measured) == 1 and all(measure.is_cached for measure in run.measures)
+    for measure in run.measures:
+        measure.unpersist()
+    assert counts == [getattr(jobs, name)(spark, f"{data_root}/odd").count() for name in ("scorecard_by_tender", "scorecard_by_delivery")]
+
+
 def test_marts_read_published_hubs_until_the_sources_change(spark, data_root):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/data"
-    shutil.copytree(f"{data_root}/odd", root)
+    shutil.copytree(f"{data_root}/odd", root, copy_function=shutil.copyfile)
     jobs.customer_on_time_mart(spark, root)
     run = refresh.Refresh(spark, root, jobs.DEFAULT_AS_OF)
     files = refresh.REPORTS["interplant_on_time_mart"].build(run).inputFiles()
