@@ -8,8 +8,10 @@ from collections import Counter
 from math import log2, log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from lanewise.llm.followers import Follower, Starts, count_starts, empty_table
 from lanewise.llm.mixing import Heads, Mixer, Portion, count, empty_counts, leaning
 from lanewise.llm.scoring import held_out, score_documents
 
@@ -98,3 +100,30 @@ def test_probabilities_of_all_words_sum_to_at_most_one():
 def test_no_words_cost_nothing():
     mixer, portion = trained([b"a"])
     assert mixer.score(portion([])).shape == (0,)
+
+
+def test_words_are_likelier_after_those_they_usually_follow(spark):
+    draw = random.Random(3)
+    pairs = [("red", "apple"), ("old", "tower"), ("wet", "stone"), ("big", "river")]
+    rows = [(i, " ".join(word for _ in range(30) for word in draw.choice(pairs))) for i in range(300)]
+    first, second = [i for i in range(1000, 1100) if held_out(i)][:2]
+    usual = [word for _ in range(10) for pair in pairs for word in pair]
+    swapped = [word for _ in range(10) for (a, _), (_, b) in zip(pairs, pairs[1:] + pairs[:1]) for word in (a, b)]
+    assert Counter(usual) == Counter(swapped)
+    documents = spark.createDataFrame([*rows, (first, " ".join(usual)), (second, " ".join(swapped))], SCHEMA)
+    found = {r.doc_id: r for r in score_documents(documents).collect()}
+    assert found[first].base_score == pytest.approx(found[second].base_score)
+    assert found[first].score > found[second].score + 20
+
+
+def test_starts_after_any_word_sum_to_one():
+    mixer, _ = trained([b"a"] * 5 + [b"ab"] * 2 + [b"b"])
+    table, words = empty_table(), pa.array([b"a", b"ab", b"b"])
+    count_starts(table, Starts(words, np.array([0, 1, 0, 2, 0, 1]), np.array([4, 2]), np.array([True, True]), words))
+    follower = Follower(table, mixer)
+    # Every byte that can come first after "a", each as the start of all words that begin with it.
+    singles = [bytes([x]) for x in range(256) if x not in (32, 97)]
+    numbers = np.array([n for i in range(len(singles)) for n in (len(singles), i)])
+    starts = Starts(pa.array([*singles, b"a"]), numbers, np.array([len(numbers)]), np.array([False]), words)
+    total = (10 ** follower.score(starts)[1:-1:2]).sum()
+    assert 0.05 < total <= 1
