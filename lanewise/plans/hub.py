@@ -18,7 +18,7 @@ The definitions are the same as those of the single-purpose reports in
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lanewise.functions.dates import month_start
@@ -111,16 +111,35 @@ FACT_COLUMNS = [
 ]
 
 
+def _greatest_at_last(value: Column, window: WindowSpec, among: str = "true") -> Column:
+    """The greatest ``value`` of a window's newest rows.
+
+    Time and value are compared together, so one pass over the rows finds
+    both; a window for the time and one for the value would copy them twice.
+    """
+    timed = F.expr(among) & F.col("event_at").isNotNull()
+    return F.max(F.when(timed, F.struct("event_at", value.alias("v")))).over(window)["v"]
+
+
+def _greatest_at_first(value: Column, window: WindowSpec) -> Column:
+    """The greatest ``value`` of a window's oldest rows."""
+    age = F.expr("TIMESTAMP_NTZ '2000-01-01' - event_at")  # greatest for the oldest row
+    return F.max(F.when(age.isNotNull(), F.struct(age.alias("age"), value.alias("v")))).over(window)["v"]
+
+
+def _least_at_first(value: Column, window: WindowSpec) -> Column:
+    """The least ``value`` of a window's oldest rows; NULL only if none of them has one."""
+    entry = F.struct("event_at", value.isNull().alias("missing"), value.alias("v"))
+    return F.min(F.when(F.col("event_at").isNotNull(), entry)).over(window)["v"]
+
+
 def _with_stage_facts(ev: DataFrame) -> DataFrame:
-    t0 = F.min("event_at").over(_by("stage"))
-    ev = ev.withColumns({"_s_first": F.col("event_at") == t0})
-    first = F.col("_s_first")
     ev = ev.withColumns({
-        "_s_appt": F.min(F.when(first, F.col("first_appt"))).over(_by("stage")),
+        "_s_appt": _least_at_first(F.col("first_appt"), _by("stage")),
         "_s_req": F.max("requested_to").over(_by("stage")),
         "_s_arr": F.max("arrived_at").over(_by("stage")),
-        "_s_first_arr": F.max(F.when(first, F.col("arrived_at"))).over(_by("stage")),
-        "_s_first_appt_max": F.max(F.when(first, F.col("first_appt"))).over(_by("stage")),
+        "_s_first_arr": _greatest_at_first(F.col("arrived_at"), _by("stage")),
+        "_s_first_appt_max": _greatest_at_first(F.col("first_appt"), _by("stage")),
     })
     deadline = F.coalesce(F.col("_s_appt"), F.col("_s_req"))
     return ev.withColumns({
@@ -142,9 +161,7 @@ def load_overrides(events: DataFrame, overrides: DataFrame) -> DataFrame:
 
 
 def _with_order_facts(ev: DataFrame, by_load: DataFrame) -> DataFrame:
-    t_o = F.max("event_at").over(_by("order_id"))
-    ev = ev.withColumn("_o_last", F.col("event_at") == t_o)
-    ev = ev.withColumn("original_bucket", F.max(F.when(F.col("_o_last"), F.trim("reason_bucket"))).over(_by("order_id")))
+    ev = ev.withColumn("original_bucket", _greatest_at_last(F.trim("reason_bucket"), _by("order_id")))
     override = F.try_element_at("_overrides", F.coalesce("order_id", F.lit("")))
     return ev.join(by_load, "load_id", "left").withColumns({
         "override_bucket": override["bucket"],
@@ -154,30 +171,24 @@ def _with_order_facts(ev: DataFrame, by_load: DataFrame) -> DataFrame:
 
 
 def _with_load_facts(ev: DataFrame) -> DataFrame:
-    t_l = F.max("event_at").over(_by())
     ship_to = F.trim("ship_to")
     a = F.when(is_missing("ship_condition"), F.lit(0)).otherwise(F.col("on_time"))
     b = F.when(is_missing("status"), F.lit(0)).otherwise(F.col("late"))
     interplant_row = (~F.coalesce(ship_to.rlike("^[0-9]"), F.lit(False))) | F.coalesce(upper_trimmed("freight_code") == "E", F.lit(False))
     measurable_row = F.col("arrived_at").isNotNull() & (F.col("first_appt").isNotNull() | F.col("requested_to").isNotNull())
-    ev = ev.withColumns({
-        "_l_last": F.col("event_at") == t_l,
-        "_i_row": interplant_row & measurable_row,
-    })
-    ev = ev.withColumn("_i_t", F.max(F.when(F.col("_i_row"), F.col("event_at"))).over(_by()))
-    i_last = F.col("_i_row") & (F.col("event_at") == F.col("_i_t"))
+    ev = ev.withColumn("_i_row", interplant_row & measurable_row)
     auction = F.max(upper_trimmed("auction")).over(_by())
     top = F.max(F.struct(F.col("stage"), F.col("event_at"), ship_to.alias("s"))).over(_by())
     ev = ev.withColumns({
-        "load_service": F.max(F.when(F.col("_l_last"), F.trim("service"))).over(_by()),
+        "load_service": _greatest_at_last(F.trim("service"), _by()),
         "stop_count": (F.size(F.collect_set(ship_to).over(_by())) + F.max(ship_to.isNull().cast("int")).over(_by())).cast("int"),
         "latest_planned_end": F.max("planned_end").over(_by()),
         "auction_flag": F.when(auction.isin("YES", "NO"), auction),
         "_lv_num": F.max("on_time").over(_by()),
         "_lv_den": F.max(a + b).over(_by()),
         "_lv_meas": F.max(_flag(F.col("ready_at").isNotNull() | F.col("load_end_at").isNotNull())).over(_by()),
-        "_i_on": F.max(_flag(i_last & (F.upper(F.trim("reason_bucket")) == "ON TIME"))).over(_by()),
-        "_i_known": F.max(_flag(i_last & ~is_missing("reason_bucket"))).over(_by()),
+        "_i_on": _greatest_at_last(_flag(F.upper(F.trim("reason_bucket")) == "ON TIME"), _by(), "_i_row"),
+        "_i_known": _greatest_at_last(_flag(~is_missing("reason_bucket")), _by(), "_i_row"),
         "_i_any": F.max(_flag(F.col("_i_row"))).over(_by()),
         "_top": top,
         "_max_stage": F.max("stage").over(_by()),

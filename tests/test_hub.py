@@ -107,3 +107,21 @@ def test_hub_windows_copy_other_columns_as_one(spark, data_root):
     plan = hub.on_time_hub(s.shipment_events, s.reason_overrides, s.locations, s.tenders, s.delivery_lines, s.charges)
     copied = list(windows(plan._jdf.queryExecution().executedPlan()))
     assert copied and not any("delay_reason" in columns for columns in copied)
+
+
+def test_hub_facts_copy_events_once_for_each_kind_of_group(spark, data_root):
+    """One window by stage, one by order and one by load."""
+    s = Sources(spark, f"{data_root}/odd")
+    rows = hub.events_by_load(s.shipment_events)
+    facts = hub._with_load_facts(hub._with_order_facts(hub._with_stage_facts(rows), hub.load_overrides(s.shipment_events, s.reason_overrides)))
+    assert len(list(windows(facts._jdf.queryExecution().executedPlan()))) == 3
+
+
+def test_values_of_a_groups_first_and_last_rows(spark):
+    rows = [("a", 1, None), ("a", 1, 5), ("a", 1, 7), ("a", 2, 9), ("a", 3, None), ("a", None, 99),  # values tie, or are missing
+            ("b", 1, None), ("b", 2, 4), ("b", 2, 6), ("c", None, 8)]
+    df = spark.createDataFrame(rows, "load_id string, day int, v int").withColumn(
+        "event_at", F.expr("TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(day)"))
+    found = df.select("load_id", hub._least_at_first(F.col("v"), hub._by()), hub._greatest_at_first(F.col("v"), hub._by()),
+                      hub._greatest_at_last(F.col("v"), hub._by()), hub._greatest_at_last(F.col("v"), hub._by(), "day < 3")).distinct()
+    assert {tuple(row) for row in found.collect()} == {("a", 5, 7, None, 9), ("b", None, None, 6, 6), ("c", None, None, None, None)}
